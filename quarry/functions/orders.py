@@ -25,7 +25,7 @@ MAX_LONG = 9223372036854775807
 def _string_field(doc: Column, name: str) -> Column:
     """The field's text when it is a JSON string, else null."""
     path = f"$.{name}"
-    is_string = F.schema_of_variant(F.variant_get(doc, path)) == "STRING"
+    is_string = F.schema_of_variant(F.variant_get(doc, path, "variant")) == "STRING"
     return F.when(is_string, F.variant_get(doc, path, "string"))
 
 
