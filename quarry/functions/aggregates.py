@@ -62,5 +62,5 @@ def merge_partial_sql(table: str, column: str, name: str = "averageSalary",
     return (
         f"SELECT {g_sel}{name}Merge(s, c) AS average_salary FROM ("
         f" SELECT {g_sel}sum({column}) AS s, count({column}) AS c FROM {table}"
-        f" GROUP BY {g_sel}pmod(hash(*), {slices})) partial {g_by}"
+        f" GROUP BY {g_sel}pmod(hash({column}), {slices})) partial {g_by}"
     )
