@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def average_salary(col: Column | str) -> Column:
@@ -28,7 +29,7 @@ def average_salary(col: Column | str) -> Column:
     return F.when(n == 0, F.lit(float("nan"))).otherwise(total.cast("double") / n)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _average(values: pd.Series) -> float:
     kept = values.dropna()
     if kept.empty:
@@ -36,7 +37,7 @@ def _average(values: pd.Series) -> float:
     return float(kept.astype("int64").sum()) / float(len(kept))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _merge_partial(sums: pd.Series, counts: pd.Series) -> float:
     n = counts.fillna(0).astype("int64").sum()
     if n == 0:
@@ -46,6 +47,11 @@ def _merge_partial(sums: pd.Series, counts: pd.Series) -> float:
 
 def register_average_salary(spark: SparkSession, name: str = "averageSalary") -> None:
     """Register the mean under ``name`` for SQL (and ``<name>Merge`` for partial buffers)."""
+    import sys
+
+    from quarry.session import ship_by_value
+
+    ship_by_value(sys.modules[__name__])
     spark.udf.register(name, _average)
     spark.udf.register(f"{name}Merge", _merge_partial)
 

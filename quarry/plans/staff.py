@@ -146,3 +146,14 @@ def teen_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """'Name: <name>' of persons aged 13 to 19."""
     people = parse_people(read_table(spark, data_dir, "person_lines", ["line_id", "line"]))
     return people.where(F.col("age").between(13, 19)).select("line_id", ops.label("Name: ", "name").alias("label"))
+
+
+def records_report(spark: SparkSession, records: DataFrame, folder: str, max_key: int = 10) -> DataFrame:
+    """Write key-value records as Parquet, read them back, count them and keep ``key <= max_key``.
+
+    Returns ``key, value, total`` where ``total`` is the row count of the whole table.
+    """
+    files.write_parquet(records, folder)
+    back = spark.read.parquet(folder)
+    total = back.count()
+    return back.where(F.col("key") <= max_key).select("key", "value", F.lit(total).cast("long").alias("total"))

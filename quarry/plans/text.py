@@ -192,3 +192,16 @@ def batch_console_preview(spark: SparkSession, data_dir: str, rows: int = 20) ->
 
     run_stream(decoded, f"{out}/_checkpoint", show)
     return read_batches(spark, f"{out}/rows", decoded.schema).drop("batch_id")
+
+
+def custom_line_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed timed lines through the user-defined source into a table; return what arrived."""
+    from quarry.sources.line_source import SCHEMA, feed_stream
+    from quarry.sources.tables import table_path
+    from quarry.streaming.runner import batch_writer
+
+    out = run_dir(spark, "custom_line_source")
+    run_stream(feed_stream(spark, table_path(data_dir, TIMED)), f"{out}/_checkpoint",
+               batch_writer(f"{out}/lines"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    return read_batches(spark, f"{out}/lines", schema).drop("batch_id")

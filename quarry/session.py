@@ -65,3 +65,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module) -> None:
+    """Send ``module``'s functions and classes to Python workers by value.
+
+    Python-side operators (the SQL mean, the line source, stateful processors) then run
+    on executors where this package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
