@@ -48,8 +48,13 @@ def order_columns(value: Column) -> list[Column]:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); redelivered copies are exact repeats."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset).
+
+    A redelivered record is an exact copy of the first delivery (same position, time and
+    value), so deduplicating whole rows is the same as deduplicating positions; it plans
+    as a hash aggregate with map-side combining instead of a sort-based one.
+    """
+    return df.distinct()
 
 
 def with_order_columns(messages: DataFrame) -> DataFrame:

@@ -78,24 +78,30 @@ def late_messages(messages: DataFrame, block_offsets: int = 1 << 20) -> DataFram
     Adds ``earlier_max`` (latest record time at a smaller offset of the partition) and
     ``late``.  A partition of a log can hold billions of messages, so the running maximum
     is a two-level scan instead of one window over the partition: offsets are cut into
-    blocks of ``block_offsets``; a window over the small per-block maxima gives each block
-    its carry-in, and a window within each block finishes the scan.  No task ever holds
-    more than one block.
+    blocks of ``block_offsets``; a window inside each block gives the running maximum
+    there and the block's maximum, a window over the small table of block maxima gives
+    each block its carry-in from earlier blocks, and a broadcast join adds it back.  No
+    task ever holds more than one block, and both windows read the same shuffle.
     """
     block = F.floor(F.col("log_offset") / F.lit(block_offsets)).cast("long")
-    msgs = messages.withColumn("_block", block)
-    per_block = msgs.groupBy("log_partition", "_block").agg(F.max("record_time").alias("_bmax"))
+    in_block = Window.partitionBy("log_partition", "_block")
+    scanned = (messages.withColumn("_block", block)
+               .withColumn("_within", F.max("record_time").over(
+                   in_block.orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("_bmax", F.max("record_time").over(in_block)))
+    per_block = scanned.groupBy("log_partition", "_block").agg(F.max("_bmax").alias("_bmax"))
     before_block = Window.partitionBy("log_partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_block.select("log_partition", "_block", F.max("_bmax").over(before_block).alias("_carry"))
-    in_block = Window.partitionBy("log_partition", "_block").orderBy("log_offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    scanned = msgs.withColumn("_within", F.max("record_time").over(in_block))
-    joined = scanned.join(carry, ["log_partition", "_block"], "left")
+    carry = per_block.select(F.col("log_partition").alias("_cp"), F.col("_block").alias("_cb"),
+                             F.max("_bmax").over(before_block).alias("_carry"))
+    # A null-safe condition keeps the optimizer from adding a filter to one branch only,
+    # so both branches canonicalise alike and share one shuffle of the messages.
+    on = F.col("log_partition").eqNullSafe(F.col("_cp")) & F.col("_block").eqNullSafe(F.col("_cb"))
+    joined = scanned.join(F.broadcast(carry), on, "left").drop("_cp", "_cb")
     earlier = F.greatest(F.col("_carry"), F.col("_within"))
     return (joined.withColumn("earlier_max", earlier)
             .withColumn("late", F.coalesce(F.col("record_time") < F.col("earlier_max"), F.lit(False)))
-            .drop("_block", "_carry", "_within"))
+            .drop("_block", "_carry", "_within", "_bmax"))
 
 
 def late_order_share(messages: DataFrame, block_offsets: int = 1 << 20) -> DataFrame:
