@@ -41,13 +41,17 @@ def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1) -
     the occurrences there.  No task holds more than one block of one word.
     """
     occ = tokenize(lines, id_cols=["file_time", "line_id"])
-    per_block = occ.groupBy("word", "file_time").agg(F.count("*").alias("_n"))
+    block = Window.partitionBy("word", "file_time")
+    ranked = (occ.withColumn("_k", F.row_number().over(block.orderBy("line_id", "position")))
+              .withColumn("_n", F.count("*").over(block)))
+    per_block = ranked.groupBy("word", "file_time").agg(F.max("_n").alias("_n"))
     before = Window.partitionBy("word").orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("word", "file_time",
+    offsets = per_block.select(F.col("word").alias("_w"), F.col("file_time").alias("_t"),
                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    in_block = F.row_number().over(Window.partitionBy("word", "file_time").orderBy("line_id", "position"))
-    ranked = occ.withColumn("_k", in_block).join(offsets, ["word", "file_time"])
-    seeded = ranked.join(seeds.select("word", F.col("total").alias("_seed")), "word", "left")
+    # Null-safe keys keep both branches alike, so they share the (word, file_time) shuffle.
+    on = F.col("word").eqNullSafe(F.col("_w")) & F.col("file_time").eqNullSafe(F.col("_t"))
+    seeded = (ranked.join(offsets, on).drop("_w", "_t")
+              .join(seeds.select("word", F.col("total").alias("_seed")), "word", "left"))
     total = (F.coalesce(F.col("_seed").cast("long"), F.lit(0))
              + F.lit(weight) * (F.col("_before") + F.col("_k")))
     return seeded.select("line_id", "position", "word", total.alias("total"))
