@@ -22,21 +22,16 @@ MESSAGE_KEY = ["topic", "log_partition", "log_offset"]
 MAX_LONG = 9223372036854775807
 
 
-def _string_field(doc: Column, name: str) -> Column:
-    """The field's text when it is a JSON string, else null."""
-    path = f"$.{name}"
-    is_string = F.schema_of_variant(F.variant_get(doc, path, "variant")) == "STRING"
-    return F.when(is_string, F.variant_get(doc, path, "string"))
+def _string_or_null(field: Column) -> Column:
+    """The text of a variant field when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def order_columns(value: Column) -> list[Column]:
-    """Typed order fields plus ``valid``, decoded from a message value column."""
-    doc = F.try_parse_json(value)
-    raw = {name: _string_field(doc, name) for name in WIRE_FIELDS}
+def order_columns_from_fields(raw: dict[str, Column]) -> list[Column]:
+    """Typed order fields plus ``valid`` from the six wire fields as text (null if absent)."""
     category = strict_int(raw["categroy_id"])
     units = strict_int(raw["product_num"])
-    amount_ok = raw["amount"].rlike(DECIMAL_NUMBER)
-    amount = F.when(amount_ok, raw["amount"].try_cast("double"))
+    amount = F.when(raw["amount"].rlike(DECIMAL_NUMBER), raw["amount"].try_cast("double"))
     valid = (category.isNotNull() & units.isNotNull() & amount.isNotNull()
              & (F.length(raw["user_id"]) > 0) & (F.length(raw["order_id"]) > 0)
              & (F.length(raw["product_id"]) > 0))
@@ -47,6 +42,17 @@ def order_columns(value: Column) -> list[Column]:
             F.coalesce(valid, F.lit(False)).alias("valid")]
 
 
+def order_columns(value: Column) -> list[Column]:
+    """Typed order fields plus ``valid`` as column expressions over a value column.
+
+    Convenient for single expressions; :func:`with_order_columns` parses each value
+    once and is the one to use on tables.
+    """
+    doc = F.try_parse_json(value)
+    return order_columns_from_fields(
+        {name: _string_or_null(F.variant_get(doc, f"$.{name}", "variant")) for name in WIRE_FIELDS})
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
@@ -58,7 +64,18 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 
 
 def with_order_columns(messages: DataFrame) -> DataFrame:
-    return messages.select("*", *order_columns(F.col("value")))
+    """Add the typed order fields and ``valid``, parsing each value once.
+
+    The parsed document and each field are separate projections: the optimizer keeps a
+    non-trivial expression that is used several times in its own projection instead of
+    copying it into every use.
+    """
+    cols = messages.columns
+    parsed = messages.withColumn("_doc", F.try_parse_json(F.col("value")))
+    fields = parsed.select(*cols, *[F.variant_get(F.col("_doc"), f"$.{n}", "variant").alias(f"_f_{n}")
+                                    for n in WIRE_FIELDS])
+    texts = fields.select(*cols, *[_string_or_null(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in WIRE_FIELDS])
+    return texts.select(*cols, *order_columns_from_fields({n: F.col(f"_t_{n}") for n in WIRE_FIELDS}))
 
 
 def decode_orders(messages: DataFrame, keep: list[str] | None = None,

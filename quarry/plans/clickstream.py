@@ -10,7 +10,7 @@ from quarry.operators import clickstream as ops
 from quarry.session import run_dir
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
-from quarry.streaming.runner import latest_per_key, read_batches, run_stream
+from quarry.streaming.runner import read_batches, run_stream
 
 LOG = ["seq", "arrived_at", "line"]
 
@@ -43,21 +43,22 @@ def view_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per url in one-second arrival batches, computed as a stream.
 
-    Runs the windowed count in update mode with a watermark on arrival time (state for a
-    second is dropped once the watermark passes it); the sink keeps each window's newest
-    count, so every (second, url) appears once in the result.
+    Each micro-batch counts its own views per (second, url) and writes them once, with no
+    state kept between batches.  A second whose views straddle two micro-batches gets a
+    partial count from each, and readers add them up.
     """
     out = run_dir(spark, "page_counts")
-    stream = decode_views(replay_table(spark, data_dir, "view_log", columns=LOG))
-    counts = ops.views_per_url(stream.withWatermark("arrived_at", "2 seconds"), size_s=1)
+    stream = replay_table(spark, data_dir, "view_log", columns=LOG)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        counts = ops.views_per_url(decode_views(batch), size_s=1)
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
-    run_stream(counts, f"{out}/_checkpoint", write, output_mode="update")
-    batches = read_batches(spark, f"{out}/counts", counts.schema)
-    return latest_per_key(batches, ["window_start", "url"]).select(
-        "window_start", "window_end", "url", "views")
+    run_stream(stream, f"{out}/_checkpoint", write)
+    schema = ops.views_per_url(decode_views(read_table(spark, data_dir, "view_log", LOG)), size_s=1).schema
+    batches = read_batches(spark, f"{out}/counts", schema)
+    return (batches.groupBy("window_start", "window_end", "url").agg(F.sum("views").alias("views"))
+            .select("window_start", "window_end", "url", "views"))
 
 
 def sliding_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
