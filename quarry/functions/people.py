@@ -20,9 +20,9 @@ def _fields(line_col: str):
 
 def with_person_columns(df: DataFrame, line_col: str = "line") -> DataFrame:
     parts = _fields(line_col)
-    age = strict_long(strip_ws(parts.getItem(1)))
+    age = strict_long(strip_ws(F.get(parts, 1)))
     valid = F.coalesce((F.size(parts) >= 2) & age.isNotNull(), F.lit(False))
-    return df.select("*", parts.getItem(0).alias("name"), age.alias("age"), valid.alias("valid"))
+    return df.select("*", F.get(parts, 0).alias("name"), age.alias("age"), valid.alias("valid"))
 
 
 def parse_people(df: DataFrame, keep: list[str] | None = None, line_col: str = "line") -> DataFrame:
@@ -43,5 +43,5 @@ def parse_with_names(df: DataFrame, names: list[str], keep: list[str] | None = N
     """Lines with at least ``len(names)`` fields, one trimmed STRING column per name."""
     keep = keep if keep is not None else ["line_id"]
     parts = _fields(line_col)
-    cols = [strip_ws(parts.getItem(i)).alias(name) for i, name in enumerate(names)]
+    cols = [strip_ws(F.get(parts, i)).alias(name) for i, name in enumerate(names)]
     return df.where(F.size(parts) >= len(names)).select(*keep, *cols)

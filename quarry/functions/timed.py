@@ -17,9 +17,9 @@ from quarry.functions.text import jvm_tokens
 def timed_columns(line: Column, min_tokens: int = 2) -> list[Column]:
     """``event_time, key, value, valid`` of a timed line."""
     tokens = jvm_tokens(line)
-    millis = strict_long(tokens.getItem(0), signed=False)
+    millis = strict_long(F.get(tokens, 0), signed=False)
     valid = F.coalesce((F.size(tokens) >= min_tokens) & millis.isNotNull(), F.lit(False))
-    return [F.timestamp_millis(millis).alias("event_time"), tokens.getItem(1).alias("key"),
+    return [F.timestamp_millis(millis).alias("event_time"), F.get(tokens, 1).alias("key"),
             F.get(tokens, 2).alias("value"), valid.alias("valid")]
 
 

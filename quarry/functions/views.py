@@ -18,11 +18,11 @@ VIEW_COLUMNS = ["url", "status", "zip_code", "user_id"]
 def decode_view_columns(line: Column) -> list[Column]:
     """``url, status, zip_code, user_id, valid`` decoded from a log line column."""
     parts = F.split(line, "\t", -1)
-    status, zip_code, user_id = (strict_int(parts.getItem(i)) for i in (1, 2, 3))
+    status, zip_code, user_id = (strict_int(F.get(parts, i)) for i in (1, 2, 3))
     valid = ((F.size(parts) >= 4) & status.isNotNull() & zip_code.isNotNull()
              & user_id.isNotNull())
     valid = F.coalesce(valid, F.lit(False))
-    return [parts.getItem(0).alias("url"), status.alias("status"), zip_code.alias("zip_code"),
+    return [F.get(parts, 0).alias("url"), status.alias("status"), zip_code.alias("zip_code"),
             user_id.alias("user_id"), valid.alias("valid")]
 
 

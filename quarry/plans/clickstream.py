@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.functions.views import decode_views, format_view_line, invalid_views
+from quarry.functions.views import VIEW_COLUMNS, decode_views, format_view_line, with_decoded_views
 from quarry.operators import clickstream as ops
 from quarry.session import run_dir
+from quarry.sources.files import read_split, write_split_by_validity
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import read_batches, run_stream
@@ -21,23 +23,22 @@ def views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log, write decoded views and a quarantine of bad lines; return the views.
+    """Stream the log and write decoded views and a quarantine of bad lines; return the views.
 
-    Each micro-batch writes both tables under its own batch folder, so a replayed batch
-    replaces its earlier output.
+    Each micro-batch decodes once and writes views and rejects as the two validity
+    partitions of its own batch folder, so a replayed batch replaces its earlier output.
     """
     out = run_dir(spark, "view_log_decode")
     stream = replay_table(spark, data_dir, "view_log", columns=LOG)
+    columns = LOG + VIEW_COLUMNS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        decode_views(batch).write.mode("overwrite").parquet(f"{out}/views/batch_id={batch_id}")
-        invalid_views(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        write_split_by_validity(with_decoded_views(batch), f"{out}/batches/batch_id={batch_id}", columns)
 
     run_stream(stream, f"{out}/_checkpoint", write)
-    schema = decode_views(read_table(spark, data_dir, "view_log", LOG)).schema
-    return read_batches(spark, f"{out}/views", schema).drop("batch_id")
+    decoded = with_decoded_views(read_table(spark, data_dir, "view_log", LOG)).select(*columns)
+    schema = T.StructType(list(decoded.schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return read_split(spark, f"{out}/batches", schema).select("seq", "arrived_at", *VIEW_COLUMNS)
 
 
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

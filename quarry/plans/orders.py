@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.orders import decode_orders, distinct_messages, encode_order, invalid_orders
+from quarry.functions.orders import (ORDER_COLUMNS, decode_orders, distinct_messages, encode_order,
+                                     invalid_orders, with_order_columns)
 from quarry.functions.orders import order_row_key as row_key_of
 from quarry.operators import orders as ops
 from quarry.session import run_dir
+from quarry.sources.files import read_split, write_split_by_validity
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import publish
 from quarry.streaming.runner import read_batches, run_stream
 
 MESSAGES = "order_messages"
+DECODED = ["log_partition", "log_offset", "record_time", *ORDER_COLUMNS]
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +30,17 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders of the distinct valid messages; invalid ones go to a quarantine table."""
-    out = run_dir(spark, "order_decode")
-    distinct = distinct_messages(messages(spark, data_dir))
-    invalid_orders(distinct).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return decode_orders(distinct)
+    """Typed orders of the distinct valid messages; invalid ones go to the quarantine side.
+
+    One pass decodes every distinct message and writes accepted and rejected messages as
+    the two validity partitions of one table; the accepted side is returned.
+    """
+    out = f"{run_dir(spark, 'order_decode')}/messages"
+    decoded = with_order_columns(distinct_messages(messages(spark, data_dir)))
+    keep = ["topic", "log_partition", "log_offset", "record_time", "value", *ORDER_COLUMNS]
+    write_split_by_validity(decoded, out, keep)
+    schema = decoded.select(*keep).schema
+    return read_split(spark, out, schema).select(*DECODED)
 
 
 def order_row_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.aggregates import average_salary as average_of
 from quarry.functions.aggregates import merge_partial_sql, register_average_salary
-from quarry.functions.people import invalid_people, parse_people, parse_with_names
+from quarry.functions.people import parse_people, parse_with_names, with_person_columns
 from quarry.operators import relational as ops
 from quarry.session import run_dir
 from quarry.sources import files
@@ -130,10 +130,12 @@ def average_salary_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_text_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed persons from 'name, age' lines; bad lines go to a quarantine table."""
-    lines = read_table(spark, data_dir, "person_lines", ["line_id", "line"])
-    invalid_people(lines).write.mode("overwrite").parquet(f"{run_dir(spark, 'person_text_typed')}/quarantine")
-    return parse_people(lines)
+    """Typed persons from 'name, age' lines; bad lines go to the quarantine side."""
+    out = f"{run_dir(spark, 'person_text_typed')}/people"
+    decoded = with_person_columns(read_table(spark, data_dir, "person_lines", ["line_id", "line"]))
+    files.write_split_by_validity(decoded, out, ["line_id", "line", "name", "age"])
+    schema = decoded.select("line_id", "line", "name", "age").schema
+    return files.read_split(spark, out, schema).select("line_id", "name", "age")
 
 
 def person_text_schema(spark: SparkSession, data_dir: str, names: str = "name,age") -> DataFrame:

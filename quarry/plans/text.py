@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import jvm_token_count, tokenize
-from quarry.functions.timed import decode_timed_lines, invalid_timed_lines
+from quarry.functions.timed import decode_timed_lines, with_timed_columns
 from quarry.operators import words as ops
 from quarry.operators.joins import interval_join
 from quarry.operators.windows import tumbling_start
 from quarry.session import run_dir
-from quarry.sources.files import read_text_files, write_text_files
+from quarry.sources.files import read_split, read_text_files, write_split_by_validity, write_text_files
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import latest_batch, latest_per_key, read_batches, run_stream, run_to_table
@@ -35,10 +35,13 @@ def tokenize_lines(spark: SparkSession, data_dir: str, keep_empty: bool = False)
 
 
 def timed_lines_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timed lines as ``event_time, key, value``; undecodable lines go to a quarantine table."""
-    lines = _timed(spark, data_dir)
-    invalid_timed_lines(lines).write.mode("overwrite").parquet(f"{run_dir(spark, 'timed_lines_decode')}/quarantine")
-    return decode_timed_lines(lines)
+    """Timed lines as ``event_time, key, value``; undecodable lines go to the quarantine side."""
+    out = f"{run_dir(spark, 'timed_lines_decode')}/lines"
+    decoded = with_timed_columns(_timed(spark, data_dir))
+    keep = ["line_id", "channel", "received_at", "line", "event_time", "key", "value"]
+    write_split_by_validity(decoded, out, keep)
+    return read_split(spark, out, decoded.select(*keep).schema).select(
+        "line_id", "channel", "received_at", "event_time", "key", "value")
 
 
 def filter_min_fields(spark: SparkSession, data_dir: str, min_tokens: int = 3) -> DataFrame:
