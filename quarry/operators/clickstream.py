@@ -127,8 +127,11 @@ def known_user_matches(views: DataFrame, known: DataFrame, batch_s: int = 1,
 
 
 def hourly_url_report(views: DataFrame) -> DataFrame:
-    """``hour_start, url, views, errors, users`` per UTC hour and url."""
-    return (views.groupBy(F.date_trunc("hour", F.col(TS)).alias("hour_start"), "url")
+    """``hour_start, url, views, errors, users`` per UTC hour and url.
+
+    Hours are cut on epoch time, so the result does not depend on the session time zone.
+    """
+    return (views.groupBy(tumbling_start(TS, 3600).alias("hour_start"), "url")
             .agg(F.count("*").alias("views"),
                  F.sum((F.col("status") != 200).cast("long")).alias("errors"),
                  F.countDistinct("user_id").alias("users")))
@@ -142,7 +145,7 @@ def known_user_views(views: DataFrame, known: DataFrame) -> DataFrame:
     """
     users = known.groupBy("user_id").agg(F.min("name").alias("name"))
     mine = views.join(users.select("user_id"), "user_id", "left_semi")
-    second = F.date_trunc("second", F.col(TS))
+    second = tumbling_start(TS, 1)
     stats = mine.groupBy("user_id").agg(
         F.count("*").alias("views"),
         F.sum((F.col("status") != 200).cast("long")).alias("errors"),

@@ -91,14 +91,16 @@ def popular_users_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_log_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded views written back as tab-separated text files; returns ``seq, line``.
 
-    Lines are written as text (one file per task); ``seq`` travels in a Parquet table
-    written by the same job so the export can be checked line by line.
+    The formatted lines are written once as a Parquet table (with ``seq``, so the export
+    can be checked line by line) and the text files are written from that table, so the
+    log is decoded only once.
     """
     out = run_dir(spark, "view_log_format")
-    formatted = views(spark, data_dir).select("seq", format_view_line().alias("line"))
-    formatted.write.mode("overwrite").parquet(f"{out}/lines")
-    formatted.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{out}/text")
-    return spark.read.parquet(f"{out}/lines")
+    views(spark, data_dir).select("seq", format_view_line().alias("line")) \
+        .write.mode("overwrite").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{out}/text")
+    return lines
 
 
 def hourly_url_report(spark: SparkSession, data_dir: str) -> DataFrame:

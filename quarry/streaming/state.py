@@ -63,3 +63,19 @@ def seeded_running_totals(occurrences: DataFrame, seeds: DataFrame, weight: int
     return occurrences.groupBy("word").transformWithStateInPandas(
         statefulProcessor=SeededRunningTotal(weight), outputStructType=OUTPUT,
         outputMode="Append", timeMode="None", initialState=initial)
+
+
+def snapshot_each_batch(counts: DataFrame, seeds: DataFrame, out: str, checkpoint_dir: str,
+                        weight: int = 1) -> None:
+    """Every batch, write the full table of seeded totals, untouched seeds included.
+
+    ``counts(word, count)`` is a running count in complete mode; each batch joins it with
+    the seed table, so the newest batch folder is the current snapshot.
+    """
+    from quarry.operators.words import seeded_snapshot
+    from quarry.streaming.runner import run_stream
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seeded_snapshot(batch, seeds, weight).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run_stream(counts, checkpoint_dir, write, output_mode="complete")
