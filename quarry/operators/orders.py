@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.orders import decode_orders, distinct_messages, order_row_key, with_order_columns
+from quarry.operators.windows import tumbling_start
 
 # family, qualifier and the decoded column holding each cell of an order row.
 ORDER_CELLS = [
@@ -54,6 +55,16 @@ def category_totals(messages: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("distinct_users"))
 
 
+def hourly_totals(messages: DataFrame) -> DataFrame:
+    """Orders, units, amount and distinct users per UTC hour of record time."""
+    orders = decode_orders(distinct_messages(messages), keep=["record_time"])
+    return orders.groupBy(tumbling_start("record_time", 3600).alias("hour_start")).agg(
+        F.count("*").alias("orders"),
+        F.sum(F.col("product_num").cast("long")).alias("units"),
+        F.sum("amount").alias("amount"),
+        F.countDistinct("user_id").alias("distinct_users"))
+
+
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """Offsets seen per topic partition: ``from_offset, until_offset, records``."""
     return messages.groupBy("topic", "log_partition").agg(

@@ -78,6 +78,11 @@ def category_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_totals(messages(spark, data_dir))
 
 
+def hourly_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order volume per UTC hour of record time."""
+    return ops.hourly_totals(messages(spark, data_dir))
+
+
 def late_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, valid messages whose record time is behind an earlier message."""
     return ops.late_order_share(messages(spark, data_dir))
