@@ -46,3 +46,24 @@ def test_running_count_rejects_append_mode(spark, scratch):
     counts = words.word_counts(replay_table(spark, f"{scratch}/data", "text_lines", columns=["line"]))
     with pytest.raises(AnalysisException):
         counts.writeStream.outputMode("append").format("console").start()
+
+
+def test_text_files_round_trip_across_splits(spark, scratch):
+    """Lines keep their numbers when a file is read in several splits."""
+    from quarry.sources.files import read_text_files, write_text_files
+
+    # Made-up lines: empty ones, padding, tabs and non-ASCII text.
+    lines = [("big.txt", i + 1, f"  line {i}\tå" if i % 7 else "") for i in range(5000)]
+    lines += [("small.txt", 1, "only")]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    write_text_files(df, f"{scratch}/files")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        splits = (spark.read.text(f"{scratch}/files")
+                  .select("_metadata.file_block_start").distinct().count())
+        assert splits > 1
+        got = sorted(tuple(r) for r in read_text_files(spark, f"{scratch}/files").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(lines)
