@@ -9,7 +9,9 @@ read again (same rows, same batch id) and an idempotent sink sees each row once.
 
 The driver only reads Parquet footers (row-group statistics) to find the newest
 ``line_id``; rows are read by the tasks, each filtering on its channel and range so whole
-row groups are skipped.
+row groups are skipped.  A channel's new range is cut into sub-ranges of at most
+``idsPerPartition`` line ids (default one million), so a long backlog is read by many
+tasks, each holding one channel's bounded slice.
 """
 
 from __future__ import annotations
@@ -50,6 +52,7 @@ class TimedLineFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.channels = [int(c) for c in options.get("channels", "1,2").split(",")]
+        self.ids_per_partition = int(options.get("idsPerPartition", 1_000_000))
 
     def initialOffset(self) -> dict:
         return {str(c): -1 for c in self.channels}
@@ -59,8 +62,12 @@ class TimedLineFeedReader(DataSourceStreamReader):
         return {str(c): newest for c in self.channels}
 
     def partitions(self, start: dict, end: dict):
-        return [ChannelRange(c, int(start[str(c)]), int(end[str(c)]))
-                for c in self.channels if int(end[str(c)]) > int(start[str(c)])]
+        parts = []
+        for c in self.channels:
+            lo, hi = int(start[str(c)]), int(end[str(c)])
+            for after in range(lo, hi, self.ids_per_partition):
+                parts.append(ChannelRange(c, after, min(after + self.ids_per_partition, hi)))
+        return parts
 
     def read(self, partition: ChannelRange):
         import pyarrow.compute as pc
@@ -100,6 +107,9 @@ def register(spark) -> None:
     spark.dataSource.register(TimedLineFeed)
 
 
-def feed_stream(spark, path: str, channels: str = "1,2"):
+def feed_stream(spark, path: str, channels: str = "1,2", ids_per_partition: int | None = None):
     register(spark)
-    return spark.readStream.format("timed_line_feed").option("path", path).option("channels", channels).load()
+    reader = spark.readStream.format("timed_line_feed").option("path", path).option("channels", channels)
+    if ids_per_partition:
+        reader = reader.option("idsPerPartition", ids_per_partition)
+    return reader.load()

@@ -107,7 +107,7 @@ def test_line_source_resumes_exactly_once(spark, scratch):
     append(spark, [(1, 1, "1000 a"), (2, 2, ""), (3, 1, " x")], schema, feed)
 
     def run():
-        stream = feed_stream(spark, feed)
+        stream = feed_stream(spark, feed, ids_per_partition=2)
         run_to_table(stream, f"{out}/lines", f"{out}/ck")
 
     run()
