@@ -36,26 +36,38 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | Non
 
 def run_stream(stream: DataFrame, checkpoint_dir: str, on_batch: BatchFn,
                output_mode: str = "append", available_now: bool = True,
-               processing_time: str | None = None, query_name: str | None = None):
+               processing_time: str | None = None, query_name: str | None = None,
+               state_partitions: int | None = None):
     """Start ``stream`` with a ``foreachBatch`` sink.
 
     With ``available_now`` (the default) the query reads everything available, in as many
     micro-batches as the source's rate limits ask for, and stops; this is how a job
     catches up after a stop.  Otherwise it runs on ``processing_time`` and the caller owns
     the returned query.
+
+    Stateful operators get one state store per shuffle partition, fixed in the checkpoint
+    at the first start.  ``state_partitions`` (default: the cluster's core count) sets that
+    number for a new query; the session's own setting is restored afterwards.
     """
+    spark = stream.sparkSession
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(on_batch))
     if query_name:
         writer = writer.queryName(query_name)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        if available_now:
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            return query
+        if processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint_dir: str,
