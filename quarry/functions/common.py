@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional minus sign and decimal digits, nothing else.  \A and \z anchor at the very
@@ -30,3 +30,16 @@ def floor_div(a: Column, b: int) -> Column:
 def strip_ws(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(text, r"\A\s+|\s+\z", "")
+
+
+def once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Decoders test a parsed value in a filter and then select fields from it.  The
+    optimizer pushes such filters below projections by copying the expression into every
+    use, and inside conditional expressions nothing is shared, so a JSON document or a
+    split line would be parsed once per reference.  A one-element generator is a boundary
+    the optimizer does not copy across: the value is computed once and later expressions
+    read the column.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.common import DECIMAL_NUMBER, strict_int
+from quarry.functions.common import DECIMAL_NUMBER, once, strict_int
 
 # Field names as they travel on the wire, in the producer's order.
 WIRE_FIELDS = ["user_id", "order_id", "categroy_id", "product_id", "product_num", "amount"]
@@ -66,16 +66,15 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 def with_order_columns(messages: DataFrame) -> DataFrame:
     """Add the typed order fields and ``valid``, parsing each value once.
 
-    The parsed document and each field are separate projections: the optimizer keeps a
-    non-trivial expression that is used several times in its own projection instead of
-    copying it into every use.
+    The parsed document and the six field texts are each computed once per row
+    (:func:`quarry.functions.common.once`); the checks then read plain columns.
     """
     cols = messages.columns
-    parsed = messages.withColumn("_doc", F.try_parse_json(F.col("value")))
-    fields = parsed.select(*cols, *[F.variant_get(F.col("_doc"), f"$.{n}", "variant").alias(f"_f_{n}")
-                                    for n in WIRE_FIELDS])
-    texts = fields.select(*cols, *[_string_or_null(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in WIRE_FIELDS])
-    return texts.select(*cols, *order_columns_from_fields({n: F.col(f"_t_{n}") for n in WIRE_FIELDS}))
+    parsed = once(messages, "_doc", F.try_parse_json(F.col("value")))
+    texts = F.struct(*[_string_or_null(F.variant_get(F.col("_doc"), f"$.{n}", "variant")).alias(n)
+                       for n in WIRE_FIELDS])
+    fields = once(parsed, "_txt", texts)
+    return fields.select(*cols, *order_columns_from_fields({n: F.col(f"_txt.{n}") for n in WIRE_FIELDS}))
 
 
 def decode_orders(messages: DataFrame, keep: list[str] | None = None,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.common import strict_long, strip_ws
+from quarry.functions.common import once, strict_long, strip_ws
 
 
 def _fields(line_col: str):
@@ -19,10 +19,15 @@ def _fields(line_col: str):
 
 
 def with_person_columns(df: DataFrame, line_col: str = "line") -> DataFrame:
-    parts = _fields(line_col)
+    """Add ``name``, ``age`` and ``valid``; each line is split once (see ``once``)."""
+    split = once(df, "_parts", _fields(line_col))
+    parts = F.col("_parts")
     age = strict_long(strip_ws(F.get(parts, 1)))
-    valid = F.coalesce((F.size(parts) >= 2) & age.isNotNull(), F.lit(False))
-    return df.select("*", F.get(parts, 0).alias("name"), age.alias("age"), valid.alias("valid"))
+    typed = once(split, "_p", F.struct(F.get(parts, 0).alias("name"), age.alias("age"),
+                                       (F.size(parts) >= 2).alias("enough")))
+    valid = F.coalesce(F.col("_p.enough") & F.col("_p.age").isNotNull(), F.lit(False))
+    return typed.select(*df.columns, F.col("_p.name").alias("name"), F.col("_p.age").alias("age"),
+                        valid.alias("valid"))
 
 
 def parse_people(df: DataFrame, keep: list[str] | None = None, line_col: str = "line") -> DataFrame:

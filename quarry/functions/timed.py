@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.common import strict_long
+from quarry.functions.common import once, strict_long
 from quarry.functions.text import jvm_tokens
 
 
 def timed_columns(line: Column, min_tokens: int = 2) -> list[Column]:
     """``event_time, key, value, valid`` of a timed line."""
-    tokens = jvm_tokens(line)
+    return timed_columns_from_tokens(jvm_tokens(line), min_tokens)
+
+
+def timed_columns_from_tokens(tokens: Column, min_tokens: int = 2) -> list[Column]:
+    """``event_time, key, value, valid`` from a line's JVM-style tokens."""
     millis = strict_long(F.get(tokens, 0), signed=False)
     valid = F.coalesce((F.size(tokens) >= min_tokens) & millis.isNotNull(), F.lit(False))
     return [F.timestamp_millis(millis).alias("event_time"), F.get(tokens, 1).alias("key"),
@@ -24,7 +28,10 @@ def timed_columns(line: Column, min_tokens: int = 2) -> list[Column]:
 
 
 def with_timed_columns(df: DataFrame, line_col: str = "line", min_tokens: int = 2) -> DataFrame:
-    return df.select("*", *timed_columns(F.col(line_col), min_tokens))
+    """Add ``event_time, key, value, valid``; each line is tokenized once (see ``once``)."""
+    cols = df.columns
+    tokens = once(df, "_tokens", jvm_tokens(F.col(line_col)))
+    return tokens.select(*cols, *timed_columns_from_tokens(F.col("_tokens"), min_tokens))
 
 
 def decode_timed_lines(df: DataFrame, keep: list[str] | None = None, line_col: str = "line",

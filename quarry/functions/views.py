@@ -10,25 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.common import strict_int
+from quarry.functions.common import once, strict_int
 
 VIEW_COLUMNS = ["url", "status", "zip_code", "user_id"]
 
 
-def decode_view_columns(line: Column) -> list[Column]:
-    """``url, status, zip_code, user_id, valid`` decoded from a log line column."""
-    parts = F.split(line, "\t", -1)
+def view_fields(parts: Column) -> Column:
+    """Struct of ``url, status, zip_code, user_id`` from the tab-split fields of a line."""
     status, zip_code, user_id = (strict_int(F.get(parts, i)) for i in (1, 2, 3))
-    valid = ((F.size(parts) >= 4) & status.isNotNull() & zip_code.isNotNull()
-             & user_id.isNotNull())
-    valid = F.coalesce(valid, F.lit(False))
-    return [F.get(parts, 0).alias("url"), status.alias("status"), zip_code.alias("zip_code"),
-            user_id.alias("user_id"), valid.alias("valid")]
+    return F.struct(F.get(parts, 0).alias("url"), status.alias("status"), zip_code.alias("zip_code"),
+                    user_id.alias("user_id"), (F.size(parts) >= 4).alias("enough"))
 
 
 def with_decoded_views(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the decoded view columns and a ``valid`` flag, keeping the input columns."""
-    return df.select("*", *decode_view_columns(F.col(line_col)))
+    """Add the decoded view columns and a ``valid`` flag, keeping the input columns.
+
+    Each line is split once and its fields converted once (see ``once``).
+    """
+    cols = df.columns
+    split = once(df, "_parts", F.split(F.col(line_col), "\t", -1))
+    fields = once(split, "_v", view_fields(F.col("_parts")))
+    valid = (F.col("_v.enough") & F.col("_v.status").isNotNull() & F.col("_v.zip_code").isNotNull()
+             & F.col("_v.user_id").isNotNull())
+    return fields.select(*cols, *[F.col(f"_v.{c}").alias(c) for c in VIEW_COLUMNS],
+                         F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def decode_views(df: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
