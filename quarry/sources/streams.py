@@ -39,35 +39,6 @@ def replay_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def watch_parquet_folder(spark: SparkSession, folder: str, schema,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream Parquet files as they land in ``folder`` (each file is read once)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def watch_text_folder(spark: SparkSession, folder: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the lines of text files as they appear in ``folder``.
-
-    Gives ``file_name`` (path relative to ``folder``), ``line``.  The source keeps a log of
-    the files it has handed out in the query checkpoint, so a restart never reads a file
-    twice.  Unlike a polling file watcher, files already present at the first start are
-    read too.
-    """
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.text(folder)
-    root = folder.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    # file_path is a URI; strip everything up to and including the watched folder.
-    rel = F.substring_index(path, root.split(":", 1)[-1].lstrip("/"), -1)
-    return df.select(rel.alias("file_name"), F.col("value").alias("line"))
-
-
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Read text lines from a TCP peer (``line``).  Not replayable: development only."""
     return (spark.readStream.format("socket").option("host", host).option("port", port)
@@ -89,10 +60,10 @@ def read_topic(spark: SparkSession, brokers: str, topics: str,
               .option("failOnDataLoss", "true"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return topic_records(reader.load())
+    return kafka_columns(reader.load())
 
 
-def topic_records(raw: DataFrame) -> DataFrame:
+def kafka_columns(raw: DataFrame) -> DataFrame:
     """Map Kafka source columns onto ``topic, log_partition, log_offset, record_time, value``."""
     return raw.select(
         F.col("topic"),

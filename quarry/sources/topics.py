@@ -20,14 +20,14 @@ PRODUCER_OPTIONS = {
 }
 
 
-def topic_records(df: DataFrame, value_col: str) -> DataFrame:
+def keyless_records(df: DataFrame, value_col: str) -> DataFrame:
     return df.select(F.lit(None).cast("string").alias("key"), F.col(value_col).alias("value"))
 
 
 def publish(df: DataFrame, value_col: str, topic: str, brokers: str | None = None,
             folder: str | None = None, options: dict[str, str] | None = None) -> None:
     """Write ``value_col`` of every row as one keyless record of ``topic``."""
-    records = topic_records(df, value_col)
+    records = keyless_records(df, value_col)
     if brokers:
         writer = (records.write.format("kafka")
                   .option("kafka.bootstrap.servers", brokers).option("topic", topic))
@@ -43,7 +43,7 @@ def publish(df: DataFrame, value_col: str, topic: str, brokers: str | None = Non
 def publish_stream(stream: DataFrame, value_col: str, topic: str, brokers: str,
                    checkpoint_dir: str, options: dict[str, str] | None = None):
     """Continuously publish a streaming DataFrame; progress lives in ``checkpoint_dir``."""
-    writer = (topic_records(stream, value_col).writeStream.format("kafka")
+    writer = (keyless_records(stream, value_col).writeStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers).option("topic", topic)
               .option("checkpointLocation", checkpoint_dir))
     for key, value in {**PRODUCER_OPTIONS, **(options or {})}.items():

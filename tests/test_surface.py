@@ -67,3 +67,16 @@ def test_text_files_round_trip_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(lines)
+
+
+def test_kafka_records_map_to_order_columns(spark):
+    """Rows shaped like the Kafka source's output (made up) map onto the topic columns."""
+    from datetime import datetime
+
+    from quarry.sources.streams import kafka_columns
+
+    raw = spark.createDataFrame(
+        [(None, bytearray(b'{"user_id":"1"}'), "user_order", 3, 42, datetime(2025, 6, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    row = kafka_columns(raw).collect()[0]
+    assert tuple(row) == ("user_order", 3, 42, datetime(2025, 6, 2), '{"user_id":"1"}')
