@@ -7,7 +7,7 @@ each channel's rows in ``line_id`` order.  Its offset is, per channel, the last
 and marks the batch done after the sink commits, so after a crash the same range is
 read again (same rows, same batch id) and an idempotent sink sees each row once.
 
-The driver only reads Parquet footers (row-group statistics) to find the newest
+The Spark driver only reads Parquet footers (row-group statistics) to find the newest
 ``line_id``; rows are read by the tasks, each filtering on its channel and range so whole
 row groups are skipped.  A channel's new range is cut into sub-ranges of at most
 ``idsPerPartition`` line ids (default one million), so a long backlog is read by many

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 def console(stream: DataFrame, output_mode: str = "append", processing_time: str | None = None,
             rows: int = 20, truncate: bool = False, checkpoint_dir: str | None = None):
-    """Print each micro-batch's result rows on the driver's console.
+    """Print each micro-batch's result rows on the console of the Spark driver process.
 
     ``processing_time`` (e.g. '3 seconds') fixes the trigger; without it batches run as
     fast as data arrives.  The console sink is for watching: it keeps no output.
