@@ -21,6 +21,14 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 SCHEMA = "line_id bigint, channel int, line string"
 
 
+def _arrow_schema():
+    import pyarrow as pa
+    return pa.schema([("line_id", pa.int64()), ("channel", pa.int32()), ("line", pa.string())])
+
+
+ARROW_SCHEMA = _arrow_schema()
+
+
 class ChannelRange(InputPartition):
     def __init__(self, channel: int, after: int, upto: int):
         self.channel = channel
@@ -77,8 +85,8 @@ class TimedLineFeedReader(DataSourceStreamReader):
             filter=(ds.field("channel") == partition.channel)
             & (ds.field("line_id") > partition.after) & (ds.field("line_id") <= partition.upto))
         rows = rows.take(pc.sort_indices(rows, sort_keys=[("line_id", "ascending")]))
-        for line_id, channel, line in zip(*(rows.column(i).to_pylist() for i in range(3))):
-            yield (line_id, channel, line)
+        # Arrow batches go to Spark without converting rows to Python objects.
+        yield from rows.cast(ARROW_SCHEMA).to_batches()
 
     def commit(self, end: dict) -> None:
         """Nothing to release: the feed is immutable and progress lives in the checkpoint."""
