@@ -46,18 +46,22 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, brokers: str, topics: str,
-               starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+               starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to message topics and return their records as order-table columns.
 
     ``brokers`` and ``topics`` come from the caller.  Offsets are tracked in the query
     checkpoint, not committed to the broker, so progress and output move together.
-    Needs the Kafka connector on the class path.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog after a stop is read
+    in batches of known size.  Needs the Kafka connector on the class path.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topics)
               .option("startingOffsets", starting_offsets)
               .option("failOnDataLoss", "true"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return kafka_columns(reader.load())
