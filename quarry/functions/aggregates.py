@@ -7,7 +7,9 @@ none):
   (zero, reduce, merge and finish in Spark's own partial aggregation).  Use this one on
   large inputs: each task reduces its rows to one buffer before the shuffle.
 * :func:`register_average_salary` – a vectorized (Arrow) aggregate registered by name so
-  SQL can call ``averageSalary(col)``.  Spark does not combine Python aggregates
+  SQL can call ``averageSalary(col)``.  Arrow carries a NaN returned by a pandas aggregate
+  back as null, so called directly it gives null on no values; :func:`merge_partial_sql`
+  restores the NaN.  Spark does not combine Python aggregates
   map-side, so every row of a group reaches one task: keep it for grouped or moderate
   inputs, or call it on pre-reduced partial buffers with :func:`merge_partial_sql`.
 """
@@ -65,8 +67,10 @@ def merge_partial_sql(table: str, column: str, name: str = "averageSalary",
     """
     g_sel = f"{group_by}, " if group_by else ""
     g_by = f"GROUP BY {group_by}" if group_by else ""
+    # A pandas aggregate cannot hand NaN back through Arrow (it arrives as null), so the
+    # no-values case is turned back into NaN here.
     return (
-        f"SELECT {g_sel}{name}Merge(s, c) AS average_salary FROM ("
+        f"SELECT {g_sel}coalesce({name}Merge(s, c), CAST('NaN' AS DOUBLE)) AS average_salary FROM ("
         f" SELECT {g_sel}sum({column}) AS s, count({column}) AS c FROM {table}"
         f" GROUP BY {g_sel}pmod(hash({column}), {slices})) partial {g_by}"
     )

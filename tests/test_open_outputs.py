@@ -70,3 +70,23 @@ def test_shared_view_refuses_a_taken_name(spark, sf001):
     staff.staff_shared_view(spark, sf001)
     with pytest.raises(Exception):
         staff.staff_shared_view(spark, sf001, replace=False)
+
+
+def test_sql_mean_groups_and_nan(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from quarry.functions.aggregates import average_salary, merge_partial_sql, register_average_salary
+
+    by_dept = {r.dept: r.average_salary for r in staff.average_salary_sql(spark, sf001, group_by="dept").collect()}
+    native = {r.dept: r.a for r in spark.read.parquet(f"{sf001}/staff.parquet").groupBy("dept")
+              .agg(average_salary("salary").alias("a")).collect()}
+    assert by_dept.keys() == native.keys() and None in by_dept
+    assert all(math.isclose(by_dept[k], native[k]) or (math.isnan(by_dept[k]) and math.isnan(native[k]))
+               for k in native)
+    register_average_salary(spark)
+    spark.createDataFrame([(1, None), (2, None)], "id long, salary long").createOrReplaceTempView("no_salary")
+    assert spark.sql("SELECT averageSalary(salary) AS a FROM no_salary").collect()[0].a is None
+    assert math.isnan(spark.sql(merge_partial_sql("no_salary", "salary")).collect()[0].average_salary)
+    assert math.isnan(spark.table("no_salary").agg(average_salary(F.col("salary"))).collect()[0][0])
