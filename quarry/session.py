@@ -48,18 +48,20 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a unit test) a fresh local folder is made and
+    On a cluster the setting must name shared storage, and a missing setting is an error.
+    With a local master (a laptop or a unit test) a fresh local folder is made and
     registered as the checkpoint directory, so later calls agree on it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        base = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(base)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    return base.rstrip("/")
+    if base:
+        return base.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
