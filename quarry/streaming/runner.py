@@ -72,9 +72,12 @@ def run_stream(stream: DataFrame, checkpoint_dir: str, on_batch: BatchFn,
 
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                  output_mode: str = "append",
-                 transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Run ``stream`` until the available input is read, writing batches under ``out_dir``."""
-    run_stream(stream, checkpoint_dir, batch_writer(out_dir, transform), output_mode)
+                 transform: Callable[[DataFrame], DataFrame] | None = None):
+    """Run ``stream`` until the available input is read, writing batches under ``out_dir``.
+
+    Returns the finished query, whose progress reports (rows, watermark) stay readable.
+    """
+    return run_stream(stream, checkpoint_dir, batch_writer(out_dir, transform), output_mode)
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:

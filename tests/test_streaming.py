@@ -145,3 +145,45 @@ def test_interval_join_bounds_are_inclusive(spark):
                               "t1 timestamp, k1 string, id1 int")
     got = sorted(r.id1 for r in interval_join(a, b, "k1", "k2", "t1", "t2", 0, 3).collect())
     assert got == [0, 3000]
+
+
+def _join_with_policy(spark, scratch, policy):
+    from quarry.functions.timed import decode_timed_lines
+
+    schema = "line_id long, channel int, received_at timestamp, line string"
+    folder = f"{scratch}/{policy}/data/timed_lines.parquet"
+    batches = [[(1, 1, T0, "100000 k a"), (2, 2, T0, "99000 k b")],
+               [(3, 1, T0, "1000000 z c")],                       # channel 1 races ahead
+               [(4, 1, T0, "201000 q d"), (5, 2, T0, "200000 q e")]]
+    for rows in batches:
+        append(spark, rows, schema, folder)
+
+    def side(channel, delay):
+        stream = replay_table(spark, f"{scratch}/{policy}/data", "timed_lines", max_files_per_trigger=1)
+        decoded = decode_timed_lines(stream.where(F.col("channel") == channel), min_tokens=3)
+        return decoded.withWatermark("event_time", delay)
+
+    a = side(1, "5 seconds").select(F.col("line_id").alias("id1"), F.col("event_time").alias("t1"),
+                                    F.col("key").alias("k1"))
+    b = side(2, "8 seconds").select(F.col("line_id").alias("id2"), F.col("event_time").alias("t2"),
+                                    F.col("key").alias("k2"))
+    pairs = interval_join(a, b, "k1", "k2", "t1", "t2", 0, 3)
+    out = f"{scratch}/{policy}/out"
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", policy)
+    try:
+        query = run_to_table(pairs, f"{out}/pairs", f"{out}/ck")
+    finally:
+        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
+    watermarks = [p["eventTime"].get("watermark") for p in query.recentProgress if "eventTime" in p]
+    got = sorted((r.id1, r.id2) for r in read_batches(spark, f"{out}/pairs", pairs.schema).collect())
+    return got, watermarks[-1]
+
+
+def test_watermark_policy_sets_the_shared_watermark(spark, scratch):
+    """The slower input holds the shared watermark back under 'min'; the faster one sets it
+    under 'max', so join state on the slower side is evicted sooner."""
+    pairs_min, mark_min = _join_with_policy(spark, scratch, "min")
+    pairs_max, mark_max = _join_with_policy(spark, scratch, "max")
+    assert mark_min == "1970-01-01T00:03:12.000Z"      # 200 s - 8 s, from channel 2
+    assert mark_max == "1970-01-01T00:16:35.000Z"      # 1000 s - 5 s, from channel 1
+    assert (1, 2) in pairs_min and (1, 2) in pairs_max
