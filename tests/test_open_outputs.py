@@ -90,3 +90,23 @@ def test_sql_mean_groups_and_nan(spark, sf001):
     assert spark.sql("SELECT averageSalary(salary) AS a FROM no_salary").collect()[0].a is None
     assert math.isnan(spark.sql(merge_partial_sql("no_salary", "salary")).collect()[0].average_salary)
     assert math.isnan(spark.table("no_salary").agg(average_salary(F.col("salary"))).collect()[0][0])
+
+
+def test_schema_inference_reports_wire_fields(spark, sf001):
+    from quarry.plans import orders
+
+    rows = orders.order_schema_inference(spark, sf001).collect()
+    fields = {r.field: r.data_type for r in rows}
+    for name in ("user_id", "order_id", "categroy_id", "product_id", "product_num", "amount"):
+        assert name in fields
+    assert fields["user_id"] == "string"
+    assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_console_preview_prints_batches_and_keeps_rows(spark, sf0001, capsys):
+    from quarry.plans import text
+
+    rows = text.batch_console_preview(spark, sf0001, rows=5)
+    assert "-------- batch 0 --------" in capsys.readouterr().out
+    assert sorted(r.line_id for r in rows.collect()) == sorted(
+        r.line_id for r in text.timed_lines_decode(spark, sf0001).collect())
