@@ -26,6 +26,7 @@ DECODED = ["log_partition", "log_offset", "record_time", *ORDER_COLUMNS]
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-topic records of ``data_dir``, as a table."""
     return read_table(spark, data_dir, MESSAGES)
 
 
