@@ -42,17 +42,6 @@ def order_columns_from_fields(raw: dict[str, Column]) -> list[Column]:
             F.coalesce(valid, F.lit(False)).alias("valid")]
 
 
-def order_columns(value: Column) -> list[Column]:
-    """Typed order fields plus ``valid`` as column expressions over a value column.
-
-    Convenient for single expressions; :func:`with_order_columns` parses each value
-    once and is the one to use on tables.
-    """
-    doc = F.try_parse_json(value)
-    return order_columns_from_fields(
-        {name: _string_or_null(F.variant_get(doc, f"$.{name}", "variant")) for name in WIRE_FIELDS})
-
-
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 

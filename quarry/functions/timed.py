@@ -14,11 +14,6 @@ from quarry.functions.common import once, strict_long
 from quarry.functions.text import jvm_tokens
 
 
-def timed_columns(line: Column, min_tokens: int = 2) -> list[Column]:
-    """``event_time, key, value, valid`` of a timed line."""
-    return timed_columns_from_tokens(jvm_tokens(line), min_tokens)
-
-
 def timed_columns_from_tokens(tokens: Column, min_tokens: int = 2) -> list[Column]:
     """``event_time, key, value, valid`` from a line's JVM-style tokens."""
     millis = strict_long(F.get(tokens, 0), signed=False)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from quarry.functions.orders import decode_orders, encode_order, invalid_orders, order_row_key
-from quarry.functions.people import parse_people, parse_with_names
+from quarry.functions.people import invalid_people, parse_people, parse_with_names
 from quarry.functions.text import jvm_token_count, tokenize
-from quarry.functions.timed import decode_timed_lines
+from quarry.functions.timed import decode_timed_lines, invalid_timed_lines
 
 T0 = datetime(2025, 6, 2, 0, 0, 0)
 
@@ -22,6 +22,7 @@ def test_timed_lines(spark):
     got = {r.line_id: (r.key, r.value) for r in decode_timed_lines(df).collect()}
     assert got == {0: ("wel", "v41286"), 1: ("ka", None), 2: ("the", "v61199"), 3: ("ixbel", "v28512"),
                    9: ("caf", "v9"), 10: ("double", "space")}
+    assert sorted(r.line_id for r in invalid_timed_lines(df).collect()) == [4, 5, 6, 7, 8]
     counts = [r.n for r in df.select(jvm_token_count(F.col("line")).alias("n")).orderBy("line_id").collect()]
     assert counts[:5] == [3, 2, 3, 3, 3] and counts[6] == 1 and counts[7] == 1
 
@@ -89,5 +90,6 @@ def test_person_lines(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     got = {r.line_id: (r.name, r.age) for r in parse_people(df).collect()}
     assert got == {0: ("Ann", 30), 1: ("  Bo ", 18), 2: ("Cy", 19), 3: ("Di", -4), 5: ("Fay", 20)}
+    assert sorted(r.line_id for r in invalid_people(df).collect()) == [4, 6, 7]
     named = {r.line_id: (r.name, r.age) for r in parse_with_names(df, ["name", "age"]).collect()}
     assert named[1] == ("Bo", "18") and named[4] == ("Ed", "unknown") and 6 not in named and 7 not in named
