@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from quarry.functions.common import once, strict_long
 from quarry.functions.text import jvm_tokens
 
+# Largest epoch millisecond count whose microseconds still fit a BIGINT.
+MAX_TIMESTAMP_MILLIS = 9223372036854775
+
 
 def timed_columns_from_tokens(tokens: Column, min_tokens: int = 2) -> list[Column]:
     """``event_time, key, value, valid`` from a line's JVM-style tokens."""
     millis = strict_long(F.get(tokens, 0), signed=False)
+    # Epoch milliseconds beyond what a timestamp can hold give a null event time rather
+    # than an overflow that would fail the job.
+    in_range = millis <= F.lit(MAX_TIMESTAMP_MILLIS)
     valid = F.coalesce((F.size(tokens) >= min_tokens) & millis.isNotNull(), F.lit(False))
-    return [F.timestamp_millis(millis).alias("event_time"), F.get(tokens, 1).alias("key"),
+    return [F.when(in_range, F.timestamp_millis(millis)).alias("event_time"), F.get(tokens, 1).alias("key"),
             F.get(tokens, 2).alias("value"), valid.alias("valid")]
 
 
