@@ -87,7 +87,10 @@ def order_row_key(user_id: Column, record_time: Column) -> Column:
     Row keys of one user sort newest first in byte order.  There is no separator, so
     lookups by user go through the ``user_id`` column, never through a key prefix.
     """
-    return F.concat(user_id, (F.lit(MAX_LONG) - F.unix_millis(record_time)).cast("string"))
+    # Decimal arithmetic keeps the text exact even for times before 1970, where the
+    # difference no longer fits a BIGINT.
+    reversed_ms = F.lit(MAX_LONG).cast("decimal(20,0)") - F.unix_millis(record_time).cast("decimal(20,0)")
+    return F.concat(user_id, reversed_ms.cast("string"))
 
 
 def encode_order(df: DataFrame) -> Column:

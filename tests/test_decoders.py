@@ -83,6 +83,9 @@ def test_row_key_sorts_newest_first(spark):
     keys = [r.k for r in df.select(order_row_key(F.col("user_id"), F.col("t")).alias("k")).collect()]
     assert keys[0] == "7" + str(9223372036854775807 - 1748822401000)
     assert sorted(keys)[0] == keys[1]
+    early = spark.createDataFrame([("1", datetime(1969, 12, 31, 23, 59, 59))], "user_id string, t timestamp")
+    key = early.select(order_row_key(F.col("user_id"), F.col("t")).alias("k")).collect()[0].k
+    assert key == "1" + str(9223372036854775807 + 1000)
 
 
 def test_person_lines(spark):
