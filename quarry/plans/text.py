@@ -68,11 +68,11 @@ def union_grep(streams: list[DataFrame], needle: str = "the", batch_s: int = 1)
                  F.count_if(F.col("line").contains(needle)).alias("matches")))
 
 
-def multi_stream_grep(spark: SparkSession, data_dir: str, needle: str = "the") -> DataFrame:
+def multi_stream_grep(spark: SparkSession, data_dir: str, needle: str = "the",
+                      channels: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Each channel is one input; lines and matches per one-second batch of the union."""
     lines = _timed(spark, data_dir, ["channel", "received_at", "line"])
-    channels = [lines.where(F.col("channel") == c) for c in (1, 2)]
-    return union_grep(channels, needle)
+    return union_grep([lines.where(F.col("channel") == c) for c in channels], needle)
 
 
 def text_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
