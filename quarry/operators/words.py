@@ -30,27 +30,33 @@ def seeded_snapshot(counts: DataFrame, seeds: DataFrame, weight: int = 1) -> Dat
     return joined.select("word", total.alias("total"))
 
 
-def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1) -> DataFrame:
+def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1,
+                          block_lines: int = 1 << 16) -> DataFrame:
     """One row per word occurrence with its running total.
 
     Occurrences are ordered by (file_time, line_id, position).  The k-th occurrence of a
-    word gets ``seed + weight * k``.  A frequent word may make up a fifth of all text, so
-    the rank is a two-level prefix count rather than one window per word: occurrences
-    are counted per (word, file_time) block, a window over the blocks of a word (one row
-    per arrival time) gives each block its offset, and a window inside each block ranks
-    the occurrences there.  No task holds more than one block of one word.
+    word gets ``seed + weight * k``.  A frequent word may make up a fifth of all text and
+    one file may hold a third of all lines, so the rank is a two-level prefix count rather
+    than one window per word: occurrences are counted per block of (word, file_time,
+    ``block_lines`` consecutive line ids), a window over the small table of block counts
+    of a word gives each block its offset, and a window inside each block ranks the
+    occurrences there.  No task holds more than one block of one word.
     """
-    occ = tokenize(lines, id_cols=["file_time", "line_id"])
-    block = Window.partitionBy("word", "file_time")
+    occ = tokenize(lines, id_cols=["file_time", "line_id"]).withColumn(
+        "_lines", F.floor(F.col("line_id") / F.lit(block_lines)).cast("long"))
+    block = Window.partitionBy("word", "file_time", "_lines")
     ranked = (occ.withColumn("_k", F.row_number().over(block.orderBy("line_id", "position")))
               .withColumn("_n", F.count("*").over(block)))
-    per_block = ranked.groupBy("word", "file_time").agg(F.max("_n").alias("_n"))
-    before = Window.partitionBy("word").orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = ranked.groupBy("word", "file_time", "_lines").agg(F.max("_n").alias("_n"))
+    before = (Window.partitionBy("word").orderBy("file_time", "_lines")
+              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_block.select(F.col("word").alias("_w"), F.col("file_time").alias("_t"),
+                               F.col("_lines").alias("_l"),
                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    # Null-safe keys keep both branches alike, so they share the (word, file_time) shuffle.
-    on = F.col("word").eqNullSafe(F.col("_w")) & F.col("file_time").eqNullSafe(F.col("_t"))
-    seeded = (ranked.join(offsets, on).drop("_w", "_t")
+    # Null-safe keys keep both branches alike, so they share one shuffle.
+    on = (F.col("word").eqNullSafe(F.col("_w")) & F.col("file_time").eqNullSafe(F.col("_t"))
+          & F.col("_lines").eqNullSafe(F.col("_l")))
+    seeded = (ranked.join(offsets, on).drop("_w", "_t", "_l")
               .join(seeds.select("word", F.col("total").alias("_seed")), "word", "left"))
     total = (F.coalesce(F.col("_seed").cast("long"), F.lit(0))
              + F.lit(weight) * (F.col("_before") + F.col("_k")))

@@ -68,3 +68,21 @@ def test_bucketed_interval_join_equals_plain_join(spark):
                    & (F.col("t1") <= F.col("t2") + F.expr("INTERVAL 3 SECONDS"))).select("id1", "id2")
     assert sorted(got.collect()) == sorted(plain.collect())
     assert got.count() > 100
+
+
+def test_seeded_totals_with_tiny_blocks_equal_one_window(spark):
+    from quarry.functions.text import tokenize
+    from quarry.operators.words import seeded_running_totals
+
+    rng = random.Random(13)
+    words = ["hello"] * 6 + ["world", "the", "Hello"]
+    rows = [(i, T0 + timedelta(minutes=i // 40), " ".join(rng.choice(words) for _ in range(rng.randint(0, 6))))
+            for i in range(200)]
+    lines = spark.createDataFrame(rows, "line_id long, file_time timestamp, line string")
+    seeds = spark.createDataFrame([("hello", 3), ("Hello", 1)], "word string, total int")
+    got = seeded_running_totals(lines, seeds, weight=2, block_lines=7)
+    occ = tokenize(lines, id_cols=["file_time", "line_id"])
+    k = F.row_number().over(Window.partitionBy("word").orderBy("file_time", "line_id", "position"))
+    plain = (occ.join(seeds, "word", "left")
+             .select("line_id", "position", "word", (F.coalesce(F.col("total"), F.lit(0)) + 2 * k).alias("total")))
+    assert sorted(got.collect()) == sorted(plain.collect())
