@@ -41,3 +41,11 @@ def test_sliding_windows_spread_panes_not_rows(spark, sf001):
 def test_socket_source_is_planned_without_connecting(spark):
     df = socket_lines(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["line"]
+
+
+def test_bucketed_table_aggregates_without_a_shuffle(spark, sf001):
+    from quarry.plans import staff
+
+    staff.staff_bucketed_table(spark, sf001, table="staff_bucketed_plan")
+    counts = spark.table("staff_bucketed_plan").groupBy("employee_name").count()
+    assert "Exchange" not in plan(counts)
