@@ -36,7 +36,7 @@ def numbered(df: DataFrame) -> DataFrame:
     """
     if ROW in df.columns:
         return df
-    identity = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    identity = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
     try:
         return df.select("*", identity.alias(ROW))
     except AnalysisException:
