@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, exact_duplicates, mixing, personal_data, quality, repeated_lines, token_counts)
+from quarry.llm import (byte_bpe, exact_duplicates, mixing, near_duplicates, page_text, personal_data, quality,
+                        repeated_lines, repeated_passages, token_counts)
 from quarry.llm.common import text_of
 from quarry.sources.tables import read_table
 
@@ -76,3 +77,21 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines they share with earlier ones."""
     left = repeated_lines.drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 75 % or more."""
+    groups = near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def passages_in_common(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that stand in two or more documents, one row per document and passage."""
+    found = repeated_passages.repeated_passages(_documents(spark, data_dir))
+    return found.select("doc_id", "start", "end", "first_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    texts = page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
