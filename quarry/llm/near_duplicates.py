@@ -158,7 +158,7 @@ def class_links(rows: DataFrame, classes: DataFrame, similarity: float) -> DataF
         F.max("kept").alias("kept"), F.sort_array(F.collect_list(F.struct("value", "classes"))).alias("hot"))
     leads = stored(frequent.where(F.size("hot") >= 0.4 * F.col("kept"))
                    .select("key", F.explode(F.slice("hot", 1, LEADS)).alias("lead"))
-                   .select("key", "lead.value", "lead.classes"), "leads")
+                   .select("key", "lead.value"), "leads")
 
     members = _sets(rows, classes, alike.select(F.col("a").alias("key")).union(alike.select("b")).union(leads.select("key")))
     whole = lambda name: members.select(F.col("key").alias(name), F.col("members").alias(f"{name}_set"))
@@ -166,9 +166,10 @@ def class_links(rows: DataFrame, classes: DataFrame, similarity: float) -> DataF
     confirmed = (alike.join(whole("a"), "a").join(whole("b"), "b")
                  .where(common >= similarity * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
 
-    blocks = F.ceil(F.col("classes") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("listed") / BLOCK).cast("int")
+    lengths = leads.groupBy("value").agg(F.count("*").alias("listed"))
     own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    blocked = (leads.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    blocked = (leads.join(lengths, "value").withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
                .select("key", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
                .join(members, "key"))
     dense = blocked.groupBy("value", "i", "j").applyInPandas(_block_links(similarity), "a long, b long")
