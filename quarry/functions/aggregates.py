@@ -7,19 +7,18 @@ none):
   (zero, reduce, merge and finish in Spark's own partial aggregation).  Use this one on
   large inputs: each task reduces its rows to one buffer before the shuffle.
 * :func:`register_average_salary` – a vectorized (Arrow) aggregate registered by name so
-  SQL can call ``averageSalary(col)``.  Arrow carries a NaN returned by a pandas aggregate
-  back as null, so called directly it gives null on no values; :func:`merge_partial_sql`
-  restores the NaN.  Spark does not combine Python aggregates
-  map-side, so every row of a group reaches one task: keep it for grouped or moderate
-  inputs, or call it on pre-reduced partial buffers with :func:`merge_partial_sql`.
+  SQL can call ``averageSalary(values)``.  Spark does not combine Python aggregates
+  map-side, so every row of a group reaches one task.  For large inputs call it as
+  ``averageSalary(sums, counts)`` on partial sums that Spark computed natively
+  (:func:`partial_average_sql`).
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
@@ -31,34 +30,23 @@ def average_salary(col: Column | str) -> Column:
     return F.when(n == 0, F.lit(float("nan"))).otherwise(total.cast("double") / n)
 
 
-@pandas_udf(DoubleType())
-def _average(values: pd.Series) -> float:
-    kept = values.dropna()
-    if kept.empty:
-        return float("nan")
-    return float(kept.astype("int64").sum()) / float(len(kept))
-
-
-@pandas_udf(DoubleType())
-def _merge_partial(sums: pd.Series, counts: pd.Series) -> float:
-    n = counts.fillna(0).astype("int64").sum()
-    if n == 0:
-        return float("nan")
-    return float(sums.fillna(0).astype("int64").sum()) / float(n)
+def _average(values: pa.Array, counts: pa.Array = None) -> float:
+    """Mean of the non-null values, or of partial sums with their counts."""
+    n = len(values) - values.null_count if counts is None else pc.sum(counts).as_py() or 0
+    return float(pc.sum(values).as_py()) / n if n else float("nan")
 
 
 def register_average_salary(spark: SparkSession, name: str = "averageSalary") -> None:
-    """Register the mean under ``name`` for SQL (and ``<name>Merge`` for partial buffers)."""
+    """Register the mean under ``name`` for SQL."""
     import sys
 
     from quarry.session import ship_by_value
 
     ship_by_value(sys.modules[__name__])
-    spark.udf.register(name, _average)
-    spark.udf.register(f"{name}Merge", _merge_partial)
+    spark.udf.register(name, F.arrow_udf(_average, DoubleType()))
 
 
-def merge_partial_sql(table: str, column: str, name: str = "averageSalary",
+def partial_average_sql(table: str, column: str, name: str = "averageSalary",
                       group_by: str | None = None, slices: int = 1024) -> str:
     """SQL computing the mean through the registered function on map-side partial buffers.
 
@@ -67,10 +55,8 @@ def merge_partial_sql(table: str, column: str, name: str = "averageSalary",
     """
     g_sel = f"{group_by}, " if group_by else ""
     g_by = f"GROUP BY {group_by}" if group_by else ""
-    # A pandas aggregate cannot hand NaN back through Arrow (it arrives as null), so the
-    # no-values case is turned back into NaN here.
     return (
-        f"SELECT {g_sel}coalesce({name}Merge(s, c), CAST('NaN' AS DOUBLE)) AS average_salary FROM ("
+        f"SELECT {g_sel}{name}(s, c) AS average_salary FROM ("
         f" SELECT {g_sel}sum({column}) AS s, count({column}) AS c FROM {table}"
         f" GROUP BY {g_sel}pmod(hash({column}), {slices})) partial {g_by}"
     )

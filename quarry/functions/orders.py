@@ -2,7 +2,7 @@
 
 The producer sends a JSON object whose six values are all JSON strings, with the wire
 name ``categroy_id`` (sic).  A value is valid when it parses strictly (double quotes
-only, no duplicate keys, not truncated), is an object, and holds all six fields as
+only, not truncated, nothing after it), is an object, and holds all six fields as
 strings: ``categroy_id`` and ``product_num`` decimal integers fitting INT, ``amount`` a
 decimal number, and ``user_id``, ``order_id``, ``product_id`` non-empty.  Extra fields,
 field order and white space do not matter.
@@ -55,12 +55,21 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 def with_order_columns(messages: DataFrame) -> DataFrame:
     """Add the typed order fields and ``valid``, parsing each value once.
 
+    The parser stops at the end of the first JSON value and ignores what follows.  So the
+    message is parsed as the first element of an array whose second element is a marker
+    made from the message: only a message that is one whole value leaves the marker in its
+    place.  Repeated fields are legal JSON, which the session has to allow.
+
     The parsed document and the six field texts are each computed once per row
     (:func:`quarry.functions.common.once`); the checks then read plain columns.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = messages.columns
-    parsed = once(messages, "_doc", F.try_parse_json(F.col("value")))
-    texts = F.struct(*[_string_or_null(F.variant_get(F.col("_doc"), f"$.{n}", "variant")).alias(n)
+    marker = F.hex(F.xxhash64("value"))
+    framed = F.concat(F.lit("["), F.col("value"), F.lit(',"'), marker, F.lit('"]'))
+    parsed = once(messages, "_doc", F.try_parse_json(framed))
+    whole = F.variant_get(F.col("_doc"), "$[1]", "string") == marker
+    texts = F.struct(*[F.when(whole, _string_or_null(F.variant_get(F.col("_doc"), f"$[0].{n}", "variant"))).alias(n)
                        for n in WIRE_FIELDS])
     fields = once(parsed, "_txt", texts)
     return fields.select(*cols, *order_columns_from_fields({n: F.col(f"_txt.{n}") for n in WIRE_FIELDS}))
@@ -93,22 +102,29 @@ def order_row_key(user_id: Column, record_time: Column) -> Column:
     return F.concat(user_id, reversed_ms.cast("string"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """Text of a DOUBLE without an exponent: the decimal point is moved in the text."""
+    text = number.cast("string")
+    part = lambda i: F.regexp_extract(text, r"\A(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", i)
+    digits, power = F.concat(part(2), F.regexp_replace(part(3), r"0+\z", "")), part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(text.contains("E"), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)
+
+
 def encode_order(df: DataFrame) -> Column:
     """Wire JSON with every value quoted, fields in producer order, no spaces.
 
     Integers are written in plain decimal and the amount as the shortest decimal text that
     reads back to the same double, with at least one digit after the point.
     """
-    amount = F.col("amount").cast("string")
-    # The JVM writes very large or small doubles in E notation; spell those out.
-    spelled = F.regexp_replace(amount.cast("decimal(38,18)").cast("string"), "0+\\z", "")
-    spelled = F.when(spelled.endswith("."), F.concat(spelled, F.lit("0"))).otherwise(spelled)
-    amount = F.when(amount.contains("E"), spelled).otherwise(amount)
     return F.to_json(F.struct(
         F.col("user_id").alias("user_id"),
         F.col("order_id").alias("order_id"),
         F.col("category_id").cast("string").alias("categroy_id"),
         F.col("product_id").alias("product_id"),
         F.col("product_num").cast("string").alias("product_num"),
-        amount.alias("amount"),
+        plain_decimal(F.col("amount")).alias("amount"),
     ))

@@ -140,16 +140,15 @@ def hourly_url_report(views: DataFrame) -> DataFrame:
 def known_user_views(views: DataFrame, known: DataFrame) -> DataFrame:
     """Views, error views and active seconds per known user over the whole log.
 
-    ``name`` is the smallest non-null name listed for the id.  Views are cut to the
-    listed ids with a semi-join before aggregating; ids with no views get zeros.
+    ``name`` is the smallest non-null name listed for the id.  Views are counted per user and
+    second, then per user, and only these totals meet the list, so a crawler's views never
+    gather in one task; ids with no views get zeros.
     """
     users = known.groupBy("user_id").agg(F.min("name").alias("name"))
-    mine = views.join(users.select("user_id"), "user_id", "left_semi")
-    second = tumbling_start(TS, 1)
-    stats = mine.groupBy("user_id").agg(
-        F.count("*").alias("views"),
-        F.sum((F.col("status") != 200).cast("long")).alias("errors"),
-        F.countDistinct(second).alias("active_seconds"))
+    seconds = views.groupBy("user_id", tumbling_start(TS, 1).alias("_second")).agg(
+        F.count("*").alias("views"), F.sum((F.col("status") != 200).cast("long")).alias("errors"))
+    stats = seconds.groupBy("user_id").agg(
+        F.sum("views").alias("views"), F.sum("errors").alias("errors"), F.count("*").alias("active_seconds"))
     joined = users.join(stats, "user_id", "left")
     return joined.select(
         "user_id", "name",

@@ -65,6 +65,18 @@ def hourly_totals(messages: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("distinct_users"))
 
 
+def field_types(messages: DataFrame) -> DataFrame:
+    """Top-level fields of the JSON objects in ``value`` and the type that fits all their values.
+
+    A field whose values have different types is reported as text.
+    """
+    parsed = messages.select(F.try_parse_json("value").alias("doc")).where(F.schema_of_variant("doc").startswith("OBJECT"))
+    fields = parsed.lateralJoin(parsed.sparkSession.tvf.variant_explode(F.col("doc").outer()))
+    kind = F.lower(F.schema_of_variant_agg("value"))
+    typed = fields.groupBy(F.col("key").alias("field")).agg(F.when(kind == "variant", "string").otherwise(kind).alias("data_type"))
+    return typed.select(F.row_number().over(Window.orderBy("field")).alias("position"), "field", "data_type")
+
+
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """Offsets seen per topic partition: ``from_offset, until_offset, records``."""
     return messages.groupBy("topic", "log_partition").agg(
@@ -91,7 +103,7 @@ def late_messages(messages: DataFrame, block_offsets: int = 1 << 20) -> DataFram
     is a two-level scan instead of one window over the partition: offsets are cut into
     blocks of ``block_offsets``; a window inside each block gives the running maximum
     there and the block's maximum, a window over the small table of block maxima gives
-    each block its carry-in from earlier blocks, and a broadcast join adds it back.  No
+    each block its carry-in from earlier blocks, and a join adds it back.  No
     task ever holds more than one block, and both windows read the same shuffle.
     """
     block = F.floor(F.col("log_offset") / F.lit(block_offsets)).cast("long")
@@ -108,7 +120,7 @@ def late_messages(messages: DataFrame, block_offsets: int = 1 << 20) -> DataFram
     # A null-safe condition keeps the optimizer from adding a filter to one branch only,
     # so both branches canonicalise alike and share one shuffle of the messages.
     on = F.col("log_partition").eqNullSafe(F.col("_cp")) & F.col("_block").eqNullSafe(F.col("_cb"))
-    joined = scanned.join(F.broadcast(carry), on, "left").drop("_cp", "_cb")
+    joined = scanned.join(carry, on, "left").drop("_cp", "_cb")
     earlier = F.greatest(F.col("_carry"), F.col("_within"))
     return (joined.withColumn("earlier_max", earlier)
             .withColumn("late", F.coalesce(F.col("record_time") < F.col("earlier_max"), F.lit(False)))

@@ -151,27 +151,15 @@ def order_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the JSON shape of each micro-batch's message values.
 
-    Values are staged as text under the batch's folder and read back with schema
-    inference (single quotes allowed, as loose producers send them); empty batches are
-    skipped.  Returns one row per batch and inferred top-level field: ``batch_id,
-    position, field, data_type``.
+    Values that are not JSON are left out; a batch with nothing to parse gives no rows.
+    Returns one row per batch and top-level field, in name order: ``batch_id, position,
+    field, data_type``.
     """
     out = run_dir(spark, "order_schema_inference")
     stream = replay_table(spark, data_dir, MESSAGES, columns=["value"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        values = batch.where(F.col("value").isNotNull())
-        staged = f"{out}/staged/batch_id={batch_id}"
-        values.write.mode("overwrite").option("lineSep", "\n").text(staged)
-        session = batch.sparkSession
-        inferred = (session.read.option("allowSingleQuotes", "true")
-                    .option("mode", "DROPMALFORMED").json(staged))
-        fields = [(batch_id, i + 1, f.name, f.dataType.simpleString())
-                  for i, f in enumerate(inferred.schema.fields)]
-        if not fields:
-            return
-        session.createDataFrame(fields, "batch_id long, position int, field string, data_type string") \
-            .write.mode("overwrite").parquet(f"{out}/schemas/batch_id={batch_id}")
+        ops.field_types(batch).write.mode("overwrite").parquet(f"{out}/schemas/batch_id={batch_id}")
 
     run_stream(stream, f"{out}/_checkpoint", write)
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("field", T.StringType()),

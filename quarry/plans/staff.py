@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.aggregates import average_salary as average_of
-from quarry.functions.aggregates import merge_partial_sql, register_average_salary
+from quarry.functions.aggregates import partial_average_sql, register_average_salary
 from quarry.functions.people import parse_people, parse_with_names, with_person_columns
 from quarry.operators import relational as ops
 from quarry.session import run_dir
@@ -119,7 +119,7 @@ def average_salary_sql(spark: SparkSession, data_dir: str, group_by: str | None
     """
     register_average_salary(spark)
     _staff(spark, data_dir).createOrReplaceTempView("staff")
-    return spark.sql(merge_partial_sql("staff", "salary", group_by=group_by))
+    return spark.sql(partial_average_sql("staff", "salary", group_by=group_by))
 
 
 def average_salary_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,10 +69,10 @@ def union_grep(streams: list[DataFrame], needle: str = "the", batch_s: int = 1)
 
 
 def multi_stream_grep(spark: SparkSession, data_dir: str, needle: str = "the",
-                      channels: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """Each channel is one input; lines and matches per one-second batch of the union."""
+                      channels: tuple[int, ...] | None = None) -> DataFrame:
+    """Lines and matches per one-second batch of the union of all channels, or of ``channels``."""
     lines = _timed(spark, data_dir, ["channel", "received_at", "line"])
-    return union_grep([lines.where(F.col("channel") == c) for c in channels], needle)
+    return union_grep([lines.where(F.col("channel").isin(*channels)) if channels else lines], needle)
 
 
 def text_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:

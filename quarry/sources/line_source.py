@@ -1,17 +1,14 @@
 """A user-defined streaming source that feeds timed lines and resumes exactly where it stopped.
 
-The feed is an append-only Parquet table (a file or folder) of
-``line_id, channel, line``.  The source has one input partition per channel and serves
-each channel's rows in ``line_id`` order.  Its offset is, per channel, the last
-``line_id`` handed out; Spark stores offsets in the query checkpoint before a batch runs
-and marks the batch done after the sink commits, so after a crash the same range is
-read again (same rows, same batch id) and an idempotent sink sees each row once.
-
-The Spark driver only reads Parquet footers (row-group statistics) to find the newest
-``line_id``; rows are read by the tasks, each filtering on its channel and range so whole
-row groups are skipped.  A channel's new range is cut into sub-ranges of at most
-``idsPerPartition`` line ids (default one million), so a long backlog is read by many
-tasks, each holding one channel's bounded slice.
+The feed is an append-only Parquet table (a file or a folder of immutable files) of
+``line_id, channel, line``.  The source serves whole files, so rows arrive whatever their
+channel or ``line_id``.  Its offset is the newest modification time served, with the names
+of the files of that time; Spark stores it in the query checkpoint before a batch runs and
+marks the batch done after the sink commits, so after a crash the same files are read
+again (same rows, same batch id) and an idempotent sink sees each row once.
+
+The Spark driver lists the feed and reads the footers of new files only.  Every row group
+is a partition of its own, so a long backlog is read by many tasks.
 """
 
 from __future__ import annotations
@@ -29,62 +26,55 @@ def _arrow_schema():
 ARROW_SCHEMA = _arrow_schema()
 
 
-class ChannelRange(InputPartition):
-    def __init__(self, channel: int, after: int, upto: int):
-        self.channel = channel
-        self.after = after
-        self.upto = upto
-
-
-def _dataset(path: str):
-    import pyarrow.dataset as ds
-    return ds.dataset(path, format="parquet")
-
-
-def newest_line_id(path: str) -> int:
-    """Largest ``line_id`` in the feed, from row-group statistics only."""
-    newest = -1
-    for fragment in _dataset(path).get_fragments():
-        meta = fragment.metadata
-        col = meta.schema.names.index("line_id")
-        for i in range(meta.num_row_groups):
-            stats = meta.row_group(i).column(col).statistics
-            if stats is not None and stats.has_min_max:
-                newest = max(newest, int(stats.max))
-            elif meta.row_group(i).num_rows:
-                raise ValueError("feed files need line_id statistics")
-    return newest
+class RowGroup(InputPartition):
+    def __init__(self, file: str, number: int):
+        self.file = file
+        self.number = number
 
 
 class TimedLineFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
-        self.channels = [int(c) for c in options.get("channels", "1,2").split(",")]
-        self.ids_per_partition = int(options.get("idsPerPartition", 1_000_000))
+        self.channels = [int(c) for c in options.get("channels", "").split(",") if c]
+
+    def _store(self):
+        from pyarrow.fs import FileSystem
+        return FileSystem.from_uri(self.path)
+
+    def _files(self) -> list[tuple[int, str]]:
+        """Modification time and path of every data file."""
+        from pyarrow.fs import FileSelector, FileType
+        store, path = self._store()
+        info = store.get_file_info(path)
+        found = [info] if info.type == FileType.File else store.get_file_info(FileSelector(path, recursive=True))
+        return [(f.mtime_ns or 0, f.path) for f in found
+                if f.type == FileType.File and not f.base_name.startswith(("_", "."))]
 
     def initialOffset(self) -> dict:
-        return {str(c): -1 for c in self.channels}
+        return {"time": -1, "files": []}
 
     def latestOffset(self) -> dict:
-        newest = newest_line_id(self.path)
-        return {str(c): newest for c in self.channels}
+        files = self._files()
+        newest = max((t for t, _ in files), default=-1)
+        return {"time": newest, "files": sorted(f for t, f in files if t == newest)}
 
     def partitions(self, start: dict, end: dict):
-        parts = []
-        for c in self.channels:
-            lo, hi = int(start[str(c)]), int(end[str(c)])
-            for after in range(lo, hi, self.ids_per_partition):
-                parts.append(ChannelRange(c, after, min(after + self.ids_per_partition, hi)))
-        return parts
-
-    def read(self, partition: ChannelRange):
+        import pyarrow.parquet as pq
+
+        def upto(offset: dict, time: int, file: str) -> bool:
+            return time < offset["time"] or (time == offset["time"] and file in offset["files"])
+
+        store, _ = self._store()
+        new = sorted((t, f) for t, f in self._files() if upto(end, t, f) and not upto(start, t, f))
+        return [RowGroup(f, i) for _, f in new for i in range(pq.read_metadata(f, filesystem=store).num_row_groups)]
+
+    def read(self, partition: RowGroup):
         import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-        rows = _dataset(self.path).to_table(
-            columns=["line_id", "channel", "line"],
-            filter=(ds.field("channel") == partition.channel)
-            & (ds.field("line_id") > partition.after) & (ds.field("line_id") <= partition.upto))
-        rows = rows.take(pc.sort_indices(rows, sort_keys=[("line_id", "ascending")]))
+        import pyarrow.parquet as pq
+        file = pq.ParquetFile(partition.file, filesystem=self._store()[0])
+        rows = file.read_row_group(partition.number, columns=ARROW_SCHEMA.names).select(ARROW_SCHEMA.names)
+        if self.channels:
+            rows = rows.filter(pc.field("channel").isin(self.channels))
         # Arrow batches go to Spark without converting rows to Python objects.
         yield from rows.cast(ARROW_SCHEMA).to_batches()
 
@@ -93,7 +83,7 @@ class TimedLineFeedReader(DataSourceStreamReader):
 
 
 class TimedLineFeed(DataSource):
-    """``spark.readStream.format("timed_line_feed").option("path", ...).option("channels", "1,2")``."""
+    """``spark.readStream.format("timed_line_feed").option("path", ...)``; ``channels`` limits it to some."""
 
     @classmethod
     def name(cls) -> str:
@@ -115,9 +105,7 @@ def register(spark) -> None:
     spark.dataSource.register(TimedLineFeed)
 
 
-def feed_stream(spark, path: str, channels: str = "1,2", ids_per_partition: int | None = None):
+def feed_stream(spark, path: str, channels: str = ""):
+    """The feed as a stream: all channels, or those listed with commas between them."""
     register(spark)
-    reader = spark.readStream.format("timed_line_feed").option("path", path).option("channels", channels)
-    if ids_per_partition:
-        reader = reader.option("idsPerPartition", ids_per_partition)
-    return reader.load()
+    return spark.readStream.format("timed_line_feed").option("path", path).option("channels", channels).load()

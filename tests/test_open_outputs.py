@@ -77,7 +77,7 @@ def test_sql_mean_groups_and_nan(spark, sf001):
 
     from pyspark.sql import functions as F
 
-    from quarry.functions.aggregates import average_salary, merge_partial_sql, register_average_salary
+    from quarry.functions.aggregates import average_salary, partial_average_sql, register_average_salary
 
     by_dept = {r.dept: r.average_salary for r in staff.average_salary_sql(spark, sf001, group_by="dept").collect()}
     native = {r.dept: r.a for r in spark.read.parquet(f"{sf001}/staff.parquet").groupBy("dept")
@@ -87,8 +87,8 @@ def test_sql_mean_groups_and_nan(spark, sf001):
                for k in native)
     register_average_salary(spark)
     spark.createDataFrame([(1, None), (2, None)], "id long, salary long").createOrReplaceTempView("no_salary")
-    assert spark.sql("SELECT averageSalary(salary) AS a FROM no_salary").collect()[0].a is None
-    assert math.isnan(spark.sql(merge_partial_sql("no_salary", "salary")).collect()[0].average_salary)
+    assert math.isnan(spark.sql("SELECT averageSalary(salary) AS a FROM no_salary").collect()[0].a)
+    assert math.isnan(spark.sql(partial_average_sql("no_salary", "salary")).collect()[0].average_salary)
     assert math.isnan(spark.table("no_salary").agg(average_salary(F.col("salary"))).collect()[0][0])
 
 

@@ -107,15 +107,15 @@ def test_line_source_resumes_exactly_once(spark, scratch):
     append(spark, [(1, 1, "1000 a"), (2, 2, ""), (3, 1, " x")], schema, feed)
 
     def run():
-        stream = feed_stream(spark, feed, ids_per_partition=2)
+        stream = feed_stream(spark, feed)
         run_to_table(stream, f"{out}/lines", f"{out}/ck")
 
     run()
-    append(spark, [(4, 2, "2000 b v"), (5, 1, "junk")], schema, feed)
+    append(spark, [(4, 2, "2000 b v"), (0, 1, "smaller id"), (5, 3, "new channel")], schema, feed)
     run()
     run()                                            # nothing new: nothing repeated
     got = read_batches(spark, f"{out}/lines", spark.createDataFrame([], schema).schema)
-    assert sorted(r.line_id for r in got.collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.line_id for r in got.collect()) == [0, 1, 2, 3, 4, 5]
     assert got.select("batch_id").distinct().count() == 2
 
 
