@@ -38,8 +38,8 @@ class PrefixCounter:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         special = lambda i: sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i)
         self.scores = {sp.id_to_piece(i): sp.get_score(i) for i in range(sp.vocab_size()) if not special(i)}
-        self.longest = max(map(len, self.scores))
-        self.compatible = Memo(lambda pair: self.merged(pair[0] + pair[1]) == list(pair))
+        self.openings = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
+        self.compatible = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [p for p in pair if p])
         self.counts = Memo(self.segment_counts)
         if any(re.search(f"[^{SPACE}]{SPACE}", p) or ("\n" in p and p != "\n") for p in self.scores):
             raise ValueError("pieces of this model reach over spaces or line breaks")
@@ -48,10 +48,6 @@ class PrefixCounter:
     def __reduce__(self):
         return PrefixCounter, (self.model,)
 
-    def cost(self, piece: str) -> int:
-        """Tokens of a last piece: one, or a token for each byte of an unknown character."""
-        return 1 if piece in self.scores else len(piece.encode())
-
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours join first, from the left."""
         parts = list(text)
@@ -67,14 +63,18 @@ class PrefixCounter:
 
     def segment_counts(self, segment: str) -> tuple[int, ...]:
         """Token counts of the segment's prefixes: entry i is for i + 1 characters."""
-        last, counts, scores = [""], [0], self.scores
-        for end in range(1, len(segment) + 1):
-            for start in range(max(0, end - self.longest), end):
+        n, scores, openings, compatible = len(segment), self.scores, self.openings, self.compatible
+        last, counts = [""] * (n + 1), [0] * (n + 1)
+        for start in range(n):
+            # By now the last piece of the prefix up to ``start`` is known.
+            left, before = last[start], counts[start]
+            for end in range(start + 1, n + 1):
                 piece = segment[start:end]
-                if (piece in scores or start == end - 1) and (
-                        self.merged(piece) == [piece] if not start else self.compatible[last[start], piece]):
-                    last.append(piece)
-                    counts.append(counts[start] + self.cost(piece))
+                known = piece in scores
+                if not last[end] and (known or end == start + 1) and compatible[left, piece]:
+                    last[end] = piece
+                    counts[end] = before + (1 if known else len(piece.encode()))
+                if piece not in openings:
                     break
         return tuple(counts[1:])
 
