@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm.memo import Memo
 
 SPACE = "▁"  # stands for a space in pieces
+PAIRS = 500_000  # neighbouring pieces remembered at a time
 
 
 class PrefixCounter:
@@ -38,8 +39,11 @@ class PrefixCounter:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         special = lambda i: sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i)
         self.scores = {sp.id_to_piece(i): sp.get_score(i) for i in range(sp.vocab_size()) if not special(i)}
-        self.openings = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
-        self.compatible = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [p for p in pair if p])
+        # Tokens of each piece; 0 for what only begins longer pieces.  Other characters are written in bytes.
+        self.tokens = {p[:n]: 0 if n > 1 else len(p[0].encode()) for p in self.scores for n in range(1, len(p))}
+        self.tokens |= dict.fromkeys(self.scores, 1)
+        self.follows: dict[str, dict[str, bool]] = {}
+        self.pairs = 0
         self.counts = Memo(self.segment_counts)
         if any(re.search(f"[^{SPACE}]{SPACE}", p) or ("\n" in p and p != "\n") for p in self.scores):
             raise ValueError("pieces of this model reach over spaces or line breaks")
@@ -61,21 +65,41 @@ class PrefixCounter:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def compatible(self, left: str, piece: str) -> bool:
+        """Whether encoding the two together gives just these two; remembered in ``follows``."""
+        if self.pairs >= PAIRS:
+            self.follows.clear()
+            self.pairs = 0
+        self.pairs += 1
+        fits = self.merged(left + piece) == [p for p in (left, piece) if p]
+        self.follows.setdefault(left, {})[piece] = fits
+        return fits
+
     def segment_counts(self, segment: str) -> tuple[int, ...]:
         """Token counts of the segment's prefixes: entry i is for i + 1 characters."""
-        n, scores, openings, compatible = len(segment), self.scores, self.openings, self.compatible
+        n, tokens_of, nothing = len(segment), self.tokens.get, {}
         last, counts = [""] * (n + 1), [0] * (n + 1)
         for start in range(n):
             # By now the last piece of the prefix up to ``start`` is known.
-            left, before = last[start], counts[start]
-            for end in range(start + 1, n + 1):
-                piece = segment[start:end]
-                known = piece in scores
-                if not last[end] and (known or end == start + 1) and compatible[left, piece]:
-                    last[end] = piece
-                    counts[end] = before + (1 if known else len(piece.encode()))
-                if piece not in openings:
+            left, before, end = last[start], counts[start], start + 1
+            follows = self.follows.get(left, nothing)
+            piece = segment[start]
+            own = tokens_of(piece)
+            if own is None:
+                own = len(piece.encode())
+            while own is not None:
+                if own and not last[end]:
+                    fits = follows.get(piece)
+                    if fits is None:
+                        fits = self.compatible(left, piece)
+                    if fits:
+                        last[end] = piece
+                        counts[end] = before + own
+                end += 1
+                if end > n:
                     break
+                piece = segment[start:end]
+                own = tokens_of(piece)
         return tuple(counts[1:])
 
     def split(self, text: str) -> list[str]:
