@@ -14,9 +14,10 @@ produced; their strings are ordinary text.
 from __future__ import annotations
 
 import base64
-import heapq
 import itertools
 from collections.abc import Callable
+from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from quarry.llm.memo import Memo
 # Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SLICE = 4_000_000  # characters encoded at a time
 
 
 def _hashes(tokens: list[bytes]) -> np.ndarray:
@@ -87,55 +89,77 @@ class ByteBpe:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         tokens = list(self.ranks)
         self.hash = PerfectHash(_hashes(tokens))
-        self.token_at = [b""] * len(tokens)
-        for place, token in zip(self.hash(_hashes(tokens)).tolist(), tokens):
-            self.token_at[place] = token
+        self.id_at = np.zeros(len(tokens), np.int64)
+        self.id_at[self.hash(_hashes(tokens))] = list(self.ranks.values())
         by_id = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             by_id[rank] = token
         self.bytes_of = np.frombuffer(b"".join(by_id), np.uint8)
         self.length_of = np.array([len(t) for t in by_id], np.int64)
         self.start_of = np.cumsum(self.length_of) - self.length_of
+        self.byte_ids = [self.ranks[bytes([x])] for x in range(256)]
         self.split = regex.compile(PATTERN)
-        self.memo = Memo(self.merge)
+        self.memo = Memo(self.merge, size=1_000_000)
 
-    def merge(self, token: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        ranks, n = self.ranks, len(token)
+    def merge(self, token: bytes) -> bytes:
+        """Packed token ids of one pre-token.
+
+        A part is known by the place of its first byte.  ``pair`` holds the rank of each part
+        joined with the next one, so heap entries for pairs that have changed are told apart.
+        """
+        rank, n = self.ranks.get, len(token)
+        ids, pair = [self.byte_ids[x] for x in token], [rank(token[i:i + 2], -1) for i in range(n)]
+        pair[-1] = -1
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := token[i:i + 2]) in ranks]
-        heapq.heapify(heap)
+        heap = [r * n + i for i, r in enumerate(pair) if r >= 0]
+        heapify(heap)
         while heap:
-            _, left, end = heapq.heappop(heap)
+            joined, left = divmod(heappop(heap), n)
+            if pair[left] != joined:
+                continue
             right = after[left]
-            if right < 0 or right >= n or after[right] != end:
-                continue  # one of the two has changed since
-            after[left], after[right] = end, -1
+            end = after[left] = after[right]
+            ids[left], ids[right], pair[left], pair[right] = joined, -1, -1, -1
             if end < n:
                 before[end] = left
-                if (joined := token[left:after[end]]) in ranks:
-                    heapq.heappush(heap, (ranks[joined], left, after[end]))
-            if (previous := before[left]) >= 0 and (joined := token[previous:end]) in ranks:
-                heapq.heappush(heap, (ranks[joined], previous, end))
-        ids, at = [], 0
-        while at < n:
-            ids.append(ranks[token[at:after[at]]])
-            at = after[at]
-        return ids
+                pair[left] = r = rank(token[left:after[end]], -1)
+                if r >= 0:
+                    heappush(heap, r * n + left)
+            if left:
+                previous = before[left]
+                pair[previous] = r = rank(token[previous:end], -1)
+                if r >= 0:
+                    heappush(heap, r * n + previous)
+        ids = [i for i in ids if i >= 0]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def known(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Id of each pre-token that is a token already, -1 for the others."""
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        ids = self.id_at[self.hash(range_hashes(data, starts, offsets[1:]))]
+        alike = np.flatnonzero(self.length_of[ids] == sizes)
+        ids_alike, sizes = ids[alike], sizes[alike]
+        differs = data[ragged(starts[alike], sizes)] != self.bytes_of[ragged(self.start_of[ids_alike], sizes)]
+        wrong = np.repeat(np.arange(len(alike)), sizes)[differs]
+        ids_alike[wrong] = -1
+        found = np.full(len(ids), -1, np.int64)
+        found[alike] = ids_alike
+        return found
 
     def _distinct(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct pre-tokens, one after another, and the number of each."""
         data, offsets = string_bytes(tokens)
-        places = self.hash(range_hashes(data, offsets[:-1], offsets[1:])).tolist()
-        ids, raw, bounds = [], data.tobytes(), offsets.tolist()
-        for i, place in enumerate(places):
-            token = raw[bounds[i]:bounds[i + 1]]
-            if self.token_at[place] == token:
-                ids.append((self.ranks[token],))
-            else:
-                ids.append(self.memo[token])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((x for own in ids for x in own), "<u4", int(lengths.sum())), lengths
+        known = self.known(data, offsets)
+        missing = np.flatnonzero(known < 0)
+        raw, memo = data.tobytes(), self.memo
+        merged = [memo[raw[a:b]] for a, b in zip(offsets[missing].tolist(), offsets[missing + 1].tolist())]
+        lengths = np.ones(len(known), np.int64)
+        lengths[missing] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
+        ids = np.empty(int(lengths.sum()), "<u4")
+        starts = np.cumsum(lengths) - lengths
+        ids[starts[known >= 0]] = known[known >= 0]
+        ids[ragged(starts[missing], lengths[missing])] = np.frombuffer(b"".join(merged), "<u4")
+        return ids, lengths
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
@@ -166,7 +190,7 @@ def tokenizer(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([ids for part in text_slices(texts) for ids in shared.value.encode(part)], pa.binary())
+        return pa.array([ids for part in text_slices(texts, SLICE) for ids in shared.value.encode(part)], pa.binary())
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
