@@ -24,7 +24,7 @@ def strict_long(text: Column, signed: bool = True) -> Column:
 
 def floor_div(a: Column, b: int) -> Column:
     """Integer division of a BIGINT column by a positive constant, rounding down."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
 def strip_ws(text: Column) -> Column:

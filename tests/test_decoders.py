@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from quarry.functions.common import floor_div
 from quarry.functions.orders import decode_orders, encode_order, invalid_orders, order_row_key
 from quarry.functions.people import invalid_people, parse_people, parse_with_names
 from quarry.functions.text import jvm_token_count, tokenize
@@ -96,3 +97,9 @@ def test_person_lines(spark):
     assert sorted(r.line_id for r in invalid_people(df).collect()) == [4, 6, 7]
     named = {r.line_id: (r.name, r.age) for r in parse_with_names(df, ["name", "age"]).collect()}
     assert named[1] == ("Bo", "18") and named[4] == ("Ed", "unknown") and 6 not in named and 7 not in named
+
+
+def test_division_is_exact_beyond_double_precision(spark):
+    values = [9_007_199_254_740_993_999, -9_007_199_254_740_993_001, -1, 0, 999]
+    rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", floor_div(F.col("v"), 1000).alias("q"))
+    assert all(r["q"] == r["v"] // 1000 for r in rows.collect())
