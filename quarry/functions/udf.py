@@ -27,14 +27,6 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema)
     return df.mapInPandas(apply, schema)
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], schema) -> DataFrame:
-    """Any number of output rows per input row: ``fn`` maps one row (a dict) to a list of rows."""
-    columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields] \
-        if isinstance(schema, str) else [f.name for f in schema.fields]
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            produced = [out for row in batch.to_dict("records") for out in fn(row)]
-            yield pd.DataFrame(produced, columns=columns)
-
-    return df.mapInPandas(apply, schema)
+def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
+    """Any number of output rows per input row: ``fn`` maps a batch to a batch of any length."""
+    return df.mapInPandas(lambda batches: map(fn, batches), schema)

@@ -12,10 +12,16 @@ costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.functions.common import floor_div
+from quarry.functions.udf import flat_map_rows
 from quarry.operators.windows import pane_of, spread_panes, tumbling_start, window_col
 
 TS = "arrived_at"
@@ -153,3 +159,78 @@ def known_user_views(views: DataFrame, known: DataFrame) -> DataFrame:
     return joined.select(
         "user_id", "name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("views", "errors", "active_seconds")])
+
+
+def user_visits(views: DataFrame, silence_s: int = 1800) -> DataFrame:
+    """Each user's views grouped into visits that more than ``silence_s`` seconds part.
+
+    Views of one block of ``silence_s`` seconds always belong together, so they are summed up
+    before the shuffle, and only these sums are put in order: a crawler costs one row per
+    block, however many pages it reads.
+    """
+    silence_us = silence_s * 1_000_000
+    place = F.struct(TS, "seq", "url")
+    blocks = views.groupBy("user_id", floor_div(F.unix_micros(TS), silence_us).alias("_block")).agg(
+        F.min(place).alias("_first"), F.max(place).alias("_last"), F.count("*").alias("views"),
+        F.sum((F.col("status") != 200).cast("long")).alias("errors"))
+    in_order = Window.partitionBy("user_id").orderBy("_block")
+    pause = F.unix_micros(f"_first.{TS}") - F.unix_micros(F.lag(f"_last.{TS}").over(in_order))
+    starts = blocks.withColumn("_new", F.coalesce(pause > silence_us, F.lit(True)).cast("long"))
+    visits = starts.withColumn("_visit", F.sum("_new").over(in_order)).groupBy("user_id", "_visit").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("views").alias("views"), F.sum("errors").alias("errors"))
+    return visits.select("user_id", F.col(f"_first.{TS}").alias("started_at"), F.col(f"_last.{TS}").alias("ended_at"),
+                         "views", "errors", F.col("_first.url").alias("entry_url"), F.col("_last.url").alias("exit_url"))
+
+
+def search_terms(url: str) -> list[str]:
+    """Terms of a search url: the pieces between plus signs of its first ``q=`` part."""
+    query = url.split("#", 1)[0].partition("?")[2]
+    search = next((part[2:] for part in query.split("&") if part.startswith("q=")), "")
+    return [term for term in search.split("+") if term]
+
+
+def term_report(views: DataFrame, terms: Callable[[str], Iterable[str]] = search_terms) -> DataFrame:
+    """``term, searches, users`` for the terms that ``terms`` finds in each url.
+
+    A view counts once for a term, however often its url holds it.  Repeated views of a url by
+    one user are counted first, so Python sees each url once per user.
+    """
+
+    def split(batch: pd.DataFrame) -> pd.DataFrame:
+        found = batch.assign(term=[sorted(set(terms(url))) for url in batch["url"]]).explode("term")
+        return found.dropna(subset=["term"])[["term", "user_id", "views"]]
+
+    counted = views.groupBy("url", "user_id").agg(F.count("*").alias("views"))
+    found = flat_map_rows(counted, split, "term string, user_id int, views long")
+    return (found.groupBy("term", "user_id").agg(F.sum("views").alias("views"))
+            .groupBy("term").agg(F.sum("views").alias("searches"), F.count("*").alias("users")))
+
+
+def pseudonymizer(secret: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A row function that replaces ``user_id`` by ``visitor``, a keyed digest that is stable per user."""
+
+    def replace(views: pd.DataFrame) -> pd.DataFrame:
+        digests = {u: hashlib.sha256(f"{secret}:{u}".encode()).hexdigest() for u in views["user_id"].unique()}
+        return views.assign(visitor=views["user_id"].map(digests)).drop(columns="user_id")
+
+    return replace
+
+
+def traffic_board(views: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per tick, a multiple of two seconds, that has a view in the 30 s before it.
+
+    ``views`` and ``top_url`` cover 10 s, ``active_users`` and ``known_users`` 15 s, and
+    ``error_zips`` counts the zip codes flagged over 30 s.
+    """
+    top = F.min(F.struct((-F.col("views")).alias("n"), "url"))["url"]
+    pages = views_per_url(views, 10, 2).groupBy("window_end").agg(F.sum("views").alias("views"), top.alias("top_url"))
+    listed = known.select("user_id").distinct().withColumn("_known", F.lit(1))
+    seen = views.select(pane_of(TS, 15, 2, 1).alias("_pane"), "user_id").distinct().join(listed, "user_id", "left")
+    users = spread_panes(seen, 15, 2, 1).distinct().groupBy("window_end").agg(
+        F.count("*").alias("active_users"), F.count("_known").alias("known_users"))
+    zips = error_rate_per_zip(views, 30, 2).groupBy("window_end").agg(F.count_if("flagged").alias("error_zips"))
+    board = zips.join(pages, "window_end", "left").join(users, "window_end", "left")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return board.select(F.col("window_end").alias("tick"), count("views"), "top_url", count("active_users"),
+                        count("known_users"), "error_zips")

@@ -1,4 +1,6 @@
-"""Interval join of two timed streams or tables.
+"""Joins in time: an interval join of two streams or tables, and the latest earlier row.
+
+Interval join:
 
 Rows ``a`` and ``b`` pair when their keys are equal and
 ``b.t + lower <= a.t <= b.t + upper`` (both ends included).
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.common import floor_div
 
@@ -34,3 +37,29 @@ def interval_join(a: DataFrame, b: DataFrame, key_a: str, key_b: str, t_a: str,
             & (F.col(t_a) >= F.col(t_b) + F.expr(f"INTERVAL {lower_s} SECONDS"))
             & (F.col(t_a) <= F.col(t_b) + F.expr(f"INTERVAL {upper_s} SECONDS")))
     return a_b.join(b_b, cond, "inner").drop("_bucket_a", "_bucket_b")
+
+
+def latest_before(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_time: str,
+                  newest: list[str], block_s: int = 60) -> DataFrame:
+    """Each row of ``left`` with the latest row of ``right`` that has its key and is not younger.
+
+    Adds ``latest``, a struct of the ``newest`` columns of ``right``, or null.  The first of
+    these is the time of ``right``, the next ones decide ties (the largest wins).
+
+    Both sides are merged in time order, so nothing is paired.  A frequent key is cut into
+    blocks of ``block_s`` seconds: a window inside each block finds the latest row there, and a
+    window over the few rows that sum up the blocks of a key brings in what earlier blocks hold.
+    """
+    rows = left.select(F.col(left_key).alias("_key"), F.col(left_time).alias("_at"), F.struct("*").alias("_left"))
+    found = right.where(F.col(right_key).isNotNull()).select(
+        F.col(right_key).alias("_key"), F.col(newest[0]).alias("_at"), F.struct(*newest).alias("_right"))
+    merged = rows.unionByName(found, allowMissingColumns=True).withColumn(
+        "_block", floor_div(F.unix_micros("_at"), block_s * MICROS))
+    up_to_here = (Window.partitionBy("_key", "_block").orderBy("_at", F.col("_left").isNotNull())
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = merged.withColumn("_near", F.max("_right").over(up_to_here)).where(F.col("_left").isNotNull())
+    earlier = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (merged.groupBy("_key", "_block").agg(F.max("_right").alias("_last"))
+               .select("_key", "_block", F.max("_last").over(earlier).alias("_carry")))
+    return (scanned.join(carried, ["_key", "_block"], "left")
+            .select("_left.*", F.coalesce("_near", "_carry").alias("latest")))

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.functions.orders import decode_orders, distinct_messages, order_row_key, with_order_columns
+from quarry.functions.common import floor_div
+from quarry.functions.orders import (MESSAGE_KEY, ORDER_COLUMNS, decode_orders, distinct_messages, order_row_key,
+                                     with_order_columns)
+from quarry.operators.joins import latest_before
 from quarry.operators.windows import tumbling_start
 
 # family, qualifier and the decoded column holding each cell of an order row.
@@ -55,6 +58,28 @@ def category_totals(messages: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("distinct_users"))
 
 
+def order_ledger(messages: DataFrame) -> DataFrame:
+    """One entry per order: producers that retry send the same six fields at a new position.
+
+    ``messages`` counts the valid messages of the order, ``first_sent`` and ``last_sent`` are
+    their earliest and latest record times.
+    """
+    orders = decode_orders(messages, keep=[*MESSAGE_KEY, "record_time"]).distinct()
+    return orders.groupBy(*ORDER_COLUMNS).agg(
+        F.count("*").alias("messages"), F.min("record_time").alias("first_sent"),
+        F.max("record_time").alias("last_sent"))
+
+
+def with_last_view(messages: DataFrame, views: DataFrame) -> DataFrame:
+    """Each valid order with the page its buyer viewed last before it was sent."""
+    orders = decode_orders(messages, keep=[*MESSAGE_KEY, "record_time"]).select(
+        *MESSAGE_KEY, "record_time", "user_id", "order_id").distinct()
+    viewed = views.withColumn("user_id", F.col("user_id").cast("string"))
+    return latest_before(orders, viewed, "user_id", "user_id", "record_time", ["arrived_at", "seq", "url"]).select(
+        *orders.columns, F.col("latest.seq").alias("view_seq"), F.col("latest.arrived_at").alias("viewed_at"),
+        F.col("latest.url").alias("url"))
+
+
 def hourly_totals(messages: DataFrame) -> DataFrame:
     """Orders, units, amount and distinct users per UTC hour of record time."""
     orders = decode_orders(distinct_messages(messages), keep=["record_time"])
@@ -77,21 +102,32 @@ def field_types(messages: DataFrame) -> DataFrame:
     return typed.select(F.row_number().over(Window.orderBy("field")).alias("position"), "field", "data_type")
 
 
-def offset_ranges(messages: DataFrame) -> DataFrame:
-    """Offsets seen per topic partition: ``from_offset, until_offset, records``."""
-    return messages.groupBy("topic", "log_partition").agg(
-        F.min("log_offset").alias("from_offset"),
-        (F.max("log_offset") + 1).alias("until_offset"),
-        F.countDistinct("log_offset").alias("records"))
+def offset_ranges(messages: DataFrame, block_offsets: int = 1 << 20) -> DataFrame:
+    """Runs of consecutive offsets per topic partition: ``from_offset, until_offset``.
+
+    Runs are found within blocks of ``block_offsets`` offsets, so that no task orders a whole
+    partition; a run that crosses blocks is listed in parts.
+    """
+    seen = messages.select(*MESSAGE_KEY).distinct().withColumn("_block", floor_div(F.col("log_offset"), block_offsets))
+    rank = F.row_number().over(Window.partitionBy("topic", "log_partition", "_block").orderBy("log_offset"))
+    return (seen.withColumn("_run", F.col("log_offset") - rank).groupBy("topic", "log_partition", "_block", "_run")
+            .agg(F.min("log_offset").alias("from_offset"), (F.max("log_offset") + 1).alias("until_offset"))
+            .drop("_block", "_run"))
 
 
 def combine_ranges(ranges: DataFrame) -> DataFrame:
-    """Merge per-batch ranges.  Batches of a log read disjoint offset ranges per partition,
-    so redelivered copies (same offset) always fall into one batch and counts add up."""
-    merged = ranges.groupBy("topic", "log_partition").agg(
+    """Offsets consumed per topic partition, from the runs of any number of batches.
+
+    Runs overlap where a record was delivered again in a later batch; each offset counts once.
+    """
+    before = (Window.partitionBy("topic", "log_partition").orderBy("from_offset", "until_offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.greatest("from_offset", F.max("until_offset").over(before))
+    fresh = ranges.withColumn("_new", F.greatest(F.lit(0), F.col("until_offset") - covered))
+    merged = fresh.groupBy("topic", "log_partition").agg(
         F.min("from_offset").alias("from_offset"),
         F.max("until_offset").alias("until_offset"),
-        F.sum("records").alias("records"))
+        F.sum("_new").alias("records"))
     return merged.withColumn("gaps", F.col("until_offset") - F.col("from_offset") - F.col("records"))
 
 

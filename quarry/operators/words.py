@@ -50,17 +50,17 @@ def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1,
     per_block = ranked.groupBy("word", "file_time", "_lines").agg(F.max("_n").alias("_n"))
     before = (Window.partitionBy("word").orderBy("file_time", "_lines")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_block.select(F.col("word").alias("_w"), F.col("file_time").alias("_t"),
-                               F.col("_lines").alias("_l"),
-                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # Seeds meet the few blocks of a word, not its occurrences.
+    start = F.coalesce(F.col("_seed").cast("long"), F.lit(0))
+    offsets = (per_block.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .join(seeds.select("word", F.col("total").alias("_seed")), "word", "left")
+               .select(F.col("word").alias("_w"), F.col("file_time").alias("_t"), F.col("_lines").alias("_l"),
+                       (start + F.lit(weight) * F.col("_before")).alias("_start")))
     # Null-safe keys keep both branches alike, so they share one shuffle.
     on = (F.col("word").eqNullSafe(F.col("_w")) & F.col("file_time").eqNullSafe(F.col("_t"))
           & F.col("_lines").eqNullSafe(F.col("_l")))
-    seeded = (ranked.join(offsets, on).drop("_w", "_t", "_l")
-              .join(seeds.select("word", F.col("total").alias("_seed")), "word", "left"))
-    total = (F.coalesce(F.col("_seed").cast("long"), F.lit(0))
-             + F.lit(weight) * (F.col("_before") + F.col("_k")))
-    return seeded.select("line_id", "position", "word", total.alias("total"))
+    total = F.col("_start") + F.lit(weight) * F.col("_k")
+    return ranked.join(offsets, on).select("line_id", "position", "word", total.alias("total"))
 
 
 def windowed_counts(events: DataFrame, size_s: int = 10, slide_s: int = 5, ts: str = "event_time",

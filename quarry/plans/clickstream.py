@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.udf import map_rows
 from quarry.functions.views import VIEW_COLUMNS, decode_views, format_view_line, with_decoded_views
 from quarry.operators import clickstream as ops
 from quarry.session import run_dir
@@ -13,6 +17,7 @@ from quarry.sources.files import read_split, write_split_by_validity
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import read_batches, run_stream
+from quarry.streaming.traffic import live_board
 
 LOG = ["seq", "arrived_at", "line"]
 
@@ -22,14 +27,15 @@ def views(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_views(read_table(spark, data_dir, "view_log", LOG))
 
 
-def view_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_log_decode(spark: SparkSession, data_dir: str,
+                    out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the log and write decoded views and a quarantine of bad lines; return the views.
 
     Each micro-batch decodes once and writes views and rejects as the two validity
     partitions of its own batch folder, so a replayed batch replaces its earlier output.
     """
-    out = run_dir(spark, "view_log_decode")
-    stream = replay_table(spark, data_dir, "view_log", columns=LOG)
+    out = out or run_dir(spark, "view_log_decode")
+    stream = replay_table(spark, data_dir, "view_log", files_per_batch, columns=LOG)
     columns = LOG + VIEW_COLUMNS
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -41,15 +47,16 @@ def view_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_split(spark, f"{out}/batches", schema).select("seq", "arrived_at", *VIEW_COLUMNS)
 
 
-def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_counts(spark: SparkSession, data_dir: str,
+                out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Views per url in one-second arrival batches, computed as a stream.
 
     Each micro-batch counts its own views per (second, url) and writes them once, with no
     state kept between batches.  A second whose views straddle two micro-batches gets a
     partial count from each, and readers add them up.
     """
-    out = run_dir(spark, "page_counts")
-    stream = replay_table(spark, data_dir, "view_log", columns=LOG)
+    out = out or run_dir(spark, "page_counts")
+    stream = replay_table(spark, data_dir, "view_log", files_per_batch, columns=LOG)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = ops.views_per_url(decode_views(batch), size_s=1)
@@ -112,3 +119,32 @@ def known_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, error views and active seconds of each known user."""
     known = read_table(spark, data_dir, "known_users", ["user_id", "name"])
     return ops.known_user_views(views(spark, data_dir), known)
+
+
+def user_visits(spark: SparkSession, data_dir: str, silence_s: int = 1800) -> DataFrame:
+    """Each user's visits, parted by more than half an hour without a view."""
+    return ops.user_visits(views(spark, data_dir), silence_s)
+
+
+def search_term_report(spark: SparkSession, data_dir: str,
+                       terms: Callable[[str], Iterable[str]] = ops.search_terms) -> DataFrame:
+    """Searches and distinct users per search term; ``terms`` finds the terms of one url."""
+    return ops.term_report(views(spark, data_dir), terms)
+
+
+def view_log_pseudonyms(spark: SparkSession, data_dir: str, secret: str = "change-me",
+                        replace: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """The decoded log for sharing: ``visitor``, a stable pseudonym, stands in for the user id.
+
+    ``replace`` may be another row function from batches of views to batches of shared rows.
+    """
+    shared = "seq long, arrived_at timestamp, url string, status int, zip_code int, visitor string"
+    return map_rows(views(spark, data_dir), replace or ops.pseudonymizer(secret), shared)
+
+
+def live_traffic_board(spark: SparkSession, data_dir: str, out: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Traffic, top page, active and known users and failing zip codes every two seconds, as a stream."""
+    known = read_table(spark, data_dir, "known_users", ["user_id"])
+    log = replay_table(spark, data_dir, "view_log", files_per_batch, columns=LOG)
+    return live_board(log, known, out or run_dir(spark, "live_traffic_board"))

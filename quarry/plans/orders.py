@@ -14,6 +14,7 @@ from quarry.functions.orders import (ORDER_COLUMNS, decode_orders, distinct_mess
                                      invalid_orders, with_order_columns)
 from quarry.functions.orders import order_row_key as row_key_of
 from quarry.operators import orders as ops
+from quarry.plans.clickstream import views
 from quarry.session import run_dir
 from quarry.sources.files import read_split, write_split_by_validity
 from quarry.sources.streams import replay_table
@@ -84,6 +85,16 @@ def hourly_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_totals(messages(spark, data_dir))
 
 
+def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per order, however often producers sent it."""
+    return ops.order_ledger(messages(spark, data_dir))
+
+
+def order_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid order with the page its buyer viewed last before ordering."""
+    return ops.with_last_view(messages(spark, data_dir), views(spark, data_dir))
+
+
 def late_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, valid messages whose record time is behind an earlier message."""
     return ops.late_order_share(messages(spark, data_dir))
@@ -92,7 +103,6 @@ def late_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
 AUDIT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("log_partition", T.IntegerType()),
     T.StructField("from_offset", T.LongType()), T.StructField("until_offset", T.LongType()),
-    T.StructField("records", T.LongType()),
 ])
 
 
@@ -129,17 +139,19 @@ def ingested_table(spark: SparkSession, out: str) -> DataFrame:
     return ops.newest_order_cells(read_batches(spark, f"{out}/cells", CELL_SCHEMA))
 
 
-def order_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_ingest_upsert(spark: SparkSession, data_dir: str,
+                        out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the topic from its earliest offset into the order table; return its cells."""
-    out = run_dir(spark, "order_ingest_upsert")
-    ingest_orders(spark, replay_table(spark, data_dir, MESSAGES), out)
+    out = out or run_dir(spark, "order_ingest_upsert")
+    ingest_orders(spark, replay_table(spark, data_dir, MESSAGES, files_per_batch), out)
     return ingested_table(spark, out).select("row_key", "family", "qualifier", "value")
 
 
-def order_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_offset_audit(spark: SparkSession, data_dir: str,
+                       out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Offset ranges consumed per topic partition, appended per batch and then merged."""
-    out = run_dir(spark, "order_offset_audit")
-    stream = replay_table(spark, data_dir, MESSAGES, columns=["topic", "log_partition", "log_offset"])
+    out = out or run_dir(spark, "order_offset_audit")
+    stream = replay_table(spark, data_dir, MESSAGES, files_per_batch, columns=["topic", "log_partition", "log_offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ops.offset_ranges(batch).write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
@@ -148,15 +160,16 @@ def order_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.combine_ranges(read_batches(spark, f"{out}/audit", AUDIT_SCHEMA))
 
 
-def order_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_schema_inference(spark: SparkSession, data_dir: str,
+                           out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Infer the JSON shape of each micro-batch's message values.
 
     Values that are not JSON are left out; a batch with nothing to parse gives no rows.
     Returns one row per batch and top-level field, in name order: ``batch_id, position,
     field, data_type``.
     """
-    out = run_dir(spark, "order_schema_inference")
-    stream = replay_table(spark, data_dir, MESSAGES, columns=["value"])
+    out = out or run_dir(spark, "order_schema_inference")
+    stream = replay_table(spark, data_dir, MESSAGES, files_per_batch, columns=["value"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ops.field_types(batch).write.mode("overwrite").parquet(f"{out}/schemas/batch_id={batch_id}")

@@ -9,6 +9,7 @@ from quarry.functions.aggregates import average_salary as average_of
 from quarry.functions.aggregates import partial_average_sql, register_average_salary
 from quarry.functions.people import parse_people, parse_with_names, with_person_columns
 from quarry.operators import relational as ops
+from quarry.operators.cells import wide_to_cells
 from quarry.session import run_dir
 from quarry.sources import files
 from quarry.sources.tables import read_table
@@ -111,6 +112,20 @@ def staff_people_report(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("age") + 1).alias("age_next"), (F.col("age") > 21).alias("over_21"))
 
 
+STAFF_FAMILIES = {"employee_name": "person", "age": "person", "favorite_color": "person", "favorite_numbers": "person",
+                  "dept": "job", "salary": "job"}
+
+
+def staff_wide_load(spark: SparkSession, data_dir: str, families: dict[str, str] | None = None) -> DataFrame:
+    """Load staff into a wide-column table, one cell per filled column; returns its cells.
+
+    ``families`` maps columns to column families.
+    """
+    out = f"{run_dir(spark, 'staff_wide_load')}/cells"
+    files.write_parquet(wide_to_cells(_staff(spark, data_dir), "username", families or STAFF_FAMILIES), out)
+    return spark.read.parquet(out)
+
+
 def average_salary_sql(spark: SparkSession, data_dir: str, group_by: str | None = None) -> DataFrame:
     """Mean salary through the SQL function ``averageSalary`` registered for this session.
 

@@ -15,6 +15,7 @@ from quarry.sources.files import read_split, read_text_files, write_split_by_val
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import latest_batch, latest_per_key, read_batches, run_stream, run_to_table
+from quarry.streaming.state import seeded_running_stream
 
 TEXT = "text_lines"
 TIMED = "timed_lines"
@@ -87,20 +88,23 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_counts(_text(spark, data_dir, ["line"]))
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str,
+                       out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """All-time word counts kept as streaming state; changed words are emitted each batch."""
-    out = run_dir(spark, "running_word_count")
-    stream = replay_table(spark, data_dir, TEXT, columns=["line"])
+    out = out or run_dir(spark, "running_word_count")
+    stream = replay_table(spark, data_dir, TEXT, files_per_batch, columns=["line"])
     counts = ops.word_counts(stream)
     run_to_table(counts, f"{out}/counts", f"{out}/_checkpoint", output_mode="update")
     return latest_per_key(read_batches(spark, f"{out}/counts", counts.schema), ["word"])
 
 
-def seeded_word_state(spark: SparkSession, data_dir: str, weight: int = 1) -> DataFrame:
-    """Running total per word occurrence, starting from the seed table."""
+def seeded_word_state(spark: SparkSession, data_dir: str, weight: int = 1,
+                      out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Running total per word occurrence, kept as a stream that starts from the seed table."""
+    out = out or run_dir(spark, "seeded_word_state")
     seeds = read_table(spark, data_dir, "word_seeds", ["word", "total"])
-    lines = _text(spark, data_dir, ["line_id", "file_time", "line"])
-    return ops.seeded_running_totals(lines, seeds, weight)
+    stream = replay_table(spark, data_dir, TEXT, files_per_batch, columns=["line_id", "file_time", "line"])
+    return seeded_running_stream(stream, seeds, out, weight)
 
 
 def seeded_word_snapshot(spark: SparkSession, data_dir: str, weight: int = 1) -> DataFrame:
@@ -110,10 +114,11 @@ def seeded_word_snapshot(spark: SparkSession, data_dir: str, weight: int = 1) ->
 
 
 def word_snapshot_sql(spark: SparkSession, data_dir: str,
-                      query: str = "SELECT word, cnt FROM words") -> DataFrame:
+                      query: str = "SELECT word, cnt FROM words",
+                      out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each batch, expose the word-count state as view ``words(word, cnt)`` and run ``query``."""
-    out = run_dir(spark, "word_snapshot_sql")
-    stream = replay_table(spark, data_dir, TEXT, columns=["line"])
+    out = out or run_dir(spark, "word_snapshot_sql")
+    stream = replay_table(spark, data_dir, TEXT, files_per_batch, columns=["line"])
     state = ops.word_counts(stream, count_col="cnt")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -126,35 +131,38 @@ def word_snapshot_sql(spark: SparkSession, data_dir: str,
     return latest_batch(read_batches(spark, f"{out}/result", schema))
 
 
-def _channel_stream(spark, data_dir, channel, min_tokens):
-    stream = replay_table(spark, data_dir, TIMED, columns=["line_id", "channel", "received_at", "line"])
+def _channel_stream(spark, data_dir, channel, min_tokens, files_per_batch=None):
+    stream = replay_table(spark, data_dir, TIMED, files_per_batch, columns=["line_id", "channel", "received_at", "line"])
     return decode_timed_lines(stream.where(F.col("channel") == channel), min_tokens=min_tokens)
 
 
-def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_word_count(spark: SparkSession, data_dir: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Channel-1 words in 10 s event-time windows sliding by 5 s, no watermark, complete output."""
-    out = run_dir(spark, "windowed_word_count")
-    counts = ops.windowed_counts(_channel_stream(spark, data_dir, 1, 2), 10, 5)
+    out = out or run_dir(spark, "windowed_word_count")
+    counts = ops.windowed_counts(_channel_stream(spark, data_dir, 1, 2, files_per_batch), 10, 5)
     run_to_table(counts, f"{out}/counts", f"{out}/_checkpoint", output_mode="complete")
     return latest_batch(read_batches(spark, f"{out}/counts", counts.schema))
 
 
-def windowed_word_count_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_word_count_watermark(spark: SparkSession, data_dir: str, out: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
     """The same windows under a 10 s watermark in append mode: each window is emitted once
     when the watermark passes its end, and lines arriving after that are dropped."""
-    out = run_dir(spark, "windowed_word_count_watermark")
-    events = _channel_stream(spark, data_dir, 1, 2).withWatermark("event_time", "10 seconds")
+    out = out or run_dir(spark, "windowed_word_count_watermark")
+    events = _channel_stream(spark, data_dir, 1, 2, files_per_batch).withWatermark("event_time", "10 seconds")
     counts = ops.windowed_counts(events, 10, 5)
     run_to_table(counts, f"{out}/counts", f"{out}/_checkpoint", output_mode="append")
     return read_batches(spark, f"{out}/counts", counts.schema).drop("batch_id")
 
 
 def channel_join(spark: SparkSession, data_dir: str, watermark_policy: str = "min",
-                 job: str = "channel_interval_join") -> DataFrame:
+                 job: str = "channel_interval_join", out: str | None = None,
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream-stream interval join of channel 1 (5 s watermark) with channel 2 (8 s)."""
-    out = run_dir(spark, job)
-    side1 = _channel_stream(spark, data_dir, 1, 3).withWatermark("event_time", "5 seconds")
-    side2 = _channel_stream(spark, data_dir, 2, 3).withWatermark("event_time", "8 seconds")
+    out = out or run_dir(spark, job)
+    side1 = _channel_stream(spark, data_dir, 1, 3, files_per_batch).withWatermark("event_time", "5 seconds")
+    side2 = _channel_stream(spark, data_dir, 2, 3, files_per_batch).withWatermark("event_time", "8 seconds")
     a = side1.select(F.col("line_id").alias("line_id1"), F.col("event_time").alias("timestamp1"),
                      F.col("key").alias("key1"), F.col("value").alias("value1"))
     b = side2.select(F.col("line_id").alias("line_id2"), F.col("event_time").alias("timestamp2"),
@@ -169,23 +177,26 @@ def channel_join(spark: SparkSession, data_dir: str, watermark_policy: str = "mi
     return read_batches(spark, f"{out}/pairs", pairs.schema).drop("batch_id")
 
 
-def channel_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_interval_join(spark: SparkSession, data_dir: str, out: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Pairs of equal-key lines with channel 1 within 3 s after channel 2 (min watermark)."""
-    return channel_join(spark, data_dir, "min", "channel_interval_join")
+    return channel_join(spark, data_dir, "min", "channel_interval_join", out, files_per_batch)
 
 
-def channel_join_max_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_join_max_watermark(spark: SparkSession, data_dir: str, out: str | None = None,
+                               files_per_batch: int | None = None) -> DataFrame:
     """The same join with the global watermark taken as the maximum of both inputs'."""
-    return channel_join(spark, data_dir, "max", "channel_join_max_watermark")
+    return channel_join(spark, data_dir, "max", "channel_join_max_watermark", out, files_per_batch)
 
 
-def batch_console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+def batch_console_preview(spark: SparkSession, data_dir: str, rows: int = 20,
+                          out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Decode timed lines as a stream and print each micro-batch's first rows on the console.
 
     Returns the decoded rows of every batch, as written beside the console output.
     """
-    out = run_dir(spark, "batch_console_preview")
-    stream = replay_table(spark, data_dir, TIMED, columns=["line_id", "channel", "received_at", "line"])
+    out = out or run_dir(spark, "batch_console_preview")
+    stream = replay_table(spark, data_dir, TIMED, files_per_batch, columns=["line_id", "channel", "received_at", "line"])
     decoded = decode_timed_lines(stream)
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -197,13 +208,13 @@ def batch_console_preview(spark: SparkSession, data_dir: str, rows: int = 20) ->
     return read_batches(spark, f"{out}/rows", decoded.schema).drop("batch_id")
 
 
-def custom_line_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_line_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Feed timed lines through the user-defined source into a table; return what arrived."""
     from quarry.sources.line_source import SCHEMA, feed_stream
     from quarry.sources.tables import table_path
     from quarry.streaming.runner import batch_writer
 
-    out = run_dir(spark, "custom_line_source")
+    out = out or run_dir(spark, "custom_line_source")
     run_stream(feed_stream(spark, table_path(data_dir, TIMED)), f"{out}/_checkpoint",
                batch_writer(f"{out}/lines"))
     schema = spark.createDataFrame([], SCHEMA).schema

@@ -17,20 +17,26 @@ from quarry.sources.tables import is_file, table_path
 # Columns of a message-topic record, named as in the order tables.
 TOPIC_COLUMNS = ["topic", "log_partition", "log_offset", "record_time", "value"]
 
+# Most bytes of table files in one micro-batch, unless a job limits the files.
+BATCH_BYTES = 64 << 30
+
 
 def replay_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None,
                  columns: list[str] | None = None) -> DataFrame:
     """Read a Parquet table as a stream, file by file.
 
-    A table that is a folder of part files streams one or more files per micro-batch
-    (``max_files_per_trigger``); a table that is a single file arrives as one batch.
+    A table that is a folder of part files streams ``max_files_per_trigger`` files per
+    micro-batch, or by default as many as make up ``BATCH_BYTES``; a table that is a single
+    file arrives as one batch.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_file(spark, path):
         reader = reader.option("pathGlobFilter", posixpath.basename(path))
         df = reader.parquet(posixpath.dirname(path))

@@ -94,6 +94,9 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_batch(batches: DataFrame) -> DataFrame:
-    """Final result of a complete-mode stream: the rows of the newest batch."""
-    newest = batches.agg(F.max("batch_id").alias("m"))
-    return batches.join(newest, batches.batch_id == newest.m, "left_semi").drop("batch_id")
+    """Final result of a complete-mode stream: the rows of the newest batch.
+
+    The number of the newest batch is looked up first, so that only its folder is read.
+    """
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")

@@ -1,68 +1,41 @@
-"""Keyed streaming state: seeded running word totals.
+"""Running totals that every micro-batch carries on from the one before.
 
-Each word's state is one running total, seeded from a table (``word, total``).  Every
-occurrence adds ``weight`` and is emitted with the total it brings the word to, so the
-output has one row per occurrence.  State lives in the query checkpoint (RocksDB state
-store), so a stopped query resumes with the totals it had.  Within a micro-batch a word's
-occurrences are applied in (file_time, line_id, position) order; batches arrive in file
-order.
-
-Only words seen in the stream get rows here; :func:`quarry.operators.words.seeded_snapshot`
-gives the full table of totals including untouched seeds.
+Each batch reads the totals that the last batch wrote (a seed table at first), numbers its
+own occurrences on from there and writes the new totals beside its rows.  Both live in
+folders named by the batch, so a batch that is replayed after a failure starts from the same
+totals and replaces what it had written.  Occurrences are ranked in blocks, so a word that
+makes up a fifth of the text does not gather in one task.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from quarry.session import ROCKSDB_PROVIDER, ship_by_value
+from quarry.operators.words import seeded_running_totals, seeded_snapshot, word_counts
+from quarry.streaming.runner import read_batches, run_stream
 
 OUTPUT = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType()),
     T.StructField("word", T.StringType()), T.StructField("total", T.LongType()),
 ])
-STATE = T.StructType([T.StructField("total", T.LongType())])
-
-
-class SeededRunningTotal(StatefulProcessor):
-    """Adds ``weight`` per occurrence to a seeded total and emits the running value."""
 
-    def __init__(self, weight: int = 1):
-        self.weight = weight
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", STATE)
+def seeded_running_stream(lines: DataFrame, seeds: DataFrame, out: str, weight: int = 1) -> DataFrame:
+    """One row per word occurrence of a stream of lines, with the total it brings the word to.
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.total.update((int(initialState["total"].iloc[0]),))
-
-    def handleInputRows(self, key, rows, timerValues):
-        occ = pd.concat(list(rows), ignore_index=True).sort_values(["file_time", "line_id", "position"])
-        start = self.total.get()[0] if self.total.exists() else 0
-        totals = start + self.weight * pd.RangeIndex(1, len(occ) + 1).to_numpy(dtype="int64")
-        self.total.update((int(totals[-1]),))
-        yield pd.DataFrame({"line_id": occ["line_id"].to_numpy(dtype="int64"),
-                            "position": occ["position"].to_numpy(dtype="int32"),
-                            "word": occ["word"].to_numpy(), "total": totals})
-
-    def close(self) -> None:
-        pass
+    Rerun with the same ``out`` to resume.  Returns the rows of all batches so far.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals = spark.read.parquet(f"{out}/totals/batch_id={batch_id - 1}") if batch_id else seeds
+        seeded_running_totals(batch, totals, weight).write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        (seeded_snapshot(word_counts(batch), totals, weight)
+         .write.mode("overwrite").parquet(f"{out}/totals/batch_id={batch_id}"))
 
-def seeded_running_totals(occurrences: DataFrame, seeds: DataFrame, weight: int = 1) -> DataFrame:
-    """Streaming running totals over ``occurrences(file_time, line_id, position, word)``."""
-    spark = occurrences.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    ship_by_value(sys.modules[__name__])
-    initial = seeds.select("word", seeds["total"].cast("long").alias("total")).groupBy("word")
-    return occurrences.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=SeededRunningTotal(weight), outputStructType=OUTPUT,
-        outputMode="Append", timeMode="None", initialState=initial)
+    run_stream(lines, f"{out}/_checkpoint", write)
+    return read_batches(lines.sparkSession, f"{out}/rows", OUTPUT).drop("batch_id")
 
 
 def snapshot_each_batch(counts: DataFrame, seeds: DataFrame, out: str, checkpoint_dir: str,
@@ -72,8 +45,6 @@ def snapshot_each_batch(counts: DataFrame, seeds: DataFrame, out: str, checkpoin
     ``counts(word, count)`` is a running count in complete mode; each batch joins it with
     the seed table, so the newest batch folder is the current snapshot.
     """
-    from quarry.operators.words import seeded_snapshot
-    from quarry.streaming.runner import run_stream
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seeded_snapshot(batch, seeds, weight).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")

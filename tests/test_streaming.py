@@ -6,14 +6,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from quarry.functions.text import tokenize
 from quarry.operators import words
 from quarry.operators.joins import interval_join
+from quarry.operators.orders import combine_ranges
+from quarry.plans import clickstream, text
 from quarry.plans.orders import ingest_orders, ingested_table
 from quarry.sources.line_source import feed_stream
 from quarry.sources.streams import replay_table
 from quarry.streaming.runner import latest_per_key, read_batches, run_to_table
-from quarry.streaming.state import OUTPUT, seeded_running_totals
+from quarry.streaming.state import seeded_running_stream
 
 T0 = datetime(2025, 6, 2, 12, 0, 0)
 TEXT_SCHEMA = "line_id long, file_name string, file_time timestamp, line_no int, line string"
@@ -55,19 +56,18 @@ def test_seeded_state_stream_matches_batch_across_restart(spark, scratch):
     def run():
         stream = replay_table(spark, f"{scratch}/data", "text_lines",
                               columns=["line_id", "file_time", "line"], max_files_per_trigger=1)
-        occ = tokenize(stream, id_cols=["file_time", "line_id"])
-        run_to_table(seeded_running_totals(occ, seeds, weight=2), f"{out}/rows", f"{out}/ck")
+        return seeded_running_stream(stream, seeds, out, weight=2)
 
     append(spark, text_rows(1, FILE1, 1), TEXT_SCHEMA, table)
     run()
     append(spark, text_rows(10, FILE2, 2), TEXT_SCHEMA, table)
-    run()
-    got = sorted(tuple(r) for r in read_batches(spark, f"{out}/rows", OUTPUT).drop("batch_id").collect())
+    append(spark, text_rows(20, FILE1, 3), TEXT_SCHEMA, table)
+    got = sorted(tuple(r) for r in run().collect())
     lines = spark.read.parquet(table)
     want = sorted(tuple(r) for r in words.seeded_running_totals(lines, seeds, weight=2).collect())
     assert got == want
     hello = [t for (_, _, w, t) in sorted(got) if w == "hello"]
-    assert sorted(hello) == [7, 9, 11]
+    assert sorted(hello) == [7, 9, 11, 13, 15, 17]
 
 
 ORDER_SCHEMA = "topic string, log_partition int, log_offset long, record_time timestamp, value string"
@@ -84,7 +84,8 @@ def test_order_ingest_resumes_without_loss_or_repeats(spark, scratch):
     out = f"{scratch}/out"
     first = [order(1, "7", "a", ms=1), order(1, "7", "a", ms=1),        # redelivered copy
              order(2, "8", "b", ms=2), ("user_order", 0, 3, T0, "{'user_id': '1'}")]
-    second = [order(4, "7", "a2", ms=1),                                  # same row key as offset 1
+    second = [order(2, "8", "b", ms=2),                                   # delivered again
+              order(4, "7", "a2", ms=1),                                  # same row key as offset 1
               order(5, "9", "c", ms=5, amount="N/A"), order(6, "12", "d", ms=6)]
     append(spark, first, ORDER_SCHEMA, table)
     ingest_orders(spark, replay_table(spark, f"{scratch}/data", "order_messages"), out)
@@ -96,8 +97,41 @@ def test_order_ingest_resumes_without_loss_or_repeats(spark, scratch):
     assert len(cells) == 6 * 3                     # users 7, 8 and 12
     quarantined = spark.read.parquet(f"{out}/quarantine").select("log_offset").collect()
     assert sorted(r.log_offset for r in quarantined) == [3, 5]
-    audit = spark.read.parquet(f"{out}/audit").groupBy().agg(F.sum("records")).collect()[0][0]
-    assert audit == 6
+    audit = combine_ranges(spark.read.parquet(f"{out}/audit")).first()
+    assert (audit.from_offset, audit.until_offset, audit.records, audit.gaps) == (1, 7, 6, 0)
+
+
+def test_board_publishes_each_tick_once_across_restarts(spark, scratch):
+    """Views arrive in four files over two runs; a pause and a malformed line are among them."""
+    known = [(1, "a"), (1, "A"), (9, None)]
+    spark.createDataFrame(known, "user_id int, name string").write.parquet(f"{scratch}/data/known_users.parquet")
+    table, schema = f"{scratch}/data/view_log.parquet", "seq long, arrived_at timestamp, line string"
+    rows = [(i, T0 + timedelta(milliseconds=700 * i + (60_000 if i > 70 else 0)),
+             f"/p{i % 3}\t{404 if i % 7 == 0 else 200}\t{i % 4}\t{i % 5}" if i % 11 else "broken") for i in range(100)]
+    run = lambda: clickstream.live_traffic_board(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1)
+    append(spark, rows[:30], schema, table)
+    append(spark, rows[30:50], schema, table)
+    assert run().count() > 10
+    append(spark, rows[50:71], schema, table)
+    append(spark, rows[71:], schema, table)
+    got = sorted(map(tuple, run().collect()))
+    views = clickstream.views(spark, f"{scratch}/data")
+    whole = clickstream.ops.traffic_board(views, spark.createDataFrame(known, "user_id int, name string"))
+    assert got == sorted(map(tuple, whole.collect()))
+    assert spark.read.parquet(f"{scratch}/out/ticks").select("batch_id").distinct().count() == 4
+
+
+def test_late_lines_are_dropped_by_the_registered_window_job(spark, scratch):
+    """Lines that come in a later file than windows that closed before them are not counted."""
+    table = f"{scratch}/data/timed_lines.parquet"
+    schema = "line_id long, channel int, received_at timestamp, line string"
+    job = lambda: text.windowed_word_count_watermark(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1)
+    for i, lines in enumerate([["1000 a"], ["60000 b"], ["2000 late", "61000 b"], ["200000 c"]]):
+        append(spark, [(10 * i + k, 1, T0, line) for k, line in enumerate(lines)], schema, table)
+        got = job()
+    counts = {(r.window_start.timestamp() % 86400, r.word): r["count"] for r in got.collect()}
+    assert {word for _, word in counts} == {"a", "b"}
+    assert sum(n for (_, word), n in counts.items() if word == "b") == 4
 
 
 def test_line_source_resumes_exactly_once(spark, scratch):

@@ -17,7 +17,7 @@ def test_map_and_flat_map_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (2, ""), (3, "c")], "id long, line string")
     doubled = map_rows(df, lambda b: pd.DataFrame({"id": b["id"] * 2}), "id long")
     assert sorted(r.id for r in doubled.collect()) == [2, 4, 6]
-    split = flat_map_rows(df, lambda r: [{"id": r["id"], "w": w} for w in r["line"].split()],
+    split = flat_map_rows(df, lambda b: b.assign(w=b["line"].str.split()).explode("w").dropna()[["id", "w"]],
                           "id long, w string")
     assert sorted((r.id, r.w) for r in split.collect()) == [(1, "a"), (1, "b"), (3, "c")]
 
@@ -80,3 +80,28 @@ def test_kafka_records_map_to_order_columns(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     row = kafka_columns(raw).collect()[0]
     assert tuple(row) == ("user_order", 3, 42, datetime(2025, 6, 2), '{"user_id":"1"}')
+
+
+def test_wide_load_writes_one_cell_per_filled_column(spark, scratch):
+    from quarry.plans.staff import staff_wide_load
+
+    rows = [(1, " Ann ", None, 5, None, "", [3, -1, None]), (2, None, None, None, None, None, None),
+            (3, None, "it", None, 40, None, [])]
+    spark.createDataFrame(rows, "username long, employee_name string, dept string, salary long, age int, "
+                                "favorite_color string, favorite_numbers array<int>").write.parquet(f"{scratch}/staff.parquet")
+    cells = staff_wide_load(spark, scratch)
+    assert sorted(tuple(r)[:4] for r in cells.collect()) == [
+        ("1", "job", "salary", "5"), ("1", "person", "employee_name", " Ann "), ("1", "person", "favorite_color", ""),
+        ("1", "person", "favorite_numbers", "[3,-1,null]"), ("3", "job", "dept", "it"), ("3", "person", "age", "40"),
+        ("3", "person", "favorite_numbers", "[]")]
+    assert cells.groupBy("row_key").agg(F.countDistinct("version").alias("n")).where("n > 1").isEmpty()
+
+
+def test_caller_supplies_the_row_functions(spark, sf0001):
+    from quarry.plans import clickstream
+
+    paths = clickstream.search_term_report(spark, sf0001, terms=lambda url: [url.split("?")[0]])
+    assert paths.agg(F.sum("searches")).first()[0] == clickstream.views(spark, sf0001).count()
+    hidden = clickstream.view_log_pseudonyms(
+        spark, sf0001, replace=lambda v: v.assign(visitor="x").drop(columns="user_id"))
+    assert [r.visitor for r in hidden.select("visitor").distinct().collect()] == ["x"]
