@@ -13,6 +13,7 @@ costs one partial row per task, not a hot reducer.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Callable, Iterable
 
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql.window import Window
 from quarry.functions.common import floor_div
 from quarry.functions.udf import flat_map_rows
 from quarry.operators.windows import pane_of, spread_panes, tumbling_start, window_col
+from quarry.session import ship_by_value
 
 TS = "arrived_at"
 
@@ -197,6 +199,8 @@ def term_report(views: DataFrame, terms: Callable[[str], Iterable[str]] = search
     one user are counted first, so Python sees each url once per user.
     """
 
+    ship_by_value(sys.modules[__name__])
+
     def split(batch: pd.DataFrame) -> pd.DataFrame:
         found = batch.assign(term=[sorted(set(terms(url))) for url in batch["url"]]).explode("term")
         return found.dropna(subset=["term"])[["term", "user_id", "views"]]

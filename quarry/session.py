@@ -72,7 +72,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def ship_by_value(module) -> None:
     """Send ``module``'s functions and classes to Python workers by value.
 
-    Python-side operators (the SQL mean, the line source, stateful processors) then run
+    Python-side operators (the SQL mean, the line source, row functions) then run
     on executors where this package is not installed.
     """
     from pyspark import cloudpickle
