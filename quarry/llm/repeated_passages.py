@@ -122,13 +122,16 @@ def _windows(min_words: int):
         """Hashes of the windows that hold a short run, or lie inside a longer one."""
         out = []
         for text, own in zip(texts, runs.to_pylist()):
-            words, found = Words([text.as_py()]), []
+            if not own:
+                out.append([])
+                continue
+            words = Words([text.as_py()])
             last = len(words.starts) - min_words
-            for r in own:
-                low, high = sorted((r["start"], r["end"] - min_words))
-                at = np.arange(max(low, 0), min(high, last) + 1)
-                hashes = range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1]).view(np.int64)
-                found += [{"window": h, "start": i} for h, i in zip(hashes.tolist(), at.tolist())]
+            # Windows of neighbouring runs overlap; each is listed once.
+            bounds = [sorted((r["start"], r["end"] - min_words)) for r in own]
+            at = np.unique(np.concatenate([np.arange(max(low, 0), min(high, last) + 1) for low, high in bounds]))
+            hashes = range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1]).view(np.int64)
+            found = [{"window": h, "start": i} for h, i in zip(hashes.tolist(), at.tolist())]
             out.append(found)
         return pa.array(out, pa.list_(pa.struct([("window", pa.int64()), ("start", pa.int32())])))
 
@@ -146,7 +149,7 @@ def _confirmed(rows: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
                        .select(ROW, "owner", "w.*"))
     shared = (of(F.col("runs")).groupBy("window").agg(F.min("owner").alias("first_id"), F.max("owner").alias("last"))
               .where("first_id < last").select("window", "first_id"))
-    windows = of(F.filter("runs", lambda r: r["end"] - r["start"] < 2 * min_words)).distinct()
+    windows = of(F.filter("runs", lambda r: r["end"] - r["start"] < 2 * min_words))
     # Neighbouring windows with the same origin are one passage.
     island = F.col("start") - F.row_number().over(W.partitionBy(ROW, "first_id").orderBy("start"))
     return (windows.join(shared, "window").withColumn("island", island).groupBy(ROW, "owner", "first_id", "island")
