@@ -1,25 +1,23 @@
-"""Substring deduplication by content-defined chunks.
-
-A gear rolling hash runs over the bytes of a text, each word followed by one space.  A
-chunk ends after a word where chosen bits of the hash are zero, every fourth word on
-average.  Those bits depend on the last bytes alone, so a passage is cut at the same words
-wherever it stands: text inserted before it moves no boundary inside it.
-
-Chunks are grouped by digest, and neighbouring chunks that all occur in other documents
-form a run.  A passage loses the unfinished chunk at either end, so runs of ``SEED`` words
-are followed up: every window of ``MIN_WORDS`` words around a short run is hashed, and the
-passage is confirmed if another document has the same window.  About one passage in a
-thousand at the very minimum length yields too short a run; longer ones are found.
-
-Tasks combine equal digests before they are shuffled, so a chunk found in every document
-costs one row per task.  Texts are shuffled once, to meet their runs.  Null and empty texts have no chunks; rows
-with the same id count as one document, rows without an id as another that comes last.
+"""Substring deduplication by windows of words, each told by one phrase inside it.
+
+Two documents share a passage if they have the same window of ``MIN_WORDS`` words.  A row for
+every window of a corpus would be several times its size, so each window is first reduced to
+its sign: the smallest hash among the phrases of ``SEED`` words in it.  Equal windows have
+equal signs wherever they stand and whatever their words, and neighbouring windows mostly
+have the same one, which leaves about one sign for every sixteen words.
+
+Only windows whose sign occurs in another document are hashed as a whole and compared.
+Every shared window is found, and nothing else.
+
+Tasks combine equal hashes before they are shuffled, so a passage found in every document
+costs one row per task.  Texts are shuffled once, to meet their signs.  Texts under
+``MIN_WORDS`` words have no windows; rows with the same id count as one document, rows
+without an id as another that comes last.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,127 +32,64 @@ from quarry.llm.common import ROW, WORD, numbered, stored, text_of
 MIN_WORDS = 50
 SEED = 20
 LAST = (1 << 63) - 1
-# A chunk ends where bits 10 and 11 are zero; they depend on the last 12 bytes.
-_CUT = np.uint64(0b11 << 10)
-_GEAR = np.random.default_rng(64).integers(0, 1 << 63, 256, dtype=np.uint64)
 
-_CHUNKS = T.ArrayType(T.StructType().add("digest", "long").add("word", "integer").add("words", "integer"))
-_RUN = T.StructType().add("start", "integer").add("end", "integer").add("first_id", "long")
 _WINDOWS = T.ArrayType(T.StructType().add("window", "long").add("start", "integer"))
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash at each byte: ``h = 2 * h + gear[byte]``, low 16 bits exact."""
-    h = _GEAR[data]
-    for width in (1, 2, 4, 8):  # sums over 2, 4, 8 and 16 bytes
-        h[width:] += h[:-width] << np.uint64(width)
-    return h
-
-
-def chunks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text the digests of its chunks, their first words and their word counts."""
-    words = Words(texts)
-    cut = (gear_hashes(words.data)[words.ends] & _CUT) == 0
-    cut[words.first[1:][words.first[1:] > words.first[:-1]] - 1] = True
-    last = np.flatnonzero(cut)
-    first = np.concatenate([[0], last[:-1] + 1]).astype(np.int64)
-    digests = range_hashes(words.data, words.starts[first], words.ends[last]) if len(last) else np.zeros(0, np.uint64)
-    at = np.searchsorted(last, words.first)
-    for n, a, b in zip(words.first[:-1].tolist(), at[:-1].tolist(), at[1:].tolist()):
-        yield digests[a:b].view(np.int64), first[a:b] - n, last[a:b] - first[a:b] + 1
-
+def signs(words: Words, min_words: int, seed: int) -> np.ndarray:
+    """The smallest phrase hash in the window of ``min_words`` words that begins at each word.
 
-@F.arrow_udf(_CHUNKS)
-def _chunked(texts: pa.Array) -> pa.Array:
-    found = [c for part in text_slices(texts) for c in chunks(part)]
-    columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-    rows = pa.StructArray.from_arrays([pa.array(columns[0]), *[pa.array(c, pa.int32()) for c in columns[1:]]],
-                                      ["digest", "word", "words"])
-    return pa.ListArray.from_arrays(np.cumsum([0, *[len(c[0]) for c in found]]).astype(np.int32), rows)
-
-
-def _passages(chunks: list[dict], owner: int, min_words: int, long: int) -> Iterator[dict]:
-    """Runs of neighbouring shared chunks with ``min_words`` words or more.
-
-    Where a run of ``long`` words joins text from earlier documents with text that is first
-    found here, the two are told apart, unless a part is too short to be a run of its own.
+    Windows that reach into the next text are included.
     """
-    run: list[list[int]] = []  # start, end, largest first id of each part
-
-    def parts() -> Iterator[dict]:
-        if run and run[-1][1] - run[0][0] < long:
-            run[:] = [[run[0][0], run[-1][1], owner]]
-        merged: list[list[int]] = []
-        for start, end, first in run:
-            first = first if end - start >= min_words else owner
-            if merged and merged[-1][2] == first == owner:
-                merged[-1][1] = end
-            else:
-                merged.append([start, end, first])
-        return (dict(zip(("start", "end", "first_id"), p)) for p in merged if p[1] - p[0] >= min_words)
-
-    for c in sorted(chunks, key=lambda c: c["word"]):
-        if run and run[-1][1] != c["word"]:
-            yield from parts()
-            run = []
-        if run and (run[-1][2] == owner) == (c["first"] == owner):
-            run[-1][1:] = [c["word"] + c["words"], max(run[-1][2], c["first"])]
-        else:
-            run.append([c["word"], c["word"] + c["words"], c["first"]])
-    yield from parts()
-
-
-def _runs(min_words: int, long: int):
-    @F.arrow_udf(T.ArrayType(_RUN))
-    def join(shared: pa.Array, owners: pa.Array) -> pa.Array:
-        return pa.array([list(_passages(chunks, owner, min_words, long))
-                         for chunks, owner in zip(shared.to_pylist(), owners.to_pylist())], _arrow_passages)
-
-    return join
-
-
-_arrow_passages = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64())]))
-
-
-def _windows(min_words: int):
+    seed = min(seed, min_words)
+    n = len(words.starts) - seed + 1
+    if n <= min_words - seed:
+        return np.zeros(0, np.int64)
+    least = range_hashes(words.data, words.starts[:n], words.ends[seed - 1:]).view(np.int64)
+    phrases, width = min_words - seed + 1, 1
+    while width < phrases:  # the smallest of 2, 4, 8 ... neighbours
+        step = min(width, phrases - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
+
+
+def _signs(min_words: int, seed: int):
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def of(texts: pa.Array) -> pa.Array:
+        """The different signs of each text."""
+        out = [np.zeros(0, np.int64)]
+        for part in text_slices(texts):
+            words = Words(part)
+            found = signs(words, min_words, seed)
+            for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+                out.append(np.unique(found[a:max(a, b - min_words + 1)]))
+        return pa.ListArray.from_arrays(np.cumsum([len(x) for x in out]).astype(np.int32), np.concatenate(out))
+
+    return of
+
+
+def _windows(min_words: int, seed: int):
     @F.arrow_udf(_WINDOWS)
-    def around(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        """Hashes of the windows that hold a short run, or lie inside a longer one."""
-        out = []
-        for text, own in zip(texts, runs.to_pylist()):
-            if not own:
-                out.append([])
-                continue
+    def of(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        """Hashes of the windows that have one of the shared signs."""
+        hashes, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for text, own in zip(texts, shared):
             words = Words([text.as_py()])
-            last = len(words.starts) - min_words
-            # Windows of neighbouring runs overlap; each is listed once.
-            bounds = [sorted((r["start"], r["end"] - min_words)) for r in own]
-            at = np.unique(np.concatenate([np.arange(max(low, 0), min(high, last) + 1) for low, high in bounds]))
-            hashes = range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1]).view(np.int64)
-            found = [{"window": h, "start": i} for h, i in zip(hashes.tolist(), at.tolist())]
-            out.append(found)
-        return pa.array(out, pa.list_(pa.struct([("window", pa.int64()), ("start", pa.int32())])))
+            at = np.flatnonzero(np.isin(signs(words, min_words, seed), own.values.to_numpy()))
+            hashes.append(range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1]).view(np.int64))
+            starts.append(at.astype(np.int32))
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.concatenate(starts))],
+                                          ["window", "start"])
+        return pa.ListArray.from_arrays(np.cumsum([len(x) for x in starts]).astype(np.int32), rows)
 
-    return around
+    return of
 
 
-def _confirmed(rows: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
-    """The short runs that belong to a passage of ``min_words`` words, with its full extent.
-
-    The other copy may lie inside a long run, so the windows of all runs are compared.
-    """
-    wanted = runs.groupBy(ROW, "owner").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    texts = rows.select(ROW, text_of().alias("text")).join(wanted, ROW)
-    of = lambda runs: (texts.select(ROW, "owner", F.explode(_windows(min_words)("text", runs)).alias("w"))
-                       .select(ROW, "owner", "w.*"))
-    shared = (of(F.col("runs")).groupBy("window").agg(F.min("owner").alias("first_id"), F.max("owner").alias("last"))
-              .where("first_id < last").select("window", "first_id"))
-    windows = of(F.filter("runs", lambda r: r["end"] - r["start"] < 2 * min_words))
-    # Neighbouring windows with the same origin are one passage.
-    island = F.col("start") - F.row_number().over(W.partitionBy(ROW, "first_id").orderBy("start"))
-    return (windows.join(shared, "window").withColumn("island", island).groupBy(ROW, "owner", "first_id", "island")
-            .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
-            .select(ROW, "owner", "start", "end", "first_id"))
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` found in two or more documents, with the first of these."""
+    return (rows.groupBy(key).agg(F.min("owner").alias("first_id"), F.max("owner").alias("last"))
+            .where("first_id < last").select(key, "first_id"))
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
@@ -166,15 +101,17 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, seed: in
     """
     rows = numbered(documents)
     owner = F.coalesce("doc_id", F.lit(LAST)).alias("owner")
-    pieces = rows.select(ROW, owner, F.explode(_chunked(text_of())).alias("c")).select(ROW, "owner", "c.*")
-    shared = (pieces.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-              .where("first < last").select("digest", "first"))
-    held = pieces.join(shared, "digest").groupBy(ROW, "owner").agg(
-        F.collect_list(F.struct("word", "words", "first")).alias("shared"))
-    runs = stored(held.select(ROW, "owner", F.explode(_runs(seed, 2 * min_words)("shared", "owner")).alias("p"))
-                  .select(ROW, "owner", "p.*"), "runs")
-    long_enough = F.col("end") - F.col("start") >= 2 * min_words
-    passages = runs.where(long_enough).unionByName(_confirmed(rows, runs, min_words))
+    signed = rows.select(ROW, owner, F.explode(_signs(min_words, seed)(text_of())).alias("sign"))
+    wanted = stored(signed.join(_shared(signed, "sign").select("sign"), "sign").groupBy(ROW, "owner")
+                    .agg(F.collect_list("sign").alias("signs")), "signs")
+    windows = (rows.select(ROW, text_of().alias("text")).join(wanted, ROW)
+               .select(ROW, "owner", F.explode(_windows(min_words, seed)("text", "signs")).alias("w"))
+               .select(ROW, "owner", "w.*"))
+    # Neighbouring windows with the same origin are one passage.
+    island = F.col("start") - F.row_number().over(W.partitionBy(ROW, "first_id").orderBy("start"))
+    passages = (windows.join(_shared(windows, "window"), "window").withColumn("island", island)
+                .groupBy(ROW, "owner", "first_id", "island")
+                .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end")))
     unset = lambda column: F.nullif(F.col(column), F.lit(LAST))
     return passages.select(ROW, unset("owner").alias("doc_id"), "start", "end", unset("first_id").alias("first_id"))
 

@@ -38,6 +38,16 @@ def test_finds_passages_wherever_they_stand(spark):
     assert all(r["first_id"] <= r["doc_id"] and r["end"] - r["start"] >= 50 for r in found)
 
 
+def test_finds_every_shared_window_of_repeated_words(spark):
+    rng = random.Random(4)
+    phrases = [fresh(rng, n) for n in (1, 1, 1, 1, 2, 2, 3, 3, 7, 18, 30) for _ in range(3)]
+    inner = [(p * 130)[:rng.choice([50, 51, 60, 130])] for p in phrases]
+    texts = [" ".join(fresh(rng, 30) + p + fresh(rng, 30)) for p in inner for _ in range(2)]
+    found = collected(repeated_passages.repeated_passages(documents(spark, texts)))
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in found) == [
+        (i, 30, 30 + len(inner[i // 2])) for i in range(len(texts))]
+
+
 def test_removal_leaves_one_copy_and_loses_no_words(spark):
     texts = corpus()
     docs = documents(spark, texts).withColumn("owner", F.lit("own"))
