@@ -48,6 +48,13 @@ def test_finds_every_shared_window_of_repeated_words(spark):
         (i, 30, 30 + len(inner[i // 2])) for i in range(len(texts))]
 
 
+def test_finds_every_passage_of_the_minimum_length(spark):
+    rng = random.Random(8)
+    texts = [" ".join(fresh(rng, 9) + p + fresh(rng, 9)) for p in (fresh(rng, 50) for _ in range(3000)) for _ in range(2)]
+    found = collected(repeated_passages.repeated_passages(documents(spark, texts)))
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in found) == [(i, 9, 59) for i in range(len(texts))]
+
+
 def test_removal_leaves_one_copy_and_loses_no_words(spark):
     texts = corpus()
     docs = documents(spark, texts).withColumn("owner", F.lit("own"))
