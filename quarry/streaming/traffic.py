@@ -1,34 +1,43 @@
-"""The clickstream board as a stream: every tick is published once, when it is complete.
+"""The clickstream board as a stream: every tick is published when it is complete.
 
-A tick is complete when a view as young as the tick has arrived.  Beside the ticks, each
-micro-batch writes the views that later ticks still need, half a minute of them, and the next
-batch starts from these.  Folders are named by the batch, so a batch that is replayed after a
-failure publishes the same ticks in the same place.  A view that arrives out of order counts
-for the ticks that are still open.
+A tick is complete when a view as young as the tick has arrived.  Files that were written or
+copied in parallel are not read in the order of time, so views may still come for ticks that
+are published.  The views are therefore kept beside the ticks, and a batch publishes anew
+the ticks that its late views belong to; the newest row of a tick counts.  The board is that
+of all views, in whatever order and batches they arrive.
+
+Folders are named by the batch, so a batch that is replayed after a failure publishes the same
+ticks in the same place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.views import VIEW_COLUMNS, decode_views
+from quarry.functions.common import floor_div
+from quarry.functions.views import decode_views
 from quarry.operators.clickstream import TS, traffic_board
-from quarry.operators.windows import tumbling_start
-from quarry.streaming.runner import latest_batch, read_batches, run_stream
+from quarry.streaming.runner import latest_batch, latest_per_key, read_batches, run_stream
+
+# Microseconds between ticks, and how many ticks a view belongs to.
+STEP = 2_000_000
+TICKS = 15
+
 
-# How far back a tick looks, in microseconds.
-SPAN = 30_000_000
+def _number(time: str) -> Column:
+    """Steps since the epoch."""
+    return floor_div(F.unix_micros(F.col(time)), STEP)
 
 
-def newest_tick(views: DataFrame) -> int:
-    """The last tick that no further view can change, in microseconds; 0 without views."""
-    last = views.agg(F.max(TS).alias(TS))
-    return last.select(F.unix_micros(tumbling_start(TS, 2))).first()[0] or 0
+def _spread(numbers: DataFrame, low: int, high: int) -> DataFrame:
+    """The different numbers from ``low`` to ``high`` steps after those in ``_n``."""
+    return numbers.select(F.explode(F.sequence(F.col("_n") + low, F.col("_n") + high)).alias("_n")).distinct()
 
 
-def _ticks(views: DataFrame, known: DataFrame, after: int) -> DataFrame:
-    return traffic_board(views, known).where(F.unix_micros("tick") > after)
+def _since(views: DataFrame, number: int) -> DataFrame:
+    """Views that count for ticks after ``number``."""
+    return views.where(F.col(TS) >= F.timestamp_micros(F.lit((number + 1 - TICKS) * STEP)))
 
 
 def live_board(log: DataFrame, known: DataFrame, out: str) -> DataFrame:
@@ -38,22 +47,35 @@ def live_board(log: DataFrame, known: DataFrame, out: str) -> DataFrame:
     are in the result, but they are published by the run that completes them.
     """
     spark = log.sparkSession
+    schema = decode_views(spark.createDataFrame([], f"{TS} timestamp, line string"), keep=[TS]).schema
+    clock = spark.createDataFrame([], "complete long").schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        views, published = decode_views(batch, keep=[TS]), 0
+        session = batch.sparkSession
+        decode_views(batch, keep=[TS]).write.mode("overwrite").parquet(f"{out}/views/batch_id={batch_id}")
+        views = read_batches(session, f"{out}/views", schema)
+        new = views.where(F.col("batch_id") == batch_id)
+        first, last = new.agg(F.min(_number(TS)), F.max(_number(TS))).first()
+        published = session.read.schema(clock).parquet(f"{out}/clock/batch_id={batch_id - 1}").first()[0] if batch_id else None
+        complete = max((n for n in (published, last) if n is not None), default=None)
+
+        due = _spread(new.select(_number(TS).alias("_n")).distinct(), 1, TICKS)
+        if published is not None:
+            still_open = session.range(published + 1, published + TICKS + 1).select(F.col("id").alias("_n"))
+            due = due.union(still_open).distinct()
+            views = _since(views, published if first is None else min(first, published))
+        due = due.where(F.col("_n") <= F.lit(complete))
         if batch_id:
-            recent = batch.sparkSession.read.parquet(f"{out}/recent/batch_id={batch_id - 1}")
-            views, published = views.unionByName(recent), newest_tick(recent)
-        views = views.persist()
-        complete = newest_tick(views)
-        ticks = _ticks(views, known, published).where(F.unix_micros("tick") <= complete)
-        ticks.write.mode("overwrite").parquet(f"{out}/ticks/batch_id={batch_id}")
-        needed = views.where(F.unix_micros(TS) >= complete - SPAN)
-        needed.write.mode("overwrite").parquet(f"{out}/recent/batch_id={batch_id}")
-        views.unpersist()
+            views = views.withColumn("_n", _number(TS)).join(_spread(due, -TICKS, -1), "_n", "left_semi").drop("_n")
+        ticks = traffic_board(views.drop("batch_id"), known).withColumn("_n", _number("tick"))
+        (ticks.join(due, "_n", "left_semi").drop("_n")
+         .write.mode("overwrite").parquet(f"{out}/ticks/batch_id={batch_id}"))
+        session.range(1).select(F.lit(complete).cast("long").alias("complete")).write.mode("overwrite").parquet(
+            f"{out}/clock/batch_id={batch_id}")
 
     run_stream(log, f"{out}/_checkpoint", write)
-    schema = decode_views(spark.createDataFrame([], f"{TS} timestamp, line string"), keep=[TS]).schema
-    recent = latest_batch(read_batches(spark, f"{out}/recent", schema)).select(TS, *VIEW_COLUMNS)
-    still_open = _ticks(recent, known, newest_tick(recent))
-    return read_batches(spark, f"{out}/ticks", still_open.schema).drop("batch_id").unionByName(still_open)
+    complete = latest_batch(read_batches(spark, f"{out}/clock", clock)).first()[0]
+    views = read_batches(spark, f"{out}/views", schema).drop("batch_id")
+    views = views.limit(0) if complete is None else _since(views, complete)
+    still_open = traffic_board(views, known).where(_number("tick") > F.lit(complete))
+    return latest_per_key(read_batches(spark, f"{out}/ticks", still_open.schema), ["tick"]).unionByName(still_open)

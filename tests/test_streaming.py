@@ -121,6 +121,20 @@ def test_board_publishes_each_tick_once_across_restarts(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/ticks").select("batch_id").distinct().count() == 4
 
 
+def test_board_counts_views_from_files_in_any_order(spark, scratch):
+    """The views are made up; the youngest come first, some files overlap, one has no view."""
+    spark.createDataFrame([(1,)], "user_id int").write.parquet(f"{scratch}/data/known_users.parquet")
+    table, schema = f"{scratch}/data/view_log.parquet", "seq long, arrived_at timestamp, line string"
+    rows = [(i, T0 + timedelta(seconds=3 * i), f"/p{i % 3}\t{404 if i % 7 == 0 else 200}\t{i % 4}\t{i % 5}")
+            for i in range(90)]
+    for part in ([(0, T0, "broken")], rows[60:], rows[:20], rows[20:60:2], rows[21:60:2]):
+        append(spark, part, schema, table)
+        got = clickstream.live_traffic_board(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1)
+    whole = clickstream.ops.traffic_board(clickstream.views(spark, f"{scratch}/data"),
+                                          spark.createDataFrame([(1,)], "user_id int"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_late_lines_are_dropped_by_the_registered_window_job(spark, scratch):
     """Lines that come in a later file than windows that closed before them are not counted."""
     table = f"{scratch}/data/timed_lines.parquet"
