@@ -138,6 +138,11 @@ def _sets(rows: DataFrame, classes: DataFrame, keys: DataFrame) -> DataFrame:
     return stored(texts.select("key", _full_set("text").alias("members")), "sets")
 
 
+def least_agreement(similarity: float) -> float:
+    """Agreement of two sketches from which their texts are compared: 5.6 standard errors below the threshold."""
+    return similarity - 5.6 * (similarity * (1 - similarity) / SKETCH) ** 0.5
+
+
 def class_links(rows: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between classes that connect every group of near duplicates."""
     values = classes.select("key", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
@@ -149,10 +154,8 @@ def class_links(rows: DataFrame, classes: DataFrame, similarity: float) -> DataF
              .where("a < b").select("a", "b").distinct())
     sketches = classes.select("key", "sketch")
     side = lambda name: sketches.select(F.col("key").alias(name), F.col("sketch").alias(f"{name}_sketch"))
-    # Four standard errors below the threshold still pass.
-    floor = similarity - 4 * (similarity * (1 - similarity) / SKETCH) ** 0.5
     alike = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .where(_union_agreement(F.col("a_sketch"), F.col("b_sketch")) >= floor).select("a", "b"), "pairs")
+                   .where(_union_agreement(F.col("a_sketch"), F.col("b_sketch")) >= least_agreement(similarity)).select("a", "b"), "pairs")
 
     frequent = listed.where(F.col("classes") > SHORT).groupBy("key").agg(
         F.max("kept").alias("kept"), F.sort_array(F.collect_list(F.struct("value", "classes"))).alias("hot"))

@@ -1,5 +1,6 @@
 import random
 import re
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,9 @@ def test_one_row_of_each_group_is_left(spark):
     assert sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in collected(left)) == [
         (0, "eight"), (1, ""), (1, ""), (4, text)]
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_sketches_of_similar_texts_agree_enough_to_be_compared():
+    n, p = near_duplicates.SKETCH, near_duplicates.SIMILARITY
+    lost = sum(comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(n + 1) if k / n < near_duplicates.least_agreement(p))
+    assert lost < 1e-6
