@@ -2,8 +2,9 @@
 
 Simple rules look at a document and vote: 1 for good, -1 for bad, 0 to abstain.  No rule
 decides alone.  Expectation-maximisation estimates from all documents how often each rule
-is right, judged by the other rules, and these accuracies turn the votes of a document
-into the probability that it is good.
+is right, judged by the other rules, and how many documents are good.  A vote counts by how
+much more often it is right than a guess, so a rule that calls nearly every text good says
+little, and several votes for good can outweigh one for bad.
 
 The estimation needs only how many documents cast each combination of votes, at most
 3^rules rows whatever the size of the corpus.  Everything is a DataFrame expression; a
@@ -27,7 +28,10 @@ from quarry.llm.common import SPACE_CHARS, SPACES, let, stored, text_of
 
 GRAM = 5
 SYMBOLS = "#*$%&|<>"
-FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines"]
+FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines",
+            "n_near_repeats", "n_ends"]
+# A mark that ends a sentence: before a space, closing quotes left out, or in scripts without spaces anywhere.
+SENTENCE_END = r"""[.?!…](?=["')\]”’]*(?: |$))|[。！？।؟]"""
 
 
 def _without(text: Column, chars: str) -> Column:
@@ -71,11 +75,16 @@ def features(text: Column) -> Column:
 
     ``word_chars`` counts the characters in words, ``n_symbols`` the symbols ``#*$%&|<>``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_marks`` the
-    exclamation marks and ``n_lines`` the lines with a word.
+    exclamation marks, ``n_lines`` the lines with a word, ``n_near_repeats`` the words that equal
+    one of the two words before and ``n_ends`` the ends of sentences.
     """
     line_words = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
     plain = F.btrim(F.regexp_replace(text, SPACES, " "), F.lit(" "))
 
+    def near_repeats(words: Column) -> Column:
+        same = lambda w, i: F.coalesce(F.get(words, i) == w, F.lit(False))
+        return F.size(F.filter(words, lambda w, i: same(w, i - 1) | same(w, i - 2)))
+
     def count(plain: Column) -> Column:
         words = F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
         length = F.length(plain)
@@ -87,7 +96,9 @@ def features(text: Column) -> Column:
             repeated_words(w).alias("n_repeat_words"),
             F.regexp_count(plain, F.lit("[A-Z]")).cast("long").alias("n_upper"),
             (length - F.length(_without(plain, "!"))).cast("long").alias("n_marks"),
-            F.size(lines).cast("long").alias("n_lines"))))
+            F.size(lines).cast("long").alias("n_lines"),
+            near_repeats(w).cast("long").alias("n_near_repeats"),
+            F.regexp_count(plain, F.lit(SENTENCE_END)).cast("long").alias("n_ends"))))
 
     return let(plain, count)
 
@@ -101,23 +112,27 @@ def rules() -> dict[str, Column]:
     """The votes, over the feature columns: 1 good, -1 bad, 0 abstain.
 
     A rule that looks for one kind of junk says nothing about documents without it, so it
-    abstains there; only text that is plain in every respect gets a vote for good.
+    abstains there.  Rules that look for a trait of written text vote for good, whatever the
+    others say: lines as long as a paragraph, sentences of usual length, words that change.
+    They measure characters where a script may have no spaces between words.
     """
     words, letters = F.nullif(F.col("n_words"), F.lit(0)), F.nullif(F.col("word_chars"), F.lit(0))
     symbols, capitals, marks = F.col("n_symbols") / words, F.col("n_upper") / letters, F.col("n_marks") / words
     repeated, length = F.col("n_repeat_words") / words, F.col("word_chars") / words
-    same_lines = F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0))
+    lines, ends = F.nullif(F.col("n_lines"), F.lit(0)), F.nullif(F.col("n_ends"), F.lit(0))
     bad = lambda test: F.when(test, -1).otherwise(0)
-    plain = (symbols < 0.05) & (capitals < 0.2) & (marks < 0.05) & (repeated < 0.1) & length.between(2, 15)
+    good = lambda test: F.when(test, 1).otherwise(0)
     return {
         "symbols": bad(symbols > 0.2),
         "capitals": bad(capitals > 0.4),
         "exclamations": bad(marks > 0.2),
         "repetition": bad(repeated > 0.2),
-        "repeated_lines": bad(same_lines > 0.5),
+        "repeated_lines": bad(F.col("n_dup_lines") / lines > 0.5),
         "length": bad(F.col("n_words") < 10),
         "word_length": bad((length < 1.5) | (length > 20)),
-        "plain": F.when(plain, 1).otherwise(0),
+        "line_length": good((F.col("word_chars") / lines).between(20, 500)),
+        "sentences": good((F.col("word_chars") / ends).between(15, 300)),
+        "variety": good(F.col("n_near_repeats") / words < 0.1),
     }
 
 
@@ -131,16 +146,20 @@ def _probability(odds: Column) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """How often each rule is right when it votes."""
+    """How often each rule is right when it votes, and the share of good documents."""
 
     accuracies: dict[str, float]
+    good_share: float = 0.5
 
     def probability(self) -> Column:
         """Probability that a document is good, over its ``vote_<rule>`` columns.
 
-        Each vote counts by the log odds of the rule's accuracy.  Without any vote it is 0.5.
+        Each vote counts by the log odds of the rule's accuracy, less those of a guess by the
+        share of good documents.  Without any vote it is 0.5.
         """
-        odds = [F.col(f"vote_{rule}") * math.log(a / (1 - a)) for rule, a in self.accuracies.items()]
+        guess = math.log(self.good_share / (1 - self.good_share))
+        odds = [F.col(f"vote_{rule}") * math.log(a / (1 - a)) - F.abs(f"vote_{rule}") * guess
+                for rule, a in self.accuracies.items()]
         return _probability(reduce(Column.__add__, odds, F.lit(0.0)))
 
 
@@ -149,26 +168,34 @@ def _total(values: Column, amount) -> Column:
 
 
 def _estimate(patterns: Column, n_rules: int, rounds: int, prior_share: float) -> Column:
-    """Accuracies by expectation-maximisation over an array of ``(n, votes)``, as one expression."""
+    """Accuracies and share of good documents by expectation-maximisation over an array of
+    ``(n, votes)``, as one expression."""
+
+    def good(model: Column, votes: Column) -> Column:
+        share = model["good_share"]
+        weigh = lambda a, v: v * F.ln(a / (1 - a)) - F.abs(v) * F.ln(share / (1 - share))
+        return _probability(_total(F.zip_with(model["accuracies"], votes, weigh), lambda o: o))
 
-    def good(accuracies: Column, votes: Column) -> Column:
-        return _probability(_total(F.zip_with(accuracies, votes, lambda a, v: v * F.ln(a / (1 - a))), lambda o: o))
+    def mean(right: Column, n: Column, prior: float) -> Column:
+        return (right + (1 + prior_share * n) * prior) / (n + 1 + prior_share * n)
 
     def accuracy(scored: Column, rule: Column) -> Column:
         vote = lambda x: F.get(x["votes"], rule)
         voted = _total(scored, lambda x: F.when(vote(x) != 0, x["n"]).otherwise(0.0))
         right = _total(scored, lambda x: x["n"] * F.when(vote(x) == 1, x["good"])
                        .when(vote(x) == -1, 1 - x["good"]).otherwise(0.0))
-        return let(voted, lambda n: (right + (1 + prior_share * n) * PRIOR_ACCURACY) / (n + 1 + prior_share * n))
+        return let(voted, lambda n: mean(right, n, PRIOR_ACCURACY))
 
-    def step(accuracies: Column) -> Column:
+    def step(model: Column) -> Column:
         scored = F.transform(patterns, lambda x: F.struct(x["n"].alias("n"), x["votes"].alias("votes"),
-                                                          good(accuracies, x["votes"]).alias("good")))
+                                                          good(model, x["votes"]).alias("good")))
         each_rule = F.sequence(F.lit(0), F.lit(n_rules - 1))
-        return let(scored, lambda s: F.transform(each_rule, lambda rule: accuracy(s, rule)))
+        return let(scored, lambda s: F.struct(
+            F.transform(each_rule, lambda rule: accuracy(s, rule)).alias("accuracies"),
+            mean(_total(s, lambda x: x["n"] * x["good"]), _total(s, lambda x: x["n"]), 0.5).alias("good_share")))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), F.array_repeat(F.lit(PRIOR_ACCURACY), n_rules),
-                       lambda accuracies, _: step(accuracies))
+    start = F.struct(F.array_repeat(F.lit(PRIOR_ACCURACY), n_rules).alias("accuracies"), F.lit(0.5).alias("good_share"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, lambda model, _: step(model))
 
 
 def fit(votes: DataFrame, names: list[str], rounds: int = 20, prior_share: float = 0.1) -> LabelModel:
@@ -180,8 +207,8 @@ def fit(votes: DataFrame, names: list[str], rounds: int = 20, prior_share: float
     combination = F.array(*[F.col(f"vote_{n}") for n in names]).alias("votes")
     counted = votes.groupBy(combination).agg(F.count("*").cast("double").alias("n"))
     row = (counted.agg(F.collect_list(F.struct("n", "votes")).alias("patterns"))
-           .select(_estimate(F.col("patterns"), len(names), rounds, prior_share).alias("accuracies")).first())
-    return LabelModel(dict(zip(names, row.accuracies)))
+           .select(_estimate(F.col("patterns"), len(names), rounds, prior_share).alias("model")).first())
+    return LabelModel(dict(zip(names, row.model.accuracies)), row.model.good_share)
 
 
 def with_features(documents: DataFrame) -> DataFrame:

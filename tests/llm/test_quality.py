@@ -48,6 +48,17 @@ def test_learns_to_keep_good_documents(spark):
     assert all(r["kept"] == (r["doc_id"] < 60) for r in rows)
 
 
+def test_one_bad_vote_can_be_outvoted(spark):
+    rng = random.Random(8)
+    clause = lambda n: "".join(rng.choice("天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏") for _ in range(n))
+    prose = [" ".join(sentence(rng, 9) + "." for _ in range(8)) for _ in range(60)]
+    # Made-up text without spaces between words, so that its words count as too long.
+    unspaced = ["\n".join(clause(30) + "，" + clause(12) + "。" for _ in range(15)) for _ in range(20)]
+    rows = collected(quality.assess(documents(spark, prose + unspaced + [junk(rng, i) for i in range(30)])))
+    assert {r["doc_id"] for r in rows if r["doc_id"] >= 60 and r["kept"]} == set(range(60, 80))
+    assert all(r["kept"] for r in rows if r["doc_id"] < 60)
+
+
 def test_keeps_all_of_a_clean_corpus(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choice(WORDS) + str(rng.randint(0, 999)) for _ in range(rng.randint(12, 400))) for _ in range(50)]
