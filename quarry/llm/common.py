@@ -14,6 +14,7 @@ SPACE_CHARS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROW = "__row"
+ROW_TYPE = "struct<file:bigint,at:bigint>"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -27,19 +28,32 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _reads_files(df: DataFrame) -> bool:
+    """Whether the rows come straight from files, each file row at most once."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """Add ``__row``, unless it is there: an identity that stays the same however often the rows are read.
 
     Document ids may be null or repeated, so decisions about single rows are joined on
-    this column.  Rows read from Parquet files are identified by file and position; other
-    rows are written to the shared storage first.
+    this column.  Rows read from files are identified by file and position; all others, such
+    as joined or multiplied ones, are written to the shared storage first.  An input column of
+    that name that this function did not add is an error.
     """
     if ROW in df.columns:
+        if df.schema[ROW].dataType.simpleString() != ROW_TYPE:
+            raise ValueError(f"the input has a column named {ROW}, which is used for the identity of rows")
         return df
     identity = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    if not _reads_files(df):
+        df = stored(df, "rows")
     try:
         return df.select("*", identity.alias(ROW))
-    except AnalysisException:
+    except AnalysisException:  # files without row positions, such as text or JSON
         return stored(df, "rows").select("*", identity.alias(ROW))
 
 

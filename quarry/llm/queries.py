@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, exact_duplicates, mixing, near_duplicates, page_text, personal_data, quality,
-                        repeated_lines, repeated_passages, token_counts)
+from quarry.llm import (byte_bpe, exact_duplicates, mixing, near_duplicates, page_text, personal_data, phrases, quality,
+                        repeated_lines, repeated_passages, token_counts, token_files)
 from quarry.llm.common import text_of
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
+WORD_PARTS = "word_bpe_49k.json"
 TOKEN_LIMIT = 4096
 
 
@@ -95,3 +97,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     texts = page_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_documents(spark, data_dir))
+
+
+def written_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token files written and read again: place, size and checksum of every document's ids."""
+    path = f"{run_dir(spark, 'token_files')}/tokens"
+    token_files.write_token_files(_documents(spark, data_dir), path, vocabulary(WORD_PARTS))
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", token_files.ids_checksum("ids").alias("ids_crc32"))
