@@ -7,8 +7,9 @@ holds ``doc_id``, ``part`` (the number of its file), ``at`` (ids before it in th
 and ``ids``.  Readers add the sizes of the earlier files to ``at``, so a document's place in the whole
 run of ids is known without reading any ids.
 
-Texts are encoded word by word, which gives the same ids as encoding them whole as long as no token
-of the tokenizer spans white space; words met before are remembered, up to ``REMEMBERED`` characters.
+Texts are encoded word by word, which gives the same ids as encoding them whole with a tokenizer that
+lower-cases and keeps letters apart from all else; words met before are remembered, up to
+``REMEMBERED`` characters.
 
 A null text counts as empty and holds just the end id.  Rows without an id come first, and rows with
 the same id follow each other in the order of the table's files.  Other columns are ignored.  An empty
@@ -17,8 +18,11 @@ table gives files without rows.  A very long text is encoded by one task, in mem
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,10 +44,18 @@ REMEMBERED = 20_000_000
 SLICE = 4_000_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 class WordEncoder:
-    """Ids of texts by a tokenizer that never joins characters across white space."""
+    """Ids of texts by a tokenizer that lower-cases and never joins letters with what is no letter.
+
+    So texts are cut at white space and after a letter that punctuation follows, but not at the
+    characters of special tokens, and most A-Z are lower-cased at once, unless that would make a
+    special token.  This leaves fewer different words.
+    """
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
@@ -51,29 +63,57 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.known, self.chars = {}, 0
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cut = np.isin(np.arange(256), [c for c in b".,;:!?\"')" if c not in b"".join(self.special)])
+        # Tokens that end a word.
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words and remember them; those of letters alone are encoded as one text."""
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        [joined] = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+        ids = np.array(joined.ids, np.int32)
+        stops = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(plain, [data[a:b] for a, b in zip([0, *stops], stops)], strict=True))
+        others = [w for w in words if not (w.isascii() and w.isalpha())]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = array("i", found.ids).tobytes()
 
     def ids_of_words(self, words: list[str]) -> list[bytes]:
-        missing = [w for w in words if w not in self.known]
-        if missing:
-            self.chars += sum(map(len, missing))
-            if self.chars > REMEMBERED:
-                self.known, missing, self.chars = {}, words, sum(map(len, words))
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.int32).tobytes()
-        return [self.known[w] for w in words]
+        found = list(map(self.known.get, words))
+        missing = [w for w, ids in zip(words, found) if ids is None]
+        if not missing:
+            return found
+        self.chars += sum(map(len, missing))
+        if self.chars > REMEMBERED:
+            self.known, missing, self.chars = {}, words, sum(map(len, words))
+        self.learn(missing)
+        return list(map(self.known.get, words))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text and the end id."""
-        raw = np.frombuffer("\n".join([*texts, ""]).encode(), np.uint8)
-        inside = ~_SPACE[raw]
-        edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0)))
-        starts, ends = edges[::2], edges[1::2]
+        parts = [t.encode() for t in texts]
+        raw = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
+        space = _SPACE[raw]
+        follows = np.concatenate([[True], space[:-1]])
+        follows[1:] |= self.cut[raw[1:]] & _LETTER[raw[:-1]]
+        starts = np.flatnonzero(follows & ~space)
+        sizes = np.add.reduceat(~space, starts, dtype=np.int32) if len(starts) else np.zeros(0, np.int32)
         offsets = np.zeros(len(starts) + 1, np.int32)
-        np.cumsum(ends - starts, out=offsets[1:])
-        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw[inside])).dictionary_encode()
+        np.cumsum(sizes, out=offsets[1:])
+        data = raw[~space]
+        # A letter may form one character with a mark after it, in capitals differently.
+        lower = np.where(np.append(data[1:], 32) < 128, _LOWER[data], data)
+        if all(data.tobytes().count(token) == lower.tobytes().count(token) for token in self.special):
+            data = lower
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
         # The end of a text is one more word, whose id is the end id.
-        spelt = [*self.ids_of_words(words.dictionary.to_pylist()), np.array([self.end_id], np.int32).tobytes()]
-        bounds = np.searchsorted(starts, np.cumsum([len(t.encode()) + 1 for t in texts]))
+        spelt = [*self.ids_of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), array("i", [self.end_id]).tobytes()]
+        bounds = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts]))
         word = np.insert(words.indices.to_numpy(), bounds, len(spelt) - 1)
         sizes = np.array([len(x) // 4 for x in spelt])
         ids = np.frombuffer(b"".join(spelt), np.int32)[ragged((np.cumsum(sizes) - sizes)[word], sizes[word])]
@@ -81,9 +121,15 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), pa.array(ids))
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str, end_id: int) -> WordEncoder:
+    """The encoder of this worker, which keeps its memory of words from task to task."""
+    return WordEncoder(definition, end_id)
+
+
 def _encoded(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = WordEncoder(definition, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, at = word_encoder(definition, end_id), TaskContext.get().partitionId(), 0
 
         def rows(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
             nonlocal at

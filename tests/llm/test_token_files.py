@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from quarry.llm import token_files
 from tests.llm.rows import collected, documents, odd_texts
 
-MORE = ["<|endoftext|>a<|startoftext|> b", "It's  we'll THE\x85end", "é ́x ΑΣ Σ İstanbul", "don't 12345 $$$!"]
+MORE = ["<|endoftext|>a<|startoftext|> b", "It's  we'll THE\x85end", "é ́x ΑΣ Σ İstanbul", "don't 12345 $$$!",
+        "L'eau, it's'real 'sALT a.b.C x,̈y ≠", "A|B and <|ENDOFTEXT|> <|endoftext|>'s"]
 
 
 @pytest.fixture(scope="module")
