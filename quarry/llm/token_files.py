@@ -178,10 +178,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.schema(SCHEMA).orc(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each file.
+    # One row for each file: small enough to go to all tasks, whatever the size of the corpus.
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     bases = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    return files.join(bases, "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 @F.arrow_udf(T.LongType())
