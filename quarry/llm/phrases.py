@@ -15,7 +15,8 @@ never more frequent than that one.
 
 Stripes of short prefixes are long, and a word may follow a third of all others.  So they are cut
 into parts by a hash of the next word, more parts the shorter the prefix, and no task holds the
-stripe of a common word whole.  All counting is exact.
+stripe of a common word whole.  Most stripes have a single entry, so they travel as lines of text,
+many in a row, which takes a fraction of the space of one row each.  All counting is exact.
 
 Null and empty texts have no words, a null language is ``und``.  Repeated rows count again, ids
 and other columns are ignored, and an empty table gives no rows.  A very long text is counted by
@@ -28,10 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_ranges import range_hashes, string_bytes
+from quarry.llm.byte_ranges import mixed, range_hashes, string_bytes
 from quarry.llm.common import stored, text_of
 
 MAX_WORDS = 3
@@ -41,7 +43,8 @@ TOP = 2000
 # Characters whose stripes are built together.
 SLICE = 8_000_000
 
-STRIPES = "lang string, prefix string, part int, next map<string, bigint>"
+# Each line of ``stripes`` is a prefix and, after tabs, the words that follow it with their counts.
+BUNDLES = "lang string, bundle int, stripes string"
 
 # Class of each byte: 0 in words, 1 between words, 2 between pieces.
 _CLASS = np.zeros(256, np.uint8)
@@ -71,19 +74,31 @@ def words_of(texts: list[str]) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     return words, piece, np.searchsorted(bounds, starts, side="right")
 
 
-def build_stripes(langs: list[str], texts: list[str], max_words: int = MAX_WORDS) -> Iterator[pa.RecordBatch]:
-    """The stripes of some texts, one batch for each length of prefix."""
+def _text(value: str) -> pa.Scalar:
+    return pa.scalar(value, pa.large_string())
+
+
+def _joined(strings: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
+    """The strings between each two bounds as one."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), strings), _text(separator))
+
+
+def _groups(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
+
+
+def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: int) -> Iterator[pa.RecordBatch]:
+    """The stripes of some texts in bundles, one batch for each length of prefix."""
     words, piece, text = words_of(texts)
     coded = words.dictionary_encode()
-    word, spelt = coded.indices.to_numpy(), coded.dictionary
+    word, spelt = coded.indices.to_numpy(), coded.dictionary.cast(pa.large_string())
     size = max(1, len(spelt))
-    data, ends = string_bytes(spelt)
-    spread = range_hashes(data, ends[:-1], ends[1:]) if len(spelt) else np.zeros(0, np.uint64)
-
-    named = pa.array(langs).dictionary_encode()
+    word_hash, named = _hashes(coded.dictionary), pa.array(langs).dictionary_encode()
     # Each position starts with the empty prefix of its language.
     at, prefix = np.arange(len(word)), named.indices.to_numpy()[text].astype(np.int64)
-    prefix_lang, prefix_text = named.dictionary, pa.array([""] * len(named.dictionary))
+    lang, prefix_hash = np.arange(len(named.dictionary)), _hashes(named.dictionary)
+    prefix_text = pa.array([""] * len(lang), pa.large_string())
     for length in range(max_words):
         if length:  # the next word has to be in the same piece
             fits = np.flatnonzero(at + length < len(word))
@@ -93,24 +108,32 @@ def build_stripes(langs: list[str], texts: list[str], max_words: int = MAX_WORDS
         if not len(found):
             return
         owner, following = found // size, found % size
-        part = (spread[following] % np.uint64(parts(length))).astype(np.int64)
-        stripe = owner * parts(length) + part
-        order = np.argsort(stripe, kind="stable")
-        first = np.flatnonzero(np.diff(stripe[order], prepend=-1))
-        heads = order[first]
-        entries = pa.MapArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()),
-                                          spelt.take(following[order]), pa.array(times[order], pa.int64()))
-        yield pa.RecordBatch.from_arrays([prefix_lang.take(owner[heads]), prefix_text.take(owner[heads]),
-                                          pa.array(part[heads], pa.int32()), entries],
-                                         ["lang", "prefix", "part", "next"])
+        part = word_hash[following] % np.uint64(parts(length))
+        bundle = (mixed(prefix_hash[owner] + part) % np.uint64(bundles)).astype(np.int64) + lang[owner] * bundles
+        order = np.lexsort((part, owner, bundle))
+        stripe = _groups((owner * parts(length) + part.astype(np.int64))[order])
+        entries = pc.binary_join_element_wise(spelt.take(following[order]), pa.array(times[order]).cast(pa.large_string()), _text(" "))
+        heads = order[stripe[:-1]]
+        lines = pc.binary_join_element_wise(prefix_text.take(owner[heads]), _joined(entries, stripe, "\t"), _text("\t"))
+        packed = _groups(bundle[heads])
+        which = bundle[heads[packed[:-1]]]
+        yield pa.RecordBatch.from_arrays(
+            [named.dictionary.take(which // bundles), pa.array(which % bundles, pa.int32()),
+             _joined(lines, packed, "\n").cast(pa.string())], ["lang", "bundle", "stripes"])
         if length + 1 < max_words:
             next_words = spelt.take(following)
-            prefix_text = (pa.compute.binary_join_element_wise(prefix_text.take(owner), next_words, " ") if length
-                           else next_words)
-            prefix_lang, prefix = prefix_lang.take(owner), extended
+            prefix_text = (pc.binary_join_element_wise(prefix_text.take(owner), next_words, _text(" ")) if length else next_words)
+            lang, prefix, prefix_hash = lang[owner], extended, mixed(prefix_hash[owner] ^ word_hash[following])
+
+
+def _hashes(strings: pa.StringArray) -> np.ndarray:
+    if not len(strings):
+        return np.zeros(0, np.uint64)
+    data, bounds = string_bytes(strings)
+    return range_hashes(data, bounds[:-1], bounds[1:])
 
 
-def _stripes(max_words: int):
+def _stripes(max_words: int, bundles: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, texts, chars = [], [], 0
         for batch in batches:
@@ -119,10 +142,10 @@ def _stripes(max_words: int):
                 texts.append(text.as_py())
                 chars += len(texts[-1])
                 if chars >= SLICE:
-                    yield from build_stripes(langs, texts, max_words)
+                    yield from build_stripes(langs, texts, max_words, bundles)
                     langs, texts, chars = [], [], 0
         if texts:
-            yield from build_stripes(langs, texts, max_words)
+            yield from build_stripes(langs, texts, max_words, bundles)
 
     return run
 
@@ -130,10 +153,15 @@ def _stripes(max_words: int):
 def phrase_counts(documents: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang, phrase, words, times``: every word, and the phrases found ``min_count`` times or more."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of().alias("text"))
-    stripes = texts.mapInArrow(_stripes(max_words), STRIPES).repartition("lang", "prefix", "part")
+    # Several bundles for each partition of the shuffle, so that all get about as much.
+    bundles = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(_stripes(max_words, bundles), BUNDLES).repartition("lang", "bundle")
+    stripes = packed.select("lang", "bundle", F.explode(F.split("stripes", "\n")).alias("stripe"))
+    entries = stripes.select("lang", "bundle", F.substring_index("stripe", "\t", 1).alias("prefix"),
+                             F.posexplode(F.split("stripe", "\t")).alias("at", "entry")).where("at > 0")
     # The entries are added up where the shuffle has brought the stripes.
-    merged = (stripes.select("lang", "prefix", "part", F.explode("next").alias("word", "times"))
-              .groupBy("lang", "prefix", "part", "word").agg(F.sum("times").alias("times")))
+    merged = (entries.groupBy("lang", "bundle", "prefix", F.substring_index("entry", " ", 1).alias("word"))
+              .agg(F.sum(F.substring_index("entry", " ", -1).cast("long")).alias("times")))
     first = F.col("prefix") == ""
     return merged.where(first | (F.col("times") >= min_count)).select(
         "lang", F.when(first, F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word")).alias("phrase"),

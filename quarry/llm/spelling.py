@@ -3,7 +3,7 @@
 Two words are near if inserting, deleting or replacing one character turns one into the other.
 Then their common beginning and common end together are as long as the longer word less one,
 which is tested for many words at once on padded matrices of code points: one matrix with the
-words aligned at their first character, one at their last.
+words from their first character on, one from their last.
 
 Not every pair of words is tested.  One edit leaves either the first or the second half of a word
 as it was, so words are compared with those that share a half.  The words that share one form a
@@ -65,14 +65,19 @@ def halves(words: DataFrame) -> DataFrame:
 
 
 def _aligned(words: list[str], width: int, end: bool) -> np.ndarray:
-    padded = "".join([w.rjust(width, "\0") if end else w.ljust(width, "\0") for w in words])
-    return np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(words), width)
+    """One row of code points for each word, eight to a number; ``end`` starts at the last character."""
+    padded = "".join([(w[::-1] if end else w).ljust(width, "\0") for w in words])
+    return np.frombuffer(padded.encode("latin-1"), "<u8").reshape(len(words), width // 8)
 
 
 def _in_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the common beginning of each two rows."""
-    differ = a != b
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+    length = 0
+    for column in reversed(range(a.shape[1])):
+        differ = a[:, column] ^ b[:, column]
+        equal = (np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3).astype(np.int32)  # characters before the lowest differing bit
+        length = np.where(equal == 8, 8 + length, equal)
+    return length
 
 
 def near_pairs(words: list[str], shorter: int, tile: np.ndarray, block: np.ndarray, end: np.ndarray) -> Iterator[tuple]:
@@ -82,8 +87,9 @@ def near_pairs(words: list[str], shorter: int, tile: np.ndarray, block: np.ndarr
     words of different blocks are.
     """
     lengths = np.array([len(w) for w in words])
-    from_start, from_end = _aligned(words, shorter + 1, False), _aligned(words, shorter + 1, True)[:, ::-1]
-    step = max(1, CELLS // (shorter + 1))
+    width = shorter + 8 - shorter % 8
+    from_start, from_end = _aligned(words, width, False), _aligned(words, width, True)
+    step = max(1, CELLS // width)
     apart = 1
     at = np.arange(len(words) - 1)
     while len(at := at[at + apart < len(words)]) and len(at := at[tile[at] == tile[at + apart]]):
