@@ -36,7 +36,7 @@ MIN_COUNT = 3
 TIMES_COMMONER = 2
 # Most words of a tile that is not cut into blocks, words that travel together, and cells compared at once.
 BLOCK = 1024
-BUNDLE = 20_000
+BUNDLE = 100_000
 CELLS = 4_000_000
 
 NEAR = "word string, near string, near_n bigint"
@@ -101,7 +101,8 @@ def near_pairs(words: list[str], shorter: int, tile: np.ndarray, block: np.ndarr
             near = begin + _in_common(from_end[a], from_end[b]) >= np.maximum(lengths[a], lengths[b]) - 1
             # Pairs with an equal first half are found by that half alone.
             near &= ~end[a] | (begin < shorter // 2)
-            yield a[near], b[near]
+            if near.any():
+                yield a[near], b[near]
         apart += 1
 
 
@@ -113,7 +114,7 @@ def _compare(rows: pa.Table) -> pa.Table:
     for low, high in zip(*(lambda c: (c[:-1], c[1:]))(np.append(np.flatnonzero(np.diff(shorter, prepend=-1)), len(shorter)))):
         own = rows.slice(low, high - low).combine_chunks()
         tile = own["tile"].combine_chunks().dictionary_encode().indices.to_numpy()
-        for a, b in near_pairs(own["word"].to_pylist(), int(shorter[low]), tile, own["block"].to_numpy(),
+        for a, b in near_pairs(own["word"].to_numpy().tolist(), int(shorter[low]), tile, own["block"].to_numpy(),
                                own["end"].to_numpy()):
             for x, y in ((a, b), (b, a)):
                 found = own.take(y)
