@@ -12,9 +12,10 @@ from quarry.operators.joins import interval_join
 from quarry.operators.windows import tumbling_start
 from quarry.session import run_dir
 from quarry.sources.files import read_split, read_text_files, write_split_by_validity, write_text_files
+from quarry.sources.line_source import MAX_FILES, SCHEMA, feed_stream, is_behind
 from quarry.sources.streams import replay_table
-from quarry.sources.tables import read_table
-from quarry.streaming.runner import latest_batch, latest_per_key, read_batches, run_stream, run_to_table
+from quarry.sources.tables import read_table, table_path
+from quarry.streaming.runner import batch_writer, latest_batch, latest_per_key, read_batches, run_stream, run_to_table
 from quarry.streaming.state import seeded_running_stream
 
 TEXT = "text_lines"
@@ -208,14 +209,14 @@ def batch_console_preview(spark: SparkSession, data_dir: str, rows: int = 20,
     return read_batches(spark, f"{out}/rows", decoded.schema).drop("batch_id")
 
 
-def custom_line_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Feed timed lines through the user-defined source into a table; return what arrived."""
-    from quarry.sources.line_source import SCHEMA, feed_stream
-    from quarry.sources.tables import table_path
-    from quarry.streaming.runner import batch_writer
-
-    out = out or run_dir(spark, "custom_line_source")
-    run_stream(feed_stream(spark, table_path(data_dir, TIMED)), f"{out}/_checkpoint",
-               batch_writer(f"{out}/lines"))
+def custom_line_source(spark: SparkSession, data_dir: str, out: str | None = None,
+                       files_per_batch: int = MAX_FILES) -> DataFrame:
+    """Feed timed lines by channel through the user-defined source into a table; return what arrived."""
+    out, feed = out or run_dir(spark, "custom_line_source"), table_path(data_dir, TIMED)
+    while True:  # a run takes one batch of files
+        stream = feed_stream(spark, feed, f"{out}/_served", max_files=files_per_batch)
+        run_stream(stream, f"{out}/_checkpoint", batch_writer(f"{out}/lines"))
+        if not is_behind(feed, f"{out}/_served"):
+            break
     schema = spark.createDataFrame([], SCHEMA).schema
     return read_batches(spark, f"{out}/lines", schema).drop("batch_id")

@@ -2,6 +2,8 @@
 and the same answer as the batch job.  Inputs are small tables built here; the word
 lines, orders and timed lines are made up for the tests."""
 
+import glob
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -11,7 +13,6 @@ from quarry.operators.joins import interval_join
 from quarry.operators.orders import combine_ranges
 from quarry.plans import clickstream, text
 from quarry.plans.orders import ingest_orders, ingested_table
-from quarry.sources.line_source import feed_stream
 from quarry.sources.streams import replay_table
 from quarry.streaming.runner import latest_per_key, read_batches, run_to_table
 from quarry.streaming.state import seeded_running_stream
@@ -148,23 +149,25 @@ def test_late_lines_are_dropped_by_the_registered_window_job(spark, scratch):
     assert sum(n for (_, word), n in counts.items() if word == "b") == 4
 
 
-def test_line_source_resumes_exactly_once(spark, scratch):
-    feed = f"{scratch}/feed"
-    out = f"{scratch}/out"
+def test_line_source_serves_late_files_once_by_channel(spark, scratch):
+    """A file that appears after younger ones, with an older time, is served too."""
+    feed, out = f"{scratch}/data/timed_lines.parquet", f"{scratch}/out"
     schema = "line_id long, channel int, line string"
-    append(spark, [(1, 1, "1000 a"), (2, 2, ""), (3, 1, " x")], schema, feed)
-
-    def run():
-        stream = feed_stream(spark, feed)
-        run_to_table(stream, f"{out}/lines", f"{out}/ck")
-
+    run = lambda: text.custom_line_source(spark, f"{scratch}/data", out, files_per_batch=2)
+    append(spark, [(9, 1, "1000 a"), (2, 2, ""), (3, 1, " x")], schema, feed)
     run()
     append(spark, [(4, 2, "2000 b v"), (0, 1, "smaller id"), (5, 3, "new channel")], schema, feed)
+    append(spark, [(7, 1, "between"), (8, 2, "y")], schema, feed)
+    append(spark, [(6, 1, "last file")], schema, feed)
+    late = max(glob.glob(f"{feed}/*.parquet"), key=os.path.getmtime)
+    os.utime(late, (1, 1))
     run()
-    run()                                            # nothing new: nothing repeated
-    got = read_batches(spark, f"{out}/lines", spark.createDataFrame([], schema).schema)
-    assert sorted(r.line_id for r in got.collect()) == [0, 1, 2, 3, 4, 5]
-    assert got.select("batch_id").distinct().count() == 2
+    got = run()                                      # nothing new: nothing repeated
+    assert sorted(r.line_id for r in got.collect()) == [0, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert len(glob.glob(f"{out}/lines/batch_id=*")) == 3
+    files = [spark.read.parquet(f).collect() for f in glob.glob(f"{out}/lines/*/*.parquet")]
+    for rows in files:                               # one task, and so one file, for each channel
+        assert len({r.channel for r in rows}) <= 1 and [r.line_id for r in rows] == sorted(r.line_id for r in rows)
 
 
 def test_windowed_watermark_drops_late_rows(spark, scratch):
