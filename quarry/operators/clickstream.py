@@ -185,6 +185,27 @@ def user_visits(views: DataFrame, silence_s: int = 1800) -> DataFrame:
                          "views", "errors", F.col("_first.url").alias("entry_url"), F.col("_last.url").alias("exit_url"))
 
 
+def page_moves(views: DataFrame, silence_s: int = 1800) -> DataFrame:
+    """``url, next_url, moves, share``: where users go from each page; ``next_url`` is null where they leave.
+
+    Views are put in order within blocks of ``silence_s`` seconds; from one block to the next only
+    the last and the first view count.  So a crawler's views are spread over many tasks.
+    """
+    silence_us = silence_s * 1_000_000
+    placed = views.withColumn("_block", floor_div(F.unix_micros(TS), silence_us))
+    within = Window.partitionBy("user_id", "_block").orderBy(TS, "seq")
+    inside = placed.select("url", F.lead("url").over(within).alias("next_url")).where("next_url is not null")
+    place = F.struct(TS, "seq", "url")
+    blocks = placed.groupBy("user_id", "_block").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    following = F.lead("_first").over(Window.partitionBy("user_id").orderBy("_block"))
+    pause = F.unix_micros(F.col(f"_next.{TS}")) - F.unix_micros(F.col(f"_last.{TS}"))
+    between = blocks.withColumn("_next", following).select(
+        F.col("_last.url").alias("url"), F.when(pause <= silence_us, F.col("_next.url")).alias("next_url"))
+    moves = inside.union(between).groupBy("url", "next_url").agg(F.count("*").alias("moves"))
+    totals = moves.groupBy("url").agg(F.sum("moves").alias("_all"))
+    return moves.join(totals, "url").select("url", "next_url", "moves", (F.col("moves") / F.col("_all")).alias("share"))
+
+
 def search_terms(url: str) -> list[str]:
     """Terms of a search url: the pieces between plus signs of its first ``q=`` part."""
     query = url.split("#", 1)[0].partition("?")[2]

@@ -80,6 +80,26 @@ def with_last_view(messages: DataFrame, views: DataFrame) -> DataFrame:
         F.col("latest.url").alias("url"))
 
 
+def conversion(messages: DataFrame, visits: DataFrame, silence_s: int = 1800) -> DataFrame:
+    """Visits, visits with an order, orders and amount by the page on which visits began.
+
+    An order belongs to the visit under way, or to one that ended at most ``silence_s`` seconds
+    before.  Orders outside all visits share one row without a page.
+    """
+    orders = order_ledger(messages).select("user_id", "amount", "first_sent")
+    keyed = visits.withColumn("user_id", F.col("user_id").cast("string"))
+    placed = latest_before(orders, keyed, "user_id", "user_id", "first_sent", ["started_at", "ended_at", "entry_url"], silence_s)
+    pause = F.unix_micros("first_sent") - F.unix_micros("latest.ended_at")
+    visit = F.when(pause <= silence_s * 1_000_000, F.struct("user_id", "latest.started_at", "latest.entry_url"))
+    bought = placed.groupBy(visit.alias("visit")).agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+    zero = F.lit(0).cast("long")
+    parts = visits.groupBy("entry_url").agg(F.count("*").alias("visits")).select(
+        "entry_url", "visits", zero.alias("buying"), zero.alias("orders"), F.lit(0.0).alias("amount"))
+    parts = parts.union(bought.select("visit.entry_url", zero, F.col("visit").isNotNull().cast("long"), "orders", "amount"))
+    return parts.groupBy("entry_url").agg(F.sum("visits").alias("visits"), F.sum("buying").alias("buying_visits"),
+                                          F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+
+
 def hourly_totals(messages: DataFrame) -> DataFrame:
     """Orders, units, amount and distinct users per UTC hour of record time."""
     orders = decode_orders(distinct_messages(messages), keep=["record_time"])

@@ -126,6 +126,11 @@ def user_visits(spark: SparkSession, data_dir: str, silence_s: int = 1800) -> Da
     return ops.user_visits(views(spark, data_dir), silence_s)
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors move from each page to each other page, or leave."""
+    return ops.page_moves(views(spark, data_dir))
+
+
 def search_term_report(spark: SparkSession, data_dir: str,
                        terms: Callable[[str], Iterable[str]] = ops.search_terms) -> DataFrame:
     """Searches and distinct users per search term; ``terms`` finds the terms of one url."""

@@ -14,7 +14,7 @@ from quarry.functions.orders import (ORDER_COLUMNS, decode_orders, distinct_mess
                                      invalid_orders, with_order_columns)
 from quarry.functions.orders import order_row_key as row_key_of
 from quarry.operators import orders as ops
-from quarry.plans.clickstream import views
+from quarry.plans.clickstream import user_visits, views
 from quarry.session import run_dir
 from quarry.sources.files import read_split, write_split_by_validity
 from quarry.sources.streams import replay_table
@@ -95,6 +95,11 @@ def order_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_last_view(messages(spark, data_dir), views(spark, data_dir))
 
 
+def visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, buying visits, orders and revenue by entry page."""
+    return ops.conversion(messages(spark, data_dir), user_visits(spark, data_dir))
+
+
 def late_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, valid messages whose record time is behind an earlier message."""
     return ops.late_order_share(messages(spark, data_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.aggregates import (GEOMETRIC_MEAN, Aggregate, aggregate_by, partial_average_sql,
+                                         register_average_salary)
 from quarry.functions.aggregates import average_salary as average_of
-from quarry.functions.aggregates import partial_average_sql, register_average_salary
 from quarry.functions.people import parse_people, parse_with_names, with_person_columns
 from quarry.operators import relational as ops
 from quarry.operators.cells import wide_to_cells
@@ -144,6 +145,18 @@ def average_salary_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.agg(average_of("salary").alias("average_salary"))
 
 
+def dept_typical_pay(spark: SparkSession, data_dir: str, typical: Aggregate = GEOMETRIC_MEAN) -> DataFrame:
+    """Staff, paid staff and typical salary of each department; ``typical`` may be any aggregate of salaries.
+
+    Names that differ in case or outer spaces are one department, as are missing names.
+    """
+    staff = _staff(spark, data_dir, ["dept", "salary"]).withColumn("dept", F.lower(F.trim("dept")))
+    counts = staff.groupBy("dept").agg(F.count("*").alias("staff"), F.count_if(F.col("salary") > 0).alias("paid"))
+    pay = aggregate_by(staff, ["dept"], ["salary"], typical, "typical_salary").withColumnRenamed("dept", "_dept")
+    return (counts.join(pay, F.col("dept").eqNullSafe(F.col("_dept")))
+            .select("dept", "staff", "paid", "typical_salary"))
+
+
 def person_text_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed persons from 'name, age' lines; bad lines go to the quarantine side."""
     out = f"{run_dir(spark, 'person_text_typed')}/people"

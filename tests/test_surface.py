@@ -105,3 +105,29 @@ def test_caller_supplies_the_row_functions(spark, sf0001):
     hidden = clickstream.view_log_pseudonyms(
         spark, sf0001, replace=lambda v: v.assign(visitor="x").drop(columns="user_id"))
     assert [r.visitor for r in hidden.select("visitor").distinct().collect()] == ["x"]
+
+
+def test_caller_defined_aggregate(spark):
+    """The range of a column, over many small tasks, with null keys and a group without values."""
+    from quarry.functions.aggregates import GEOMETRIC_MEAN, Aggregate, aggregate_by
+
+    spread = Aggregate(
+        zero=(None, None), merge=lambda a, b: tuple(f([x for x in p if x is not None], default=None) for f, p in zip((min, max), zip(a, b))),
+        reduce=lambda b, rows: spread.merge(b, (None, None) if rows.v.isna().all() else (int(rows.v.min()), int(rows.v.max()))),
+        finish=lambda b: None if b[0] is None else b[1] - b[0], buffer="low long, high long", result="long")
+    rows = [(i % 3 or None, "x" if i % 2 else None, i) for i in range(100)] + [(7, "x", None)]
+    df = spark.createDataFrame(rows, "a int, b string, v long").repartition(9)
+    got = {(r.a, r.b): r.spread for r in aggregate_by(df, ["a", "b"], ["v"], spread, "spread").collect()}
+    assert got == {(None, "x"): 96, (None, None): 96, (1, "x"): 96, (1, None): 90, (2, "x"): 90, (2, None): 96, (7, "x"): None}
+    means = [aggregate_by(df.repartition(n), ["b"], ["v"], GEOMETRIC_MEAN, "m").orderBy("b").collect() for n in (1, 5)]
+    assert means[0] == means[1]
+    assert aggregate_by(df.limit(0), ["b"], ["v"], GEOMETRIC_MEAN, "m").collect() == []
+
+
+def test_mean_of_an_empty_table_is_nan(spark, scratch):
+    import math
+
+    from quarry.plans import staff
+
+    spark.createDataFrame([], "salary long").write.parquet(f"{scratch}/staff.parquet")
+    assert [math.isnan(r[0]) for r in staff.average_salary_sql(spark, scratch).collect()] == [True]
