@@ -21,6 +21,7 @@ from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import publish
 from quarry.streaming.runner import read_batches, run_stream
+from quarry.streaming.topic_table import land_topic, topic_fields
 
 MESSAGES = "order_messages"
 DECODED = ["log_partition", "log_offset", "record_time", *ORDER_COLUMNS]
@@ -183,3 +184,11 @@ def order_schema_inference(spark: SparkSession, data_dir: str,
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("field", T.StringType()),
                            T.StructField("data_type", T.StringType())])
     return read_batches(spark, f"{out}/schemas", schema).select("batch_id", "position", "field", "data_type")
+
+
+def order_topic_table(spark: SparkSession, data_dir: str,
+                      out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Land the topic as a table with a column for each JSON field; return its contents by field."""
+    out = out or run_dir(spark, "order_topic_table")
+    land_topic(replay_table(spark, data_dir, MESSAGES, files_per_batch, columns=["topic", "log_partition", "log_offset", "value"]), out)
+    return topic_fields(spark, out)

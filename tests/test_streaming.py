@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from quarry.operators import words
 from quarry.operators.joins import interval_join
 from quarry.operators.orders import combine_ranges
-from quarry.plans import clickstream, text
+from quarry.plans import clickstream, orders, text
 from quarry.plans.orders import ingest_orders, ingested_table
 from quarry.sources.streams import replay_table
 from quarry.streaming.runner import latest_per_key, read_batches, run_to_table
 from quarry.streaming.state import seeded_running_stream
+from quarry.streaming.topic_table import topic_table
 
 T0 = datetime(2025, 6, 2, 12, 0, 0)
 TEXT_SCHEMA = "line_id long, file_name string, file_time timestamp, line_no int, line string"
@@ -238,3 +239,26 @@ def test_watermark_policy_sets_the_shared_watermark(spark, scratch):
     assert mark_min == "1970-01-01T00:03:12.000Z"      # 200 s - 8 s, from channel 2
     assert mark_max == "1970-01-01T00:16:35.000Z"      # 1000 s - 5 s, from channel 1
     assert (1, 2) in pairs_min and (1, 2) in pairs_max
+
+
+def test_topic_table_gains_columns(spark, scratch):
+    """Made-up messages: a field turns up late, one changes its type, one batch has no object at all."""
+    table, out = f"{scratch}/data/order_messages.parquet", f"{scratch}/out"
+    message = lambda offset, value: ("t", 0, offset, T0, value)
+    batches = [
+        [message(1, '{"id": 1, "n": 1, "Id": "x", "topic": true}'), message(2, "12"), message(2, "12"), message(3, None)],
+        [message(4, "{'id': 2, 'n': 1.50, 'tags': ['a', 'it\\'s \"b\"'], 'more': {'k' : [1.0, null]}}"), message(1, '{"id": 1, "n": 1, "Id": "x", "topic": true}')],
+        [message(5, "no object")],
+        [message(6, '{"id": "text", "n": null, "tags": []}'), message(7, "{}")]]
+    for rows in batches:
+        append(spark, rows, ORDER_SCHEMA, table)
+        got = orders.order_topic_table(spark, f"{scratch}/data", out, files_per_batch=1)
+    assert sorted(tuple(r)[2:] for r in got.collect()) == sorted([
+        (1, "id", "string", "1"), (1, "n", "double", "1"), (1, "Id", "string", "x"), (1, "topic", "boolean", "true"),
+        (4, "id", "string", "2"), (4, "n", "double", "1.50"), (4, "tags", "array<string>", '["a","it\'s \\"b\\""]'),
+        (4, "more", "string", '{"k":[1.0,null]}'), (6, "id", "string", "text"), (6, "tags", "array<string>", "[]")])
+    wide = {r.log_offset: r.asDict() for r in topic_table(spark, out).collect()}
+    assert sorted(wide) == [1, 4, 6, 7] and wide[4]["tags"] == ["a", 'it\'s "b"'] and wide[1]["n"] == 1.0
+    assert wide[1]["topic_"] is True and {wide[1]["Id"], wide[1]["id_"]} == {"x", "1"}
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("log_offset").collect()
+    assert sorted(r.log_offset for r in quarantined) == [2, 3, 5]
