@@ -30,9 +30,19 @@ def seeded_snapshot(counts: DataFrame, seeds: DataFrame, weight: int = 1) -> Dat
     return joined.select("word", total.alias("total"))
 
 
+def occurrences(lines: DataFrame) -> DataFrame:
+    """``file_time, line_id, position, word`` for every word of the lines."""
+    return tokenize(lines, id_cols=["file_time", "line_id"])
+
+
 def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1,
                           block_lines: int = 1 << 16) -> DataFrame:
-    """One row per word occurrence with its running total.
+    """One row per word occurrence with its running total: ``line_id, position, word, total``."""
+    return running_totals(occurrences(lines), seeds, weight, block_lines).drop("file_time")
+
+
+def running_totals(occ: DataFrame, seeds: DataFrame, weight: int = 1, block_lines: int = 1 << 16) -> DataFrame:
+    """``file_time, line_id, position, word, total`` for occurrences of words.
 
     Occurrences are ordered by (file_time, line_id, position).  The k-th occurrence of a
     word gets ``seed + weight * k``.  A frequent word may make up a fifth of all text and
@@ -42,8 +52,7 @@ def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1,
     of a word gives each block its offset, and a window inside each block ranks the
     occurrences there.  No task holds more than one block of one word.
     """
-    occ = tokenize(lines, id_cols=["file_time", "line_id"]).withColumn(
-        "_lines", F.floor(F.col("line_id") / F.lit(block_lines)).cast("long"))
+    occ = occ.withColumn("_lines", F.floor(F.col("line_id") / F.lit(block_lines)).cast("long"))
     block = Window.partitionBy("word", "file_time", "_lines")
     ranked = (occ.withColumn("_k", F.row_number().over(block.orderBy("line_id", "position")))
               .withColumn("_n", F.count("*").over(block)))
@@ -60,7 +69,7 @@ def seeded_running_totals(lines: DataFrame, seeds: DataFrame, weight: int = 1,
     on = (F.col("word").eqNullSafe(F.col("_w")) & F.col("file_time").eqNullSafe(F.col("_t"))
           & F.col("_lines").eqNullSafe(F.col("_l")))
     total = F.col("_start") + F.lit(weight) * F.col("_k")
-    return ranked.join(offsets, on).select("line_id", "position", "word", total.alias("total"))
+    return ranked.join(offsets, on).select("file_time", "line_id", "position", "word", total.alias("total"))
 
 
 def windowed_counts(events: DataFrame, size_s: int = 10, slide_s: int = 5, ts: str = "event_time",

@@ -72,6 +72,21 @@ def test_seeded_state_stream_matches_batch_across_restart(spark, scratch):
     assert sorted(hello) == [7, 9, 11, 13, 15, 17]
 
 
+def test_seeded_totals_do_not_depend_on_batches(spark, scratch):
+    """The youngest file comes first, and one batch has lines on both sides of earlier ones."""
+    table = f"{scratch}/data/text_lines.parquet"
+    seeds = spark.createDataFrame([("hello", 5), ("unseen", 9)], "word string, total int")
+    stream = lambda: replay_table(spark, f"{scratch}/data", "text_lines", columns=["line_id", "file_time", "line"],
+                                  max_files_per_trigger=1)
+    parts = [text_rows(30, FILE1, 4), text_rows(10, FILE2, 2), text_rows(1, FILE1, 1) + text_rows(40, FILE2, 5),
+             text_rows(20, ["hello new", "hello world"], 3), text_rows(50, ["other"], 6)]
+    for rows in parts:
+        append(spark, rows, TEXT_SCHEMA, table)
+        got = seeded_running_stream(stream(), seeds, f"{scratch}/out", weight=2)
+        want = words.seeded_running_totals(spark.read.parquet(table), seeds, weight=2)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 ORDER_SCHEMA = "topic string, log_partition int, log_offset long, record_time timestamp, value string"
 
 
