@@ -7,10 +7,13 @@ restart; the socket reader is for development only.
 
 from __future__ import annotations
 
+import functools
 import posixpath
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.sources.tables import is_file, table_path
 
@@ -45,6 +48,39 @@ def replay_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def replay_in_order(rows: DataFrame, folder: str, by: list[str], all_at_once: bool = False) -> DataFrame:
+    """Replay a table as a stream with one micro-batch for each value of ``by``, in their order.
+
+    A file stream takes the file with the oldest modification time first, whatever is in it.  So
+    the rows are written to ``folder`` with one file for each value, and the files are dated in
+    the order of the values, which needs a file system that keeps given times (object stores
+    do not).  With ``all_at_once`` everything arrives in one micro-batch.
+    """
+    spark = rows.sparkSession
+    values = rows.select(*by).distinct()  # one row for each micro-batch
+    numbered = values.select(*[F.col(c).alias(f"_{c}") for c in by],
+                             (F.row_number().over(Window.orderBy(*by)) - 1).alias("_batch"))
+    same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+    batches = max(1, values.count())
+    rows.join(numbered, same).repartitionById(batches, "_batch").select(*rows.columns).write.parquet(folder)
+    date_in_order(spark, folder)
+    reader = spark.readStream.schema(rows.schema)
+    return (reader if all_at_once else reader.option("maxFilesPerTrigger", 1)).parquet(folder)
+
+
+def date_in_order(spark: SparkSession, folder: str) -> None:
+    """Give the data files of a folder modification times that rise with their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((f.getPath() for f in files.listStatus(path) if f.getPath().getName().startswith("part-")),
+                   key=lambda p: int(p.getName().split("-")[1]))
+    now = int(time.time() * 1000)
+    for number, part in enumerate(parts):
+        files.setTimes(part, now + number, -1)
+        if files.getFileStatus(part).getModificationTime() != now + number:
+            raise ValueError(f"the file system of {folder} does not keep modification times")
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Read text lines from a TCP peer (``line``).  Not replayable: development only."""
     return (spark.readStream.format("socket").option("host", host).option("port", port)

@@ -13,7 +13,7 @@ from quarry.operators.joins import interval_join
 from quarry.operators.orders import combine_ranges
 from quarry.plans import clickstream, orders, text
 from quarry.plans.orders import ingest_orders, ingested_table
-from quarry.sources.streams import replay_table
+from quarry.sources.streams import replay_in_order, replay_table
 from quarry.streaming.runner import latest_per_key, read_batches, run_to_table
 from quarry.streaming.state import seeded_running_stream
 from quarry.streaming.topic_table import topic_table
@@ -87,6 +87,17 @@ def test_seeded_totals_do_not_depend_on_batches(spark, scratch):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_replay_follows_a_column_not_the_files(spark, scratch):
+    """Younger rows are written first, and one value is spread over both files."""
+    table = f"{scratch}/table"
+    append(spark, [(3, "x"), (2, "b"), (10, "y")], "step int, v string", table)
+    append(spark, [(1, "a"), (2, "c"), (None, "first")], "step int, v string", table)
+    stream = replay_in_order(spark.read.parquet(table), f"{scratch}/staged", ["step"])
+    run_to_table(stream, f"{scratch}/out", f"{scratch}/ck")
+    rows = read_batches(spark, f"{scratch}/out", stream.schema).orderBy("batch_id", "v").collect()
+    assert [(r.batch_id, r.v) for r in rows] == [(0, "first"), (1, "a"), (2, "b"), (2, "c"), (3, "x"), (4, "y")]
+
+
 ORDER_SCHEMA = "topic string, log_partition int, log_offset long, record_time timestamp, value string"
 
 
