@@ -242,20 +242,47 @@ def pseudonymizer(secret: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return replace
 
 
+def traffic_panes(views: DataFrame) -> DataFrame:
+    """Partial counts from which the board is made: ``kind, pane, key, views, errors``.
+
+    Urls and zip codes are counted per two seconds, users per second.  Counts of the same pane can
+    be added up, whatever batches they come from.
+    """
+    part = lambda kind, pane, key, error: F.struct(
+        F.lit(kind).alias("kind"), pane.alias("pane"), F.col(key).cast("string").alias("key"), F.lit(1).cast("long").alias("views"),
+        error.cast("long").alias("errors"))
+    two, one = pane_of(TS, 30, 2), pane_of(TS, 15, 2, 1)
+    parts = F.array(part("url", two, "url", F.lit(0)), part("zip", two, "zip_code", F.col("status") != 200),
+                    part("user", one, "user_id", F.lit(0)))
+    return merged_panes(views.select(F.inline(parts)))
+
+
+def merged_panes(panes: DataFrame) -> DataFrame:
+    """Add up the counts of equal panes."""
+    return panes.groupBy("kind", "pane", "key").agg(F.sum("views").alias("views"), F.sum("errors").alias("errors"))
+
+
+def board_of(panes: DataFrame, known: DataFrame) -> DataFrame:
+    """The board that :func:`traffic_board` describes, from partial counts."""
+    windows = lambda kind, *window: spread_panes(panes.where(F.col("kind") == kind).drop("kind"), *window, pane_col="pane")
+    urls = windows("url", 10, 2).groupBy("window_end", "key").agg(F.sum("views").alias("views"))
+    top = F.min(F.struct((-F.col("views")).alias("n"), "key"))["key"]
+    pages = urls.groupBy("window_end").agg(F.sum("views").alias("views"), top.alias("top_url"))
+    listed = known.select(F.col("user_id").cast("string").alias("key")).distinct().withColumn("_known", F.lit(1))
+    seen = windows("user", 15, 2, 1).select("window_end", "key").distinct().join(listed, "key", "left")
+    users = seen.groupBy("window_end").agg(F.count("*").alias("active_users"), F.count("_known").alias("known_users"))
+    zips = windows("zip", 30, 2).groupBy("window_end", "key").agg(F.sum("views").alias("views"), F.sum("errors").alias("errors"))
+    failing = zips.groupBy("window_end").agg(F.count_if(F.col("errors") * 20 >= F.col("views")).alias("error_zips"))
+    board = failing.join(pages, "window_end", "left").join(users, "window_end", "left")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return board.select(F.col("window_end").alias("tick"), count("views"), "top_url", count("active_users"),
+                        count("known_users"), "error_zips")
+
+
 def traffic_board(views: DataFrame, known: DataFrame) -> DataFrame:
     """One row per tick, a multiple of two seconds, that has a view in the 30 s before it.
 
     ``views`` and ``top_url`` cover 10 s, ``active_users`` and ``known_users`` 15 s, and
     ``error_zips`` counts the zip codes flagged over 30 s.
     """
-    top = F.min(F.struct((-F.col("views")).alias("n"), "url"))["url"]
-    pages = views_per_url(views, 10, 2).groupBy("window_end").agg(F.sum("views").alias("views"), top.alias("top_url"))
-    listed = known.select("user_id").distinct().withColumn("_known", F.lit(1))
-    seen = views.select(pane_of(TS, 15, 2, 1).alias("_pane"), "user_id").distinct().join(listed, "user_id", "left")
-    users = spread_panes(seen, 15, 2, 1).distinct().groupBy("window_end").agg(
-        F.count("*").alias("active_users"), F.count("_known").alias("known_users"))
-    zips = error_rate_per_zip(views, 30, 2).groupBy("window_end").agg(F.count_if("flagged").alias("error_zips"))
-    board = zips.join(pages, "window_end", "left").join(users, "window_end", "left")
-    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
-    return board.select(F.col("window_end").alias("tick"), count("views"), "top_url", count("active_users"),
-                        count("known_users"), "error_zips")
+    return board_of(traffic_panes(views), known)

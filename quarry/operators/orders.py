@@ -44,8 +44,8 @@ def order_cells(orders: DataFrame) -> DataFrame:
 
 def newest_order_cells(cells: DataFrame) -> DataFrame:
     """Resolve cells written by several messages: the greatest (partition, offset) wins."""
-    winner = F.max_by(F.col("value"), F.struct(*POSITION))
-    return cells.groupBy("row_key", "family", "qualifier").agg(winner.alias("value"))
+    winner = F.max(F.struct(*POSITION, "value")).alias("_cell")
+    return cells.groupBy("row_key", "family", "qualifier").agg(winner).select("row_key", "family", "qualifier", "_cell.*")
 
 
 def category_totals(messages: DataFrame) -> DataFrame:

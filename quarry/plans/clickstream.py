@@ -148,8 +148,11 @@ def view_log_pseudonyms(spark: SparkSession, data_dir: str, secret: str = "chang
 
 
 def live_traffic_board(spark: SparkSession, data_dir: str, out: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Traffic, top page, active and known users and failing zip codes every two seconds, as a stream."""
+                       files_per_batch: int | None = None, lateness_s: int = 600) -> DataFrame:
+    """Traffic, top page, active and known users and failing zip codes every two seconds, as a stream.
+
+    Ticks are published ``lateness_s`` seconds behind the newest view, so views may be as late as that.
+    """
     known = read_table(spark, data_dir, "known_users", ["user_id"])
     log = replay_table(spark, data_dir, "view_log", files_per_batch, columns=LOG)
-    return live_board(log, known, out or run_dir(spark, "live_traffic_board"))
+    return live_board(log, known, out or run_dir(spark, "live_traffic_board"), lateness_s)

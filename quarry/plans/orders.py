@@ -20,6 +20,7 @@ from quarry.sources.files import read_split, write_split_by_validity
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import publish
+from quarry.streaming.compaction import compact, read_merged
 from quarry.streaming.runner import read_batches, run_stream
 from quarry.streaming.topic_table import land_topic, topic_fields
 
@@ -123,9 +124,11 @@ def ingest_orders(spark: SparkSession, stream: DataFrame, out: str) -> None:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = distinct_messages(batch).persist()
-        invalid_orders(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        cells = ops.order_cells(ops.keyed_orders(batch))
+        batch = with_order_columns(distinct_messages(batch)).persist()  # each message is decoded once
+        (batch.where(~F.col("valid")).select("topic", "log_partition", "log_offset", "record_time", "value")
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        valid = batch.where("valid").withColumn("row_key", row_key_of(F.col("user_id"), F.col("record_time")))
+        cells = ops.order_cells(valid)
         cells.write.mode("overwrite").parquet(f"{out}/cells/batch_id={batch_id}")
         ops.offset_ranges(batch).write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
         batch.unpersist()
@@ -142,7 +145,12 @@ CELL_SCHEMA = T.StructType([
 
 def ingested_table(spark: SparkSession, out: str) -> DataFrame:
     """The order table as readers see it: the newest write of every cell."""
-    return ops.newest_order_cells(read_batches(spark, f"{out}/cells", CELL_SCHEMA))
+    return read_merged(spark, f"{out}/cells", CELL_SCHEMA, ops.newest_order_cells)
+
+
+def compact_orders(spark: SparkSession, out: str) -> None:
+    """Fold the batches ingested so far into one table in the order of row keys."""
+    compact(spark, f"{out}/cells", CELL_SCHEMA, ops.newest_order_cells, ["row_key", "family", "qualifier"])
 
 
 def order_ingest_upsert(spark: SparkSession, data_dir: str,
@@ -150,6 +158,7 @@ def order_ingest_upsert(spark: SparkSession, data_dir: str,
     """Stream the topic from its earliest offset into the order table; return its cells."""
     out = out or run_dir(spark, "order_ingest_upsert")
     ingest_orders(spark, replay_table(spark, data_dir, MESSAGES, files_per_batch), out)
+    compact_orders(spark, out)
     return ingested_table(spark, out).select("row_key", "family", "qualifier", "value")
 
 

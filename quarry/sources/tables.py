@@ -27,3 +27,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.getFileStatus(hpath).isFile()
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write Spark has marked as a success."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    marker = lambda found: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(found, "_SUCCESS")
+    return [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory() and files.exists(marker(f.getPath()))]

@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 
 from quarry.functions.json_fields import column_type, json_fields
 from quarry.functions.orders import MESSAGE_KEY
+from quarry.streaming.delivery import POSITION, first_deliveries
 from quarry.streaming.runner import run_stream
 
 # A topic with more fields than this is no table; the job stops rather than write it.
 MAX_COLUMNS = 5000
-POSITION = "topic string, log_partition int, log_offset long"
 COLUMNS = "field string, name string, kinds array<string>"
 
 
@@ -77,22 +77,6 @@ def _schema(columns: list[Field]) -> T.StructType:
     return schema.add("_sent", T.MapType(T.StringType(), T.StringType())).add("batch_id", "long")
 
 
-def _unseen(messages: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """The messages that no earlier batch has taken.
-
-    Only those at or below the highest offset taken so far are looked up, which is none
-    unless the topic delivers messages again.
-    """
-    spark = messages.sparkSession
-    taken = spark.read.schema(f"{POSITION}, batch_id long").parquet(f"{out}/taken").where(F.col("batch_id") < batch_id)
-    highest = taken.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("_top"))
-    marked = messages.join(highest, ["topic", "log_partition"], "left")
-    again = marked.where("log_offset <= _top").select(*MESSAGE_KEY)
-    if again.isEmpty():
-        return messages
-    return messages.join(taken.join(again, MESSAGE_KEY, "left_semi"), MESSAGE_KEY, "left_anti")
-
-
 def land_topic(messages: DataFrame, out: str) -> None:
     """Run a stream of ``topic, log_partition, log_offset, value`` into the table under ``out``.
 
@@ -101,8 +85,7 @@ def land_topic(messages: DataFrame, out: str) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select(*MESSAGE_KEY, "value").distinct()
-        new = _unseen(new, out, batch_id) if batch_id else new
+        new = first_deliveries(batch.select(*MESSAGE_KEY, "value"), f"{out}/taken", batch_id)
         save = lambda df, part: df.write.mode("overwrite").parquet(f"{out}/{part}/batch_id={batch_id}")
         parsed = new.withColumn("fields", json_fields("value")).persist()
         save(parsed.select(*MESSAGE_KEY), "taken")

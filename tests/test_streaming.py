@@ -120,13 +120,22 @@ def test_order_ingest_resumes_without_loss_or_repeats(spark, scratch):
     append(spark, second, ORDER_SCHEMA, table)
     ingest_orders(spark, replay_table(spark, f"{scratch}/data", "order_messages"), out)
     cells = {(r.row_key, r.qualifier): r.value for r in ingested_table(spark, out).collect()}
+    for _ in range(2):                               # compacted or not, the table is the same
+        orders.compact_orders(spark, out)
+        assert {(r.row_key, r.qualifier): r.value for r in ingested_table(spark, out).collect()} == cells
+    os.remove(f"{out}/cells_compacted/upto=1/_SUCCESS")  # as if the compaction had crashed
+    assert {(r.row_key, r.qualifier): r.value for r in ingested_table(spark, out).collect()} == cells
+    orders.compact_orders(spark, out)
+    append(spark, [order(9, "7", "a3", ms=1)], ORDER_SCHEMA, table)
+    ingest_orders(spark, replay_table(spark, f"{scratch}/data", "order_messages"), out)
+    assert "a3" in {r.value for r in ingested_table(spark, out).collect()}
     key7 = "7" + str(9223372036854775807 - int(T0.timestamp() * 1000) - 1)
     assert cells[(key7, "order_id")] == "a2"
     assert len(cells) == 6 * 3                     # users 7, 8 and 12
     quarantined = spark.read.parquet(f"{out}/quarantine").select("log_offset").collect()
     assert sorted(r.log_offset for r in quarantined) == [3, 5]
     audit = combine_ranges(spark.read.parquet(f"{out}/audit")).first()
-    assert (audit.from_offset, audit.until_offset, audit.records, audit.gaps) == (1, 7, 6, 0)
+    assert (audit.from_offset, audit.until_offset, audit.records, audit.gaps) == (1, 10, 7, 2)
 
 
 def test_board_publishes_each_tick_once_across_restarts(spark, scratch):
@@ -136,7 +145,7 @@ def test_board_publishes_each_tick_once_across_restarts(spark, scratch):
     table, schema = f"{scratch}/data/view_log.parquet", "seq long, arrived_at timestamp, line string"
     rows = [(i, T0 + timedelta(milliseconds=700 * i + (60_000 if i > 70 else 0)),
              f"/p{i % 3}\t{404 if i % 7 == 0 else 200}\t{i % 4}\t{i % 5}" if i % 11 else "broken") for i in range(100)]
-    run = lambda: clickstream.live_traffic_board(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1)
+    run = lambda: clickstream.live_traffic_board(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1, lateness_s=4)
     append(spark, rows[:30], schema, table)
     append(spark, rows[30:50], schema, table)
     assert run().count() > 10
@@ -146,7 +155,12 @@ def test_board_publishes_each_tick_once_across_restarts(spark, scratch):
     views = clickstream.views(spark, f"{scratch}/data")
     whole = clickstream.ops.traffic_board(views, spark.createDataFrame(known, "user_id int, name string"))
     assert got == sorted(map(tuple, whole.collect()))
-    assert spark.read.parquet(f"{scratch}/out/ticks").select("batch_id").distinct().count() == 4
+    published = spark.read.parquet(f"{scratch}/out/ticks")
+    assert published.select("batch_id").distinct().count() == 4
+    assert published.count() == published.select("tick").distinct().count() > 30
+    # Panes expire: the last batch keeps fewer than the views before the pause gave.
+    kept = spark.read.parquet(f"{scratch}/out/panes").groupBy("batch_id").agg(F.min("pane")).orderBy("batch_id").collect()
+    assert kept[-1][1] > kept[0][1]
 
 
 def test_board_counts_views_from_files_in_any_order(spark, scratch):
@@ -155,12 +169,15 @@ def test_board_counts_views_from_files_in_any_order(spark, scratch):
     table, schema = f"{scratch}/data/view_log.parquet", "seq long, arrived_at timestamp, line string"
     rows = [(i, T0 + timedelta(seconds=3 * i), f"/p{i % 3}\t{404 if i % 7 == 0 else 200}\t{i % 4}\t{i % 5}")
             for i in range(90)]
-    for part in ([(0, T0, "broken")], rows[60:], rows[:20], rows[20:60:2], rows[21:60:2]):
+    for part in ([(0, T0, "broken")], rows[60:], rows[:20], rows[20:60:2], rows[21:60:2],
+                 [(90, T0 + timedelta(seconds=600), "/p0\t200\t1\t1")]):
         append(spark, part, schema, table)
-        got = clickstream.live_traffic_board(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1)
+        got = clickstream.live_traffic_board(spark, f"{scratch}/data", f"{scratch}/out", files_per_batch=1, lateness_s=270)
     whole = clickstream.ops.traffic_board(clickstream.views(spark, f"{scratch}/data"),
                                           spark.createDataFrame([(1,)], "user_id int"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+    published = spark.read.parquet(f"{scratch}/out/ticks")
+    assert published.count() == published.select("tick").distinct().count() > 0
 
 
 def test_late_lines_are_dropped_by_the_registered_window_job(spark, scratch):
