@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.common import floor_div
-from quarry.functions.orders import (MESSAGE_KEY, ORDER_COLUMNS, decode_orders, distinct_messages, order_row_key,
+from quarry.functions.orders import (MESSAGE_KEY, ORDER_COLUMNS, decode_orders, distinct_messages,
                                      with_order_columns)
 from quarry.operators.joins import latest_before
 from quarry.operators.windows import tumbling_start
@@ -28,12 +28,6 @@ ORDER_CELLS = [
 POSITION = ["log_partition", "log_offset"]
 
 
-def keyed_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders with their newest-first ``row_key`` and log position."""
-    orders = decode_orders(messages, with_amount_text=True)
-    return orders.withColumn("row_key", order_row_key(F.col("user_id"), F.col("record_time")))
-
-
 def order_cells(orders: DataFrame) -> DataFrame:
     """Six cells per keyed order: ``row_key, family, qualifier, value`` plus log position."""
     cells = F.array(*[F.struct(F.lit(fam).alias("family"), F.lit(q).alias("qualifier"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.orders import (ORDER_COLUMNS, decode_orders, distinct_messages, encode_order,
-                                     invalid_orders, with_order_columns)
+                                     with_order_columns)
 from quarry.functions.orders import order_row_key as row_key_of
 from quarry.operators import orders as ops
 from quarry.plans.clickstream import user_visits, views
@@ -21,6 +21,7 @@ from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import publish
 from quarry.streaming.compaction import compact, read_merged
+from quarry.streaming.minutes import follow_users
 from quarry.streaming.runner import read_batches, run_stream
 from quarry.streaming.topic_table import land_topic, topic_fields
 
@@ -201,3 +202,12 @@ def order_topic_table(spark: SparkSession, data_dir: str,
     out = out or run_dir(spark, "order_topic_table")
     land_topic(replay_table(spark, data_dir, MESSAGES, files_per_batch, columns=["topic", "log_partition", "log_offset", "value"]), out)
     return topic_fields(spark, out)
+
+
+def known_user_minutes(spark: SparkSession, data_dir: str,
+                       out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """What each known user views and orders per minute, from the log and the topic as running streams."""
+    log = replay_table(spark, data_dir, "view_log", files_per_batch, columns=["arrived_at", "line"])
+    topic = replay_table(spark, data_dir, MESSAGES, files_per_batch)
+    known = read_table(spark, data_dir, "known_users", ["user_id", "name"])
+    return follow_users(log, topic, known, out or run_dir(spark, "known_user_minutes"))

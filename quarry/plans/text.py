@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import jvm_token_count, tokenize
 from quarry.functions.timed import decode_timed_lines, with_timed_columns
@@ -15,6 +18,7 @@ from quarry.sources.files import read_split, read_text_files, write_split_by_val
 from quarry.sources.line_source import MAX_FILES, SCHEMA, feed_stream, is_behind
 from quarry.sources.streams import replay_table
 from quarry.sources.tables import read_table, table_path
+from quarry.streaming.compaction import read_merged
 from quarry.streaming.runner import batch_writer, latest_batch, latest_per_key, read_batches, run_stream, run_to_table
 from quarry.streaming.state import seeded_running_stream
 
@@ -60,21 +64,34 @@ def grep_lines(spark: SparkSession, data_dir: str, needle: str = "the") -> DataF
     return lines.where(F.col("line").contains(needle))
 
 
-def union_grep(streams: list[DataFrame], needle: str = "the", batch_s: int = 1) -> DataFrame:
-    """Union line streams (keeping repeats) and count lines and matches per arrival batch."""
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s)
-    return (union.groupBy(tumbling_start("received_at", batch_s).alias("batch_start"))
-            .agg(F.count("*").alias("lines"),
-                 F.count_if(F.col("line").contains(needle)).alias("matches")))
+def matches_per_batch(lines: DataFrame, needle: str = "the", batch_s: int = 1) -> DataFrame:
+    """Lines and those containing ``needle`` per arrival batch of ``batch_s`` seconds."""
+    return (lines.groupBy(tumbling_start("received_at", batch_s).alias("batch_start"))
+            .agg(F.count("*").alias("lines"), F.count_if(F.col("line").contains(needle)).alias("matches")))
+
+
+def union_grep(streams: list[DataFrame], out: str, needle: str = "the", batch_s: int = 1) -> DataFrame:
+    """Unite running line streams, repeats included, and count lines and matches per arrival batch.
+
+    The streams may start at different times.  Each micro-batch writes its own counts, which
+    readers add up, so a stream that lags behind still counts in the right batch.  Rerun with the
+    same ``out`` to resume.
+    """
+    union = functools.reduce(DataFrame.unionByName, [s.select("received_at", "line") for s in streams])
+    run_stream(union, f"{out}/_checkpoint", batch_writer(f"{out}/counts", lambda b: matches_per_batch(b, needle, batch_s)))
+    summed = lambda counts: counts.groupBy("batch_start").agg(F.sum("lines").alias("lines"), F.sum("matches").alias("matches"))
+    schema = T.StructType.fromDDL("batch_start timestamp, lines long, matches long")
+    return read_merged(union.sparkSession, f"{out}/counts", schema, summed)
 
 
-def multi_stream_grep(spark: SparkSession, data_dir: str, needle: str = "the",
-                      channels: tuple[int, ...] | None = None) -> DataFrame:
-    """Lines and matches per one-second batch of the union of all channels, or of ``channels``."""
-    lines = _timed(spark, data_dir, ["channel", "received_at", "line"])
-    return union_grep([lines.where(F.col("channel").isin(*channels)) if channels else lines], needle)
+def multi_stream_grep(spark: SparkSession, data_dir: str, needle: str = "the", channels: tuple[int, ...] | None = None,
+                      out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Lines and matches per one-second batch of the union of all channels, or of ``channels``; each is a stream."""
+    if channels is None:
+        channels = [r.channel for r in _timed(spark, data_dir, ["channel"]).distinct().collect()]
+    feed = lambda: replay_table(spark, data_dir, TIMED, files_per_batch, columns=["channel", "received_at", "line"])
+    streams = [feed().where(F.col("channel") == channel) for channel in channels] or [feed()]
+    return union_grep(streams, out or run_dir(spark, "multi_stream_grep"), needle)
 
 
 def text_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from quarry.operators.orders import combine_ranges
 from quarry.plans import clickstream, orders, text
 from quarry.plans.orders import ingest_orders, ingested_table
 from quarry.sources.streams import replay_in_order, replay_table
+from quarry.streaming.minutes import compact_minutes
 from quarry.streaming.runner import latest_per_key, read_batches, run_to_table
 from quarry.streaming.state import seeded_running_stream
 from quarry.streaming.topic_table import topic_table
@@ -305,3 +306,36 @@ def test_topic_table_gains_columns(spark, scratch):
     assert wide[1]["topic_"] is True and {wide[1]["Id"], wide[1]["id_"]} == {"x", "1"}
     quarantined = spark.read.parquet(f"{out}/quarantine").select("log_offset").collect()
     assert sorted(r.log_offset for r in quarantined) == [2, 3, 5]
+
+
+def test_known_users_across_two_streams(spark, scratch):
+    """The topic starts after the log and delivers a message twice; all rows are made up."""
+    data, out = f"{scratch}/data", f"{scratch}/out"
+    spark.createDataFrame([(7, "b"), (7, "a"), (8, None)], "user_id int, name string").write.parquet(f"{data}/known_users.parquet")
+    view = lambda seq, s, user, status=200: (seq, T0 + timedelta(seconds=s), f"/p\t{status}\t1\t{user}")
+    log = "seq long, arrived_at timestamp, line string"
+    append(spark, [], ORDER_SCHEMA, f"{data}/order_messages.parquet")
+    append(spark, [view(1, 1, 7), view(2, 61, 7, 500), view(3, 2, 9)], log, f"{data}/view_log.parquet")
+    orders.known_user_minutes(spark, data, out, files_per_batch=1)
+    append(spark, [order(1, "7", "x"), order(2, "07", "y")], ORDER_SCHEMA, f"{data}/order_messages.parquet")
+    append(spark, [order(1, "7", "x"), order(3, "8", "z")], ORDER_SCHEMA, f"{data}/order_messages.parquet")
+    append(spark, [view(4, 3, 7)], log, f"{data}/view_log.parquet")
+    got = sorted(tuple(r) for r in orders.known_user_minutes(spark, data, out, files_per_batch=1).collect())
+    minute = T0 + timedelta(minutes=1)
+    assert got == [(T0, 7, "a", 2, 0, 1, 10.5), (T0, 8, None, 0, 0, 1, 10.5), (minute, 7, "a", 1, 1, 0, 0.0)]
+    compact_minutes(spark, out)
+    assert sorted(map(tuple, orders.known_user_minutes(spark, data, out).collect())) == got
+
+
+def test_united_streams_may_start_at_different_times(spark, scratch):
+    schema = "received_at timestamp, line string"
+    lines = {name: [(T0 + timedelta(milliseconds=400 * i), f"{'the' if i % 3 else 'no'} {name}") for i in range(20)] for name in "ab"}
+    feed = lambda name: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/{name}")
+    append(spark, [], schema, f"{scratch}/b")
+    for part in (slice(0, 9), slice(9, 20)):
+        append(spark, lines["a"][part], schema, f"{scratch}/a")
+        text.union_grep([feed("a"), feed("b")], f"{scratch}/out")
+    append(spark, lines["b"], schema, f"{scratch}/b")
+    got = text.union_grep([feed("a"), feed("b")], f"{scratch}/out")
+    want = text.matches_per_batch(spark.createDataFrame(lines["a"] + lines["b"], schema))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
