@@ -15,13 +15,14 @@ inclusive time condition still lets watermarks evict join state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.common import floor_div
 
 MICROS = 1_000_000
+LAST = (1 << 63) - 1
 
 
 def interval_join(a: DataFrame, b: DataFrame, key_a: str, key_b: str, t_a: str, t_b: str,
@@ -30,12 +31,18 @@ def interval_join(a: DataFrame, b: DataFrame, key_a: str, key_b: str, t_a: str,
     bucket_s = bucket_s or max(1, int(upper_s - lower_s) + 1)
     bucket_us = bucket_s * MICROS
     a_b = a.withColumn("_bucket_a", floor_div(F.unix_micros(F.col(t_a)), bucket_us))
-    lo = floor_div(F.unix_micros(F.col(t_b)) + F.lit(int(lower_s * MICROS)), bucket_us)
-    hi = floor_div(F.unix_micros(F.col(t_b)) + F.lit(int(upper_s * MICROS)), bucket_us)
+    # Times near the largest timestamp are legal, so nothing is added to them unchecked.
+    shifted = lambda seconds: F.coalesce(F.try_add(F.unix_micros(F.col(t_b)), F.lit(int(seconds * MICROS))), F.lit(LAST))
+    lo, hi = floor_div(shifted(lower_s), bucket_us), floor_div(shifted(upper_s), bucket_us)
     b_b = b.withColumn("_bucket_b", F.explode(F.sequence(lo, hi)))
+
+    def not_before(later: str, earlier: str, seconds: float) -> Column:
+        """``later >= earlier + seconds``, with the distance taken from one side instead of added to the other."""
+        shift = lambda column, by: F.col(column) + F.expr(f"INTERVAL {by} SECONDS")
+        return (F.col(later) >= shift(earlier, seconds)) if seconds <= 0 else (shift(later, -seconds) >= F.col(earlier))
+
     cond = ((F.col(key_a) == F.col(key_b)) & (F.col("_bucket_a") == F.col("_bucket_b"))
-            & (F.col(t_a) >= F.col(t_b) + F.expr(f"INTERVAL {lower_s} SECONDS"))
-            & (F.col(t_a) <= F.col(t_b) + F.expr(f"INTERVAL {upper_s} SECONDS")))
+            & not_before(t_a, t_b, lower_s) & not_before(t_b, t_a, -upper_s))
     return a_b.join(b_b, cond, "inner").drop("_bucket_a", "_bucket_b")
 
 

@@ -243,6 +243,16 @@ def test_interval_join_bounds_are_inclusive(spark):
     assert got == [0, 3000]
 
 
+def test_interval_join_takes_the_largest_times(spark, scratch):
+    """One line with a time near the end of all timestamps is valid and does not end the job."""
+    schema = "line_id long, channel int, received_at timestamp, line string"
+    lines = [(1, 1, T0, "9223372036854775 k a"), (2, 2, T0, "9223372036854774 k b"), (3, 1, T0, "5000 k a"), (4, 2, T0, "2000 k b"),
+             (5, 2, T0, "1999 k b"), (6, 2, T0, "5001 k b")]
+    append(spark, lines, schema, f"{scratch}/data/timed_lines.parquet")
+    pairs = text.channel_interval_join(spark, f"{scratch}/data").select("line_id1", "line_id2")
+    assert sorted(tuple(r) for r in pairs.collect()) == [(1, 2), (3, 4)]
+
+
 def _join_with_policy(spark, scratch, policy):
     from quarry.functions.timed import decode_timed_lines
 
