@@ -40,6 +40,8 @@ MAX_WORDS = 3
 MIN_COUNT = 10
 ABSORBED = 50
 TOP = 2000
+# Groups in which the phrases of a language are ranked first.
+GROUPS = 64
 # Characters whose stripes are built together.
 SLICE = 8_000_000
 
@@ -88,8 +90,8 @@ def _groups(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
 
 
-def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: int) -> Iterator[pa.RecordBatch]:
-    """The stripes of some texts in bundles, one batch for each length of prefix."""
+def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: int) -> pa.RecordBatch:
+    """The stripes of some texts, one row for each language and bundle."""
     words, piece, text = words_of(texts)
     coded = words.dictionary_encode()
     word, spelt = coded.indices.to_numpy(), coded.dictionary.cast(pa.large_string())
@@ -98,15 +100,13 @@ def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: i
     # Each position starts with the empty prefix of its language.
     at, prefix = np.arange(len(word)), named.indices.to_numpy()[text].astype(np.int64)
     lang, prefix_hash = np.arange(len(named.dictionary)), _hashes(named.dictionary)
-    prefix_text = pa.array([""] * len(lang), pa.large_string())
+    prefix_text, lines, placed = pa.array([""] * len(lang), pa.large_string()), [], []
     for length in range(max_words):
         if length:  # the next word has to be in the same piece
             fits = np.flatnonzero(at + length < len(word))
             fits = fits[piece[at[fits] + length] == piece[at[fits]]]
             at, prefix = at[fits], prefix[fits]
         found, extended, times = np.unique(prefix * size + word[at + length], return_inverse=True, return_counts=True)
-        if not len(found):
-            return
         owner, following = found // size, found % size
         part = word_hash[following] % np.uint64(parts(length))
         bundle = (mixed(prefix_hash[owner] + part) % np.uint64(bundles)).astype(np.int64) + lang[owner] * bundles
@@ -114,16 +114,19 @@ def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: i
         stripe = _groups((owner * parts(length) + part.astype(np.int64))[order])
         entries = pc.binary_join_element_wise(spelt.take(following[order]), pa.array(times[order]).cast(pa.large_string()), _text(" "))
         heads = order[stripe[:-1]]
-        lines = pc.binary_join_element_wise(prefix_text.take(owner[heads]), _joined(entries, stripe, "\t"), _text("\t"))
-        packed = _groups(bundle[heads])
-        which = bundle[heads[packed[:-1]]]
-        yield pa.RecordBatch.from_arrays(
-            [named.dictionary.take(which // bundles), pa.array(which % bundles, pa.int32()),
-             _joined(lines, packed, "\n").cast(pa.string())], ["lang", "bundle", "stripes"])
+        lines.append(pc.binary_join_element_wise(prefix_text.take(owner[heads]), _joined(entries, stripe, "\t"), _text("\t")))
+        placed.append(bundle[heads])
         if length + 1 < max_words:
             next_words = spelt.take(following)
             prefix_text = (pc.binary_join_element_wise(prefix_text.take(owner), next_words, _text(" ")) if length else next_words)
             lang, prefix, prefix_hash = lang[owner], extended, mixed(prefix_hash[owner] ^ word_hash[following])
+    bundle = np.concatenate(placed)
+    order = np.argsort(bundle, kind="stable")
+    packed = _groups(bundle[order])
+    which = bundle[order[packed[:-1]]]
+    stripes = _joined(pa.chunked_array(lines).combine_chunks().take(order), packed, "\n").cast(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [named.dictionary.take(which // bundles), pa.array(which % bundles, pa.int32()), stripes], ["lang", "bundle", "stripes"])
 
 
 def _hashes(strings: pa.StringArray) -> np.ndarray:
@@ -142,10 +145,10 @@ def _stripes(max_words: int, bundles: int):
                 texts.append(text.as_py())
                 chars += len(texts[-1])
                 if chars >= SLICE:
-                    yield from build_stripes(langs, texts, max_words, bundles)
+                    yield build_stripes(langs, texts, max_words, bundles)
                     langs, texts, chars = [], [], 0
         if texts:
-            yield from build_stripes(langs, texts, max_words, bundles)
+            yield build_stripes(langs, texts, max_words, bundles)
 
     return run
 
@@ -153,12 +156,13 @@ def _stripes(max_words: int, bundles: int):
 def phrase_counts(documents: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang, phrase, words, times``: every word, and the phrases found ``min_count`` times or more."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of().alias("text"))
-    # Several bundles for each partition of the shuffle, so that all get about as much.
-    bundles = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = texts.mapInArrow(_stripes(max_words, bundles), BUNDLES).repartition("lang", "bundle")
+    # One bundle for each task of the next stage.
+    bundles = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(_stripes(max_words, bundles), BUNDLES).repartitionById(bundles, "bundle")
     stripes = packed.select("lang", "bundle", F.explode(F.split("stripes", "\n")).alias("stripe"))
-    entries = stripes.select("lang", "bundle", F.substring_index("stripe", "\t", 1).alias("prefix"),
-                             F.posexplode(F.split("stripe", "\t")).alias("at", "entry")).where("at > 0")
+    fields = stripes.select("lang", "bundle", F.split("stripe", "\t").alias("fields"))
+    entries = fields.select("lang", "bundle", F.col("fields")[0].alias("prefix"),
+                            F.explode(F.slice("fields", 2, F.size("fields") - 1)).alias("entry"))
     # The entries are added up where the shuffle has brought the stripes.
     merged = (entries.groupBy("lang", "bundle", "prefix", F.substring_index("entry", " ", 1).alias("word"))
               .agg(F.sum(F.substring_index("entry", " ", -1).cast("long")).alias("times")))
@@ -203,8 +207,11 @@ def mine_phrases(documents: DataFrame, max_words: int = MAX_WORDS, min_count: in
     score = F.call_function("div", exact("a") * exact("a") * F.lit(1_000_000), exact("l") * exact("r"))
     scored = cut.join(known("head", "l"), ["lang", "head"]).join(known("tail", "r"), ["lang", "tail"])
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = (weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+    ranked = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score",
+                            F.pmod(F.xxhash64("phrase"), F.lit(GROUPS)).alias("group"))
+    # The best of each group first, so the last task of a language gets a fixed number of phrases.
+    for keys in (["lang", "group"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r",
                                               "n", "score")
