@@ -13,4 +13,7 @@ them to the ``documents`` and ``pages`` tables of a data folder.
 * ``quality``             – learn from rules which documents to keep
 * ``repeated_lines``      – remove lines that recur across documents
 * ``page_text``           – main text of web pages
+* ``phrases``             – phrases whose words belong together
+* ``token_files``         – token ids as ORC files in document order
+* ``spelling``            – group words that are one edit apart
 """

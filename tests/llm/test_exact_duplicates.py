@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates
@@ -45,6 +46,14 @@ def test_one_row_of_each_group_is_left(spark):
     assert sorted((r["doc_id"], r["text"]) for r in collected(left)) == [(1, "a b"), (5, "")]
 
 
+def test_rows_multiplied_after_reading_are_rows_of_their_own(spark, scratch):
+    documents(spark, ["a b", "c"]).write.parquet(f"{scratch}/docs")
+    doubled = spark.read.parquet(f"{scratch}/docs").withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    assert sorted(r["text"] for r in collected(exact_duplicates.drop_duplicates(doubled))) == ["a b", "c"]
+    with pytest.raises(ValueError, match="__row"):
+        exact_duplicates.drop_duplicates(doubled.withColumn("__row", F.lit(1)))
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert exact_duplicates.duplicate_groups(docs).count() == 0
