@@ -1,7 +1,9 @@
-"""The top-level fields of JSON objects, with the type and the text of each value.
+"""The top-level fields of JSON objects, with the type and the text of each value, or with its shape.
 
-Single quotes may stand for double ones.  Nulls are left out, and a field that is sent twice
-has its last value.
+Single quotes may stand for double ones, and a field that is sent twice has its last value.
+
+The shape of a value is its type with all that lies inside lists and objects.  Shapes of many values
+are united by :func:`united_type`.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def column_type(kinds: set[str]) -> str:
 
 
 def json_fields(value: Column | str) -> Column:
-    """``field, kind, text`` of every field of a JSON object; null if the value is none."""
+    """``field, kind, text`` of every field of a JSON object that is not null; null if the value is no object."""
     ship_by_value(sys.modules[__name__])
     kind = pa.list_(pa.struct([("field", pa.string()), ("kind", pa.string()), ("text", pa.string())]))
 
@@ -98,3 +100,65 @@ def json_fields(value: Column | str) -> Column:
         return pa.array([fields_of(v) for v in values.to_pylist()], kind)
 
     return parse(value)
+
+
+SHAPES = "array<struct<field: string, shape: string>>"
+CORRUPT = "_corrupt_record"
+
+
+def shape_of(value):
+    """The name of a scalar's type, a list with the shape of all elements, or an object with those of its fields."""
+    if isinstance(value, dict):
+        return {name: shape_of(v) for name, v in value.items()}
+    if isinstance(value, list):
+        return [united([shape_of(v) for v in value])]
+    return None if value is None else kind_of(value)
+
+
+def united(shapes: list):
+    """The shape that fits all values of the given shapes; None for nulls alone."""
+    found = [s for s in shapes if s is not None]
+    if not found:
+        return None
+    if all(isinstance(s, dict) for s in found):
+        return {name: united([s.get(name) for s in found]) for name in {n for s in found for n in s}}
+    if all(isinstance(s, list) for s in found):
+        return [united([s[0] for s in found])]
+    if all(isinstance(s, str) for s in found):
+        return column_type(set(found))
+    return "string"
+
+
+def type_name(shape) -> str:
+    if isinstance(shape, dict):
+        return "struct<" + ",".join(f"{name}:{type_name(shape[name])}" for name in sorted(shape)) + ">"
+    return f"array<{type_name(shape[0])}>" if isinstance(shape, list) else shape or "string"
+
+
+def json_shapes(value: Column | str) -> Column:
+    """``field, shape`` of every field; text that is no JSON object has the one field ``_corrupt_record``."""
+    ship_by_value(sys.modules[__name__])
+    kind = pa.list_(pa.struct([("field", pa.string()), ("shape", pa.string())]))
+
+    def shapes(text: str | None) -> list[dict]:
+        found = parse_object(text)
+        if found is None:
+            return [{"field": CORRUPT, "shape": '"string"'}] if text and text.strip() else []
+        return [{"field": name, "shape": json.dumps(shape_of(v), sort_keys=True)} for name, v in found.items()]
+
+    @F.arrow_udf(SHAPES)
+    def parse(values: pa.Array) -> pa.Array:
+        return pa.array([shapes(v) for v in values.to_pylist()], kind)
+
+    return parse(value)
+
+
+def united_type(shapes: Column | str) -> Column:
+    """The type that fits all values, from the list of their different shapes."""
+    ship_by_value(sys.modules[__name__])
+
+    @F.arrow_udf("string")
+    def unite(values: pa.Array) -> pa.Array:
+        return pa.array([type_name(united([json.loads(s) for s in own])) for own in values.to_pylist()], pa.string())
+
+    return unite(shapes)

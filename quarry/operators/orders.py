@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.common import floor_div
+from quarry.functions.json_fields import json_shapes, united_type
 from quarry.functions.orders import (MESSAGE_KEY, ORDER_COLUMNS, decode_orders, distinct_messages,
                                      with_order_columns)
 from quarry.operators.joins import latest_before
@@ -104,16 +105,14 @@ def hourly_totals(messages: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("distinct_users"))
 
 
-def field_types(messages: DataFrame) -> DataFrame:
-    """Top-level fields of the JSON objects in ``value`` and the type that fits all their values.
+def field_types(messages: DataFrame, batch_s: int = 2) -> DataFrame:
+    """``batch_start, field, type``: the JSON fields sent in each interval of record time.
 
-    A field whose values have different types is reported as text.
+    Equal shapes are united before they are shuffled, so an interval costs a few rows per task.
     """
-    parsed = messages.select(F.try_parse_json("value").alias("doc")).where(F.schema_of_variant("doc").startswith("OBJECT"))
-    fields = parsed.lateralJoin(parsed.sparkSession.tvf.variant_explode(F.col("doc").outer()))
-    kind = F.lower(F.schema_of_variant_agg("value"))
-    typed = fields.groupBy(F.col("key").alias("field")).agg(F.when(kind == "variant", "string").otherwise(kind).alias("data_type"))
-    return typed.select(F.row_number().over(Window.orderBy("field")).alias("position"), "field", "data_type")
+    fields = messages.select(tumbling_start("record_time", batch_s).alias("batch_start"), F.inline(json_shapes("value")))
+    found = fields.groupBy("batch_start", "field").agg(F.collect_set("shape").alias("shapes"))
+    return found.select("batch_start", "field", united_type("shapes").alias("type"))
 
 
 def offset_ranges(messages: DataFrame, block_offsets: int = 1 << 20) -> DataFrame:

@@ -176,24 +176,9 @@ def order_offset_audit(spark: SparkSession, data_dir: str,
     return ops.combine_ranges(read_batches(spark, f"{out}/audit", AUDIT_SCHEMA))
 
 
-def order_schema_inference(spark: SparkSession, data_dir: str,
-                           out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Infer the JSON shape of each micro-batch's message values.
-
-    Values that are not JSON are left out; a batch with nothing to parse gives no rows.
-    Returns one row per batch and top-level field, in name order: ``batch_id, position,
-    field, data_type``.
-    """
-    out = out or run_dir(spark, "order_schema_inference")
-    stream = replay_table(spark, data_dir, MESSAGES, files_per_batch, columns=["value"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ops.field_types(batch).write.mode("overwrite").parquet(f"{out}/schemas/batch_id={batch_id}")
-
-    run_stream(stream, f"{out}/_checkpoint", write)
-    schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("field", T.StringType()),
-                           T.StructField("data_type", T.StringType())])
-    return read_batches(spark, f"{out}/schemas", schema).select("batch_id", "position", "field", "data_type")
+def order_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types of the order messages in each two seconds of record time."""
+    return ops.field_types(messages(spark, data_dir))
 
 
 def order_topic_table(spark: SparkSession, data_dir: str,

@@ -103,3 +103,20 @@ def test_division_is_exact_beyond_double_precision(spark):
     values = [9_007_199_254_740_993_999, -9_007_199_254_740_993_001, -1, 0, 999]
     rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", floor_div(F.col("v"), 1000).alias("q"))
     assert all(r["q"] == r["v"] // 1000 for r in rows.collect())
+
+
+def test_field_types_fit_all_values_of_an_interval(spark):
+    """Made-up messages in two intervals of two seconds, some of them no JSON objects."""
+    from datetime import datetime
+
+    from quarry.operators.orders import field_types
+
+    values = [(0, '{"a": 1, "b": [1, 2.5], "c": {"y": "t", "x": null}, "e": null}'), (0, "{'a': 2.5, 'b': [], 'c': {'z': true}}"),
+              (1, '{"a": 99999999999999999999, "d": [{"k": 1}, {"k": "s", "l": []}]}'), (1, "12"), (1, None), (1, "  "),
+              (2, '{"a": "x", "b": ["t"]}'), (3, '{"a": 1, "b": [[1]]}'), (3, '{"a": 1, "b": [[1]]}')]
+    rows = [(datetime(2025, 6, 2, 12, 0, s), v) for s, v in values]
+    got = field_types(spark.createDataFrame(rows, "record_time timestamp, value string").repartition(3))
+    assert sorted((r.batch_start.second, r.field, r.type) for r in got.collect()) == [
+        (0, "_corrupt_record", "string"), (0, "a", "double"), (0, "b", "array<double>"),
+        (0, "c", "struct<x:string,y:string,z:boolean>"), (0, "d", "array<struct<k:string,l:array<string>>>"), (0, "e", "string"),
+        (2, "a", "string"), (2, "b", "array<string>")]

@@ -96,11 +96,11 @@ def test_schema_inference_reports_wire_fields(spark, sf001):
     from quarry.plans import orders
 
     rows = orders.order_schema_inference(spark, sf001).collect()
-    fields = {r.field: r.data_type for r in rows}
+    assert len({(r.batch_start, r.field) for r in rows}) == len(rows)
+    assert all(r.batch_start.second % 2 == 0 and r.batch_start.microsecond == 0 for r in rows)
+    types = {r.field: r.type for r in rows}
     for name in ("user_id", "order_id", "categroy_id", "product_id", "product_num", "amount"):
-        assert name in fields
-    assert fields["user_id"] == "string"
-    assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
+        assert types[name] == "string"
 
 
 def test_console_preview_prints_batches_and_keeps_rows(spark, sf0001, capsys):

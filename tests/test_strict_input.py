@@ -32,9 +32,10 @@ def test_every_channel_is_searched(spark, scratch):
 
 
 def test_field_types_of_values_with_line_breaks(spark):
-    values = spark.createDataFrame([('{"a":\n1}',), ('{"a": 2.5, "b": "x"}',), ("junk",), (None,), ("3",)], "value string")
-    assert [tuple(r) for r in field_types(values).select("position", "field").collect()] == [(1, "a"), (2, "b")]
-    assert field_types(values.where("value = 'junk'")).count() == 0
+    texts = ['{"a":\n1}', '{"a": 2.5, "b": "x"}', "junk", None, "3"]
+    values = spark.createDataFrame([(t,) for t in texts], "value string").withColumn("record_time", F.timestamp_seconds(F.lit(5)))
+    found = {r.field: (r.type, r.batch_start.second) for r in field_types(values).collect()}
+    assert found == {"a": ("double", 4), "b": ("string", 4), "_corrupt_record": ("string", 4)}
 
 
 def test_row_delete_naming_another_family_is_set_aside(spark):
