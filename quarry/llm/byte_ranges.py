@@ -10,8 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_UNBASE = pow(_BASE, -1, 1 << 64)
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _DIGITS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -32,11 +31,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``data[start:end]`` for each pair; equal bytes give equal hashes."""
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, variant: int = 0) -> np.ndarray:
+    """Hash of ``data[start:end]`` for each pair; equal bytes give equal hashes.
+
+    The hashes of variants 0 and 1 together are a digest of 128 bits.
+    """
+    base = _BASES[variant]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_DIGITS[data] * _powers(_BASE, len(data))[:-1], out=sums[1:])
-    inner = (sums[ends] - sums[starts]) * _powers(_UNBASE, len(data))[starts]
+    np.cumsum(np.roll(_DIGITS, variant)[data] * _powers(base, len(data))[:-1], out=sums[1:])
+    inner = (sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(data))[starts]
     return mixed(inner + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 

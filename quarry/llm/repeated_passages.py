@@ -1,22 +1,26 @@
-"""Substring deduplication by windows of words, each told by one phrase inside it.
+"""Substring deduplication: content-defined chunks find candidates, windows of words decide.
+
+A gear rolling hash runs over the bytes of a text, and chunks end at words where it is
+smallest among the words around.  That depends on nearby content alone, so words inserted
+somewhere change the chunks there and no others, and texts that share a passage share the
+chunks inside it.  There are cuts in every passage, even in one word said over and over.
 
 Two documents share a passage if they have the same window of ``MIN_WORDS`` words.  A row for
-every window of a corpus would be several times its size, so each window is first reduced to
-its sign: the smallest hash among the phrases of ``SEED`` words in it.  Equal windows have
-equal signs wherever they stand and whatever their words, and neighbouring windows mostly
-have the same one, which leaves about one sign for every sixteen words.
-
-Only windows whose sign occurs in another document are hashed as a whole and compared.
-Every shared window is found, and nothing else.
-
-Tasks combine equal hashes before they are shuffled, so a passage found in every document
-costs one row per task.  Texts are shuffled once, to meet their signs.  Texts under
-``MIN_WORDS`` words have no windows; rows with the same id count as one document, rows
-without an id as another that comes last.
+every window, or every chunk, of a corpus would be large, so each window is represented by
+the longest chunk that lies wholly inside; neighbouring windows mostly have the same one.
+Only windows whose chunk has a digest that occurs in another document are compared, by
+128-bit digests of all their words.  Every shared window is found, and nothing else.
+
+Tasks combine equal digests before they are shuffled, so a passage found in every document
+costs one row per task.  Texts are shuffled once, to meet their shared chunks; a very long
+one takes about fifty times its size in the memory of its task.  Null and empty texts, and
+those under ``MIN_WORDS`` words, have no windows, and an empty table has no passages.  Rows
+with the same id count as one document, rows without an id as another that comes last.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -30,38 +34,82 @@ from quarry.llm.byte_ranges import Words, range_hashes, text_slices
 from quarry.llm.common import ROW, WORD, numbered, stored, text_of
 
 MIN_WORDS = 50
-SEED = 20
 LAST = (1 << 63) - 1
 
-_WINDOWS = T.ArrayType(T.StructType().add("window", "long").add("start", "integer"))
+# A random 16-bit number for every byte.
+_GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2").astype(np.uint16)
+# The rolling hash covers 16 bytes: at most the word it stands at and eight before.
+REACH = 8
+
+_WINDOWS = T.ArrayType(T.StructType().add("window", "long").add("check", "long").add("start", "integer"))
 
 
-def signs(words: Words, min_words: int, seed: int) -> np.ndarray:
-    """The smallest phrase hash in the window of ``min_words`` words that begins at each word.
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The rolling hash at every byte: twice that of the byte before, plus the number of the byte itself.
 
-    Windows that reach into the next text are included.
+    Modulo 2**16, so bytes drop out after 16 steps.  Hashes of 1, 2, 4 and 8 bytes are joined in pairs.
+    """
+    rolled = _GEAR[data]
+    for step in (1, 2, 4, 8):
+        rolled[step:] += rolled[:-step] << np.uint16(step)
+    return rolled
+
+
+def _least_in_row(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of ``width`` values in a row, from each place on."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = np.minimum(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def _least_between(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The smallest of ``values[first:end]`` for each pair; no range is empty."""
+    out, width, sizes = np.empty(len(first), values.dtype), 1, end - first
+    while (sizes >= width).any():
+        now = (sizes >= width) & (sizes < 2 * width)
+        out[now] = np.minimum(values[first[now]], values[end[now] - width])
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return out
+
+
+def window_chunks(words: Words, min_words: int) -> np.ndarray:
+    """Digest of the longest chunk in the window of ``min_words`` words that begins at each word.
+
+    A chunk ends at a word whose rolling hash is the smallest of ``span`` words in a row.  The
+    first and the last ``span`` words that the hash of a window covers hold a cut each, and
+    the cuts from one to the other depend on the window's words only.  Windows that reach
+    into the next text are included.
     """
-    seed = min(seed, min_words)
-    n = len(words.starts) - seed + 1
-    if n <= min_words - seed:
+    span = (min_words - REACH) // 3
+    if span < 1:
+        raise ValueError(f"passages need at least {REACH + 3} words")
+    n = len(words.starts)
+    if n < min_words:
         return np.zeros(0, np.int64)
-    least = range_hashes(words.data, words.starts[:n], words.ends[seed - 1:]).view(np.int64)
-    phrases, width = min_words - seed + 1, 1
-    while width < phrases:  # the smallest of 2, 4, 8 ... neighbours
-        step = min(width, phrases - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
-    return least
-
-
-def _signs(min_words: int, seed: int):
+    rolled = gear_hashes(words.data)[words.ends - 1].astype(np.int64)
+    cut_at = _least_in_row(rolled << 32 | np.arange(n), span) & 0xFFFFFFFF
+    new = np.diff(cut_at, prepend=-1) > 0
+    cuts, number = cut_at[new], np.cumsum(new) - 1
+    digests = range_hashes(words.data, words.starts[cuts[:-1] + 1], words.ends[cuts[1:]])
+    # Longer chunks have smaller digests.
+    brevity = 255 - np.minimum(np.diff(cuts), 255)
+    digests = brevity.astype(np.uint64) << np.uint64(56) | digests >> np.uint64(8)
+    windows = np.arange(n - min_words + 1)
+    return _least_between(digests, number[windows + REACH], number[windows + min_words - span]).view(np.int64)
+
+
+def _chunks(min_words: int):
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def of(texts: pa.Array) -> pa.Array:
-        """The different signs of each text."""
+        """The different chunks that represent windows of each text."""
         out = [np.zeros(0, np.int64)]
         for part in text_slices(texts):
             words = Words(part)
-            found = signs(words, min_words, seed)
+            found = window_chunks(words, min_words)
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
                 out.append(np.unique(found[a:max(a, b - min_words + 1)]))
         return pa.ListArray.from_arrays(np.cumsum([len(x) for x in out]).astype(np.int32), np.concatenate(out))
@@ -69,30 +117,32 @@ def _signs(min_words: int, seed: int):
     return of
 
 
-def _windows(min_words: int, seed: int):
+def _windows(min_words: int):
     @F.arrow_udf(_WINDOWS)
     def of(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        """Hashes of the windows that have one of the shared signs."""
-        hashes, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        """Digests, in two halves, of the windows that one of the shared chunks represents."""
+        halves, starts = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)]), [np.zeros(0, np.int32)]
         for text, own in zip(texts, shared):
             words = Words([text.as_py()])
-            at = np.flatnonzero(np.isin(signs(words, min_words, seed), own.values.to_numpy()))
-            hashes.append(range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1]).view(np.int64))
+            at = np.flatnonzero(np.isin(window_chunks(words, min_words), own.values.to_numpy()))
+            for variant, half in enumerate(halves):
+                found = range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1], variant)
+                half.append(found.view(np.int64))
             starts.append(at.astype(np.int32))
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.concatenate(starts))],
-                                          ["window", "start"])
+        columns = [pa.array(np.concatenate(column)) for column in (*halves, starts)]
+        rows = pa.StructArray.from_arrays(columns, ["window", "check", "start"])
         return pa.ListArray.from_arrays(np.cumsum([len(x) for x in starts]).astype(np.int32), rows)
 
     return of
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
+def _shared(rows: DataFrame, *key: str) -> DataFrame:
     """The values of ``key`` found in two or more documents, with the first of these."""
-    return (rows.groupBy(key).agg(F.min("owner").alias("first_id"), F.max("owner").alias("last"))
-            .where("first_id < last").select(key, "first_id"))
+    return (rows.groupBy(*key).agg(F.min("owner").alias("first_id"), F.max("owner").alias("last"))
+            .where("first_id < last").select(*key, "first_id"))
 
 
-def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages that occur in two or more documents: ``__row, doc_id, start, end, first_id``.
 
     ``start`` and ``end`` count words from 0, end exclusive.  ``first_id`` is the document
@@ -101,28 +151,28 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, seed: in
     """
     rows = numbered(documents)
     owner = F.coalesce("doc_id", F.lit(LAST)).alias("owner")
-    signed = rows.select(ROW, owner, F.explode(_signs(min_words, seed)(text_of())).alias("sign"))
-    wanted = stored(signed.join(_shared(signed, "sign").select("sign"), "sign").groupBy(ROW, "owner")
-                    .agg(F.collect_list("sign").alias("signs")), "signs")
+    chunked = rows.select(ROW, owner, F.explode(_chunks(min_words)(text_of())).alias("chunk"))
+    wanted = stored(chunked.join(_shared(chunked, "chunk").select("chunk"), "chunk").groupBy(ROW, "owner")
+                    .agg(F.collect_list("chunk").alias("chunks")), "chunks")
     windows = (rows.select(ROW, text_of().alias("text")).join(wanted, ROW)
-               .select(ROW, "owner", F.explode(_windows(min_words, seed)("text", "signs")).alias("w"))
+               .select(ROW, "owner", F.explode(_windows(min_words)("text", "chunks")).alias("w"))
                .select(ROW, "owner", "w.*"))
     # Neighbouring windows with the same origin are one passage.
     island = F.col("start") - F.row_number().over(W.partitionBy(ROW, "first_id").orderBy("start"))
-    passages = (windows.join(_shared(windows, "window"), "window").withColumn("island", island)
+    passages = (windows.join(_shared(windows, "window", "check"), ["window", "check"]).withColumn("island", island)
                 .groupBy(ROW, "owner", "first_id", "island")
                 .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end")))
     unset = lambda column: F.nullif(F.col(column), F.lit(LAST))
     return passages.select(ROW, unset("owner").alias("doc_id"), "start", "end", unset("first_id").alias("first_id"))
 
 
-def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Add ``kept_text``: the text without passages that an earlier document holds.
 
     White space around a removed passage stays on its left side.
     """
     rows = numbered(documents)
-    later = repeated_passages(rows, min_words, seed).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    later = repeated_passages(rows, min_words).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     spans = later.groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__gone"))
     joined = rows.join(spans, ROW, "left")
     return joined.select(*documents.columns, F.when(F.col("__gone").isNull(), text_of())

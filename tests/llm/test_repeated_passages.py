@@ -1,9 +1,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.llm import repeated_passages
+from quarry.llm.byte_ranges import Words
 from tests.llm.rows import collected, documents, odd_texts
 
 
@@ -31,6 +33,24 @@ def holders(texts, n=50):
     return set().union(*[s for s in windows.values() if len(s) > 1])
 
 
+def test_the_gear_hash_rolls_byte_by_byte():
+    data, rolled = np.frombuffer(fresh(random.Random(1), 1)[0].encode() * 9, np.uint8), 0
+    numbers = [int(repeated_passages.gear_hashes(np.array([x], np.uint8))[0]) for x in range(256)]
+    for byte, found in zip(data.tolist(), repeated_passages.gear_hashes(data).tolist()):
+        rolled = (2 * rolled + numbers[byte]) % 65536
+        assert found == rolled
+
+
+def test_a_window_has_the_same_chunk_in_any_surroundings():
+    rng = random.Random(2)
+    for words in ("a b".split(), "a bb ccc Élan".split(), fresh(rng, 300)):
+        for _ in range(200):
+            inner = [rng.choice(words) for _ in range(50)]
+            texts = [" ".join(fresh(rng, n) + inner + fresh(rng, 3)) for n in (0, 1, 40)]
+            chunks = [repeated_passages.window_chunks(Words([t]), 50)[n] for t, n in zip(texts, (0, 1, 40))]
+            assert len(set(chunks)) == 1
+
+
 def test_finds_passages_wherever_they_stand(spark):
     texts = corpus()
     found = collected(repeated_passages.repeated_passages(documents(spark, texts)))
