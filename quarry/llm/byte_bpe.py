@@ -99,7 +99,7 @@ class ByteBpe:
         self.start_of = np.cumsum(self.length_of) - self.length_of
         self.byte_ids = [self.ranks[bytes([x])] for x in range(256)]
         self.split = regex.compile(PATTERN)
-        self.memo = Memo(self.merge, size=1_000_000)
+        self.memo = Memo(self.merge, room=128_000_000)
 
     def merge(self, token: bytes) -> bytes:
         """Packed token ids of one pre-token.

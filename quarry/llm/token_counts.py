@@ -8,7 +8,7 @@ two together gives just these two.  Exactly one piece qualifies, so each prefix
 from a shorter one.
 
 No piece reaches over the start of a run of spaces, so a text falls into short segments
-that are counted on their own; frequent segments are remembered, up to a fixed number.
+that are counted on their own; frequent segments are remembered, up to a fixed size in bytes.
 
 A null or empty text has no tokens.  Begin and end tokens are not counted and special
 strings inside a text are ordinary text.
@@ -17,6 +17,7 @@ strings inside a text are ordinary text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -45,6 +46,7 @@ class PrefixCounter:
         self.follows: dict[str, dict[str, bool]] = {}
         self.pairs = 0
         self.counts = Memo(self.segment_counts)
+        self.totals = Memo(lambda segment: self.segment_counts(segment)[-1])
         if any(re.search(f"[^{SPACE}]{SPACE}", p) or ("\n" in p and p != "\n") for p in self.scores):
             raise ValueError("pieces of this model reach over spaces or line breaks")
         self.segments = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -75,7 +77,7 @@ class PrefixCounter:
         self.follows.setdefault(left, {})[piece] = fits
         return fits
 
-    def segment_counts(self, segment: str) -> tuple[int, ...]:
+    def segment_counts(self, segment: str) -> array:
         """Token counts of the segment's prefixes: entry i is for i + 1 characters."""
         n, tokens_of, nothing = len(segment), self.tokens.get, {}
         last, counts = [""] * (n + 1), [0] * (n + 1)
@@ -100,14 +102,14 @@ class PrefixCounter:
                     break
                 piece = segment[start:end]
                 own = tokens_of(piece)
-        return tuple(counts[1:])
+        return array("q", counts[1:])
 
     def split(self, text: str) -> list[str]:
         return self.segments.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     def total(self, text: str) -> int:
         """Token count of the whole text."""
-        return sum([counts[-1] for counts in map(self.counts.__getitem__, self.split(text))])
+        return sum(map(self.totals.__getitem__, self.split(text)))
 
     def table(self, text: str) -> np.ndarray:
         """Token count of ``text[:n]`` for every n from 0 to the length of the text."""

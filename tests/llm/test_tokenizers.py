@@ -60,3 +60,16 @@ def test_random_texts_are_counted_as_by_the_library(folder):
     for _ in range(3000):
         text = "".join(rng.choices(" ab\n the▁ing\x00é東<s>_\t", k=rng.randint(0, 40)))
         assert counter.total(text) == len(library.encode(text))
+
+
+def test_long_lines_without_spaces_take_bounded_memory(folder):
+    path = os.path.join(folder, "piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        counter = token_counts.PrefixCounter(f.read())
+    counter.totals.room = 100_000
+    rng = random.Random(6)
+    lines = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(500)) for _ in range(400)]  # made-up Chinese
+    text = "\n".join(lines)
+    assert counter.total(text) == len(sentencepiece.SentencePieceProcessor(model_file=path).encode(text))
+    kept = [*counter.totals, *counter.totals.older]
+    assert 0 < sum(map(len, kept)) * 2 < 250_000 and not counter.counts
