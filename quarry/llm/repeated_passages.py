@@ -9,7 +9,7 @@ Two documents share a passage if they have the same window of ``MIN_WORDS`` word
 every window, or every chunk, of a corpus would be large, so each window is represented by
 the longest chunk that lies wholly inside; neighbouring windows mostly have the same one.
 Only windows whose chunk has a digest that occurs in another document are compared, by
-128-bit digests of all their words.  Every shared window is found, and nothing else.
+96-bit digests of all their words.  Every shared window is found, and nothing else.
 
 Tasks combine equal digests before they are shuffled, so a passage found in every document
 costs one row per task.  Texts are shuffled once, to meet their shared chunks; a very long
@@ -41,7 +41,7 @@ _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2").astype(np.u
 # The rolling hash covers 16 bytes: at most the word it stands at and eight before.
 REACH = 8
 
-_WINDOWS = T.ArrayType(T.StructType().add("window", "long").add("check", "long").add("start", "integer"))
+_WINDOWS = T.ArrayType(T.StructType().add("window", "long").add("check", "integer").add("start", "integer"))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -120,16 +120,16 @@ def _chunks(min_words: int):
 def _windows(min_words: int):
     @F.arrow_udf(_WINDOWS)
     def of(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        """Digests, in two halves, of the windows that one of the shared chunks represents."""
-        halves, starts = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)]), [np.zeros(0, np.int32)]
+        """Digests, in two parts, of the windows that one of the shared chunks represents."""
+        digests, checks, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for text, own in zip(texts, shared):
             words = Words([text.as_py()])
             at = np.flatnonzero(np.isin(window_chunks(words, min_words), own.values.to_numpy()))
-            for variant, half in enumerate(halves):
-                found = range_hashes(words.data, words.starts[at], words.ends[at + min_words - 1], variant)
-                half.append(found.view(np.int64))
+            ranges = words.data, words.starts[at], words.ends[at + min_words - 1]
+            digests.append(range_hashes(*ranges).view(np.int64))
+            checks.append(range_hashes(*ranges, variant=1).astype(np.uint32).view(np.int32))
             starts.append(at.astype(np.int32))
-        columns = [pa.array(np.concatenate(column)) for column in (*halves, starts)]
+        columns = [pa.array(np.concatenate(column)) for column in (digests, checks, starts)]
         rows = pa.StructArray.from_arrays(columns, ["window", "check", "start"])
         return pa.ListArray.from_arrays(np.cumsum([len(x) for x in starts]).astype(np.int32), rows)
 
@@ -159,9 +159,10 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
                .select(ROW, "owner", "w.*"))
     # Neighbouring windows with the same origin are one passage.
     island = F.col("start") - F.row_number().over(W.partitionBy(ROW, "first_id").orderBy("start"))
-    passages = (windows.join(_shared(windows, "window", "check"), ["window", "check"]).withColumn("island", island)
-                .groupBy(ROW, "owner", "first_id", "island")
-                .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end")))
+    shared = windows.drop("owner").join(_shared(windows, "window", "check"), ["window", "check"])
+    passages = (shared.withColumn("island", island).groupBy(ROW, "first_id", "island")
+                .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
+                .join(wanted.select(ROW, "owner"), ROW))
     unset = lambda column: F.nullif(F.col(column), F.lit(LAST))
     return passages.select(ROW, unset("owner").alias("doc_id"), "start", "end", unset("first_id").alias("first_id"))
 
