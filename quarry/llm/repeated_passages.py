@@ -152,17 +152,19 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     rows = numbered(documents)
     owner = F.coalesce("doc_id", F.lit(LAST)).alias("owner")
     chunked = rows.select(ROW, owner, F.explode(_chunks(min_words)(text_of())).alias("chunk"))
-    wanted = stored(chunked.join(_shared(chunked, "chunk").select("chunk"), "chunk").groupBy(ROW, "owner")
-                    .agg(F.collect_list("chunk").alias("chunks")), "chunks")
+    wanted = (chunked.join(_shared(chunked, "chunk").select("chunk"), "chunk").groupBy(ROW, "owner")
+              .agg(F.collect_list("chunk").alias("chunks")))
+    # Once written, a plain number tells texts apart in fewer bytes than their identity.
+    wanted = stored(wanted.withColumn("text_no", F.monotonically_increasing_id()), "chunks")
     windows = (rows.select(ROW, text_of().alias("text")).join(wanted, ROW)
-               .select(ROW, "owner", F.explode(_windows(min_words)("text", "chunks")).alias("w"))
-               .select(ROW, "owner", "w.*"))
+               .select("text_no", "owner", F.explode(_windows(min_words)("text", "chunks")).alias("w"))
+               .select("text_no", "owner", "w.*"))
     # Neighbouring windows with the same origin are one passage.
-    island = F.col("start") - F.row_number().over(W.partitionBy(ROW, "first_id").orderBy("start"))
+    island = F.col("start") - F.row_number().over(W.partitionBy("text_no", "first_id").orderBy("start"))
     shared = windows.drop("owner").join(_shared(windows, "window", "check"), ["window", "check"])
-    passages = (shared.withColumn("island", island).groupBy(ROW, "first_id", "island")
+    passages = (shared.withColumn("island", island).groupBy("text_no", "first_id", "island")
                 .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
-                .join(wanted.select(ROW, "owner"), ROW))
+                .join(wanted.select("text_no", ROW, "owner"), "text_no"))
     unset = lambda column: F.nullif(F.col(column), F.lit(LAST))
     return passages.select(ROW, unset("owner").alias("doc_id"), "start", "end", unset("first_id").alias("first_id"))
 
