@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.common import floor_div
 from quarry.functions.udf import flat_map_rows
-from quarry.operators.windows import pane_of, spread_panes, tumbling_start, window_col
+from quarry.operators.windows import pane_of, spread_panes, tumbling_start, window_col, window_totals
 from quarry.session import ship_by_value
 
 TS = "arrived_at"
@@ -51,8 +51,7 @@ def views_per_url(views: DataFrame, size_s: int = 1, slide_s: int | None = None,
              .agg(F.count("*").alias("views")))
     if size_s == slide_s and offset_s == 0:
         return spread_panes(panes, size_s, slide_s)
-    return (spread_panes(panes, size_s, slide_s, offset_s)
-            .groupBy("window_start", "window_end", "url").agg(F.sum("views").alias("views")))
+    return window_totals(panes, ["url"], ["views"], size_s, slide_s, offset_s)
 
 
 def error_rate_per_zip(views: DataFrame, size_s: int = 30, slide_s: int = 2, offset_s: int = 0,
@@ -69,9 +68,7 @@ def error_rate_per_zip(views: DataFrame, size_s: int = 30, slide_s: int = 2, off
     else:
         panes = (views.groupBy(pane_of(TS, size_s, slide_s, offset_s).alias("_pane"), "zip_code")
                  .agg(F.count("*").alias("views"), F.sum(is_error).alias("errors")))
-        counted = (spread_panes(panes, size_s, slide_s, offset_s)
-                   .groupBy("window_start", "window_end", "zip_code")
-                   .agg(F.sum("views").alias("views"), F.sum("errors").alias("errors")))
+        counted = window_totals(panes, ["zip_code"], ["views", "errors"], size_s, slide_s, offset_s)
     return counted.select(
         "window_start", "window_end", "zip_code", "views", "errors",
         (F.col("errors").cast("double") / F.col("views")).alias("error_ratio"),
@@ -82,7 +79,7 @@ def active_users(views: DataFrame, size_s: int = 15, slide_s: int = 2, offset_s:
     """Exact distinct users per window: ``window_start, window_end, active_users``.
 
     The default offset of one second makes 15 s windows end on even seconds.  Batch input
-    deduplicates (pane, user) first, then (window, user); streams must chain the same two
+    deduplicates (pane, user) first, then (window, user); streams must chain two such
     aggregations under a watermark.
     """
     if views.isStreaming:
@@ -90,7 +87,7 @@ def active_users(views: DataFrame, size_s: int = 15, slide_s: int = 2, offset_s:
         per_user = views.groupBy(w.alias("w"), "user_id").agg(F.count("*").alias("_n"))
         return _unwrap(per_user.groupBy("w").agg(F.count("*").alias("active_users")))
     panes = views.select(pane_of(TS, size_s, slide_s, offset_s).alias("_pane"), "user_id").distinct()
-    return (spread_panes(panes, size_s, slide_s, offset_s).distinct()
+    return (window_totals(panes, ["user_id"], [], size_s, slide_s, offset_s)
             .groupBy("window_start", "window_end").agg(F.count("*").alias("active_users")))
 
 

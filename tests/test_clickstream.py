@@ -1,5 +1,6 @@
 """Clickstream operators on small inputs built here, including odd lines."""
 
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -85,3 +86,32 @@ def test_sliding_counts_every_view_in_five_windows(spark):
     got = ops.views_per_url(views_df(spark, rows), 10, 2).collect()
     starts = sorted((r.window_start - T0).total_seconds() for r in got)
     assert starts == [-6, -4, -2, 0, 2] and all(r.views == 1 for r in got)
+
+
+def test_window_totals_equal_a_count_per_window(spark):
+    rng = random.Random(2)
+    rows = [(T0 + timedelta(seconds=rng.choice([rng.uniform(0, 90), rng.uniform(3900, 4100)])), rng.choice(["/a", "/b", None]),
+             rng.choice([200, 404]), rng.randint(1, 2), rng.randint(1, 3)) for _ in range(120)]
+    got = {(r.window_end, r.zip_code): (r.views, r.errors) for r in ops.error_rate_per_zip(views_df(spark, rows)).collect()}
+    ends = [T0 + timedelta(seconds=2 * k) for k in range(-5, 2200)]
+    want = {}
+    for end in ends:
+        for t, _, status, code, _ in rows:
+            if end - timedelta(seconds=30) <= t < end:
+                views, errors = want.get((end, code), (0, 0))
+                want[end, code] = views + 1, errors + (status != 200)
+    assert got == want
+    users = {r.window_end: r.active_users for r in ops.active_users(views_df(spark, rows)).collect()}
+    seen = {end: len({r[4] for r in rows if end - timedelta(seconds=15) <= r[0] < end}) for end in ends}
+    assert users == {end: n for end, n in seen.items() if n}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_for_single_windows_arise_after_the_last_shuffle(spark):
+    views = views_df(spark, [(T0, "/", 200, 1, 1)])
+    for df in (ops.error_rate_per_zip(views), ops.views_per_url(views, 10, 2)):
+        plan = plan_of(df)
+        assert 0 < plan.index("explode(sequence") < plan.index("Exchange")
