@@ -261,14 +261,14 @@ def merged_panes(panes: DataFrame) -> DataFrame:
 
 def board_of(panes: DataFrame, known: DataFrame) -> DataFrame:
     """The board that :func:`traffic_board` describes, from partial counts."""
-    windows = lambda kind, *window: spread_panes(panes.where(F.col("kind") == kind).drop("kind"), *window, pane_col="pane")
-    urls = windows("url", 10, 2).groupBy("window_end", "key").agg(F.sum("views").alias("views"))
+    windows = lambda kind, sums, *window: window_totals(panes.where(F.col("kind") == kind), ["key"], sums, *window, pane_col="pane")
+    urls = windows("url", ["views"], 10, 2)
     top = F.min(F.struct((-F.col("views")).alias("n"), "key"))["key"]
     pages = urls.groupBy("window_end").agg(F.sum("views").alias("views"), top.alias("top_url"))
     listed = known.select(F.col("user_id").cast("string").alias("key")).distinct().withColumn("_known", F.lit(1))
-    seen = windows("user", 15, 2, 1).select("window_end", "key").distinct().join(listed, "key", "left")
+    seen = windows("user", [], 15, 2, 1).join(listed, "key", "left")
     users = seen.groupBy("window_end").agg(F.count("*").alias("active_users"), F.count("_known").alias("known_users"))
-    zips = windows("zip", 30, 2).groupBy("window_end", "key").agg(F.sum("views").alias("views"), F.sum("errors").alias("errors"))
+    zips = windows("zip", ["views", "errors"], 30, 2)
     failing = zips.groupBy("window_end").agg(F.count_if(F.col("errors") * 20 >= F.col("views")).alias("error_zips"))
     board = failing.join(pages, "window_end", "left").join(users, "window_end", "left")
     count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)

@@ -1,6 +1,7 @@
 """Clickstream operators on small inputs built here, including odd lines."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -115,3 +116,10 @@ def test_rows_for_single_windows_arise_after_the_last_shuffle(spark):
     for df in (ops.error_rate_per_zip(views), ops.views_per_url(views, 10, 2)):
         plan = plan_of(df)
         assert 0 < plan.index("explode(sequence") < plan.index("Exchange")
+
+
+def test_board_shuffles_ticks_not_keys_per_tick(spark):
+    views = views_df(spark, [(T0, "/", 200, 1, 1)])
+    plan = plan_of(ops.traffic_board(views, spark.createDataFrame([(1,)], "user_id int")))
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and not any("window_end" in by and "key" in by for by in dealt)
