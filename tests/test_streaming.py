@@ -4,6 +4,7 @@ lines, orders and timed lines are made up for the tests."""
 
 import glob
 import os
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quarry.plans import clickstream, orders, text
 from quarry.plans.orders import ingest_orders, ingested_table
 from quarry.sources.streams import replay_in_order, replay_table
 from quarry.streaming.minutes import compact_minutes
-from quarry.streaming.runner import latest_per_key, read_batches, run_to_table
+from quarry.streaming.runner import latest_per_key, read_batches, run_stream, run_to_table
 from quarry.streaming.state import seeded_running_stream
 from quarry.streaming.topic_table import topic_table
 
@@ -99,6 +100,18 @@ def test_replay_follows_a_column_not_the_files(spark, scratch):
     assert [(r.batch_id, r.v) for r in rows] == [(0, "first"), (1, "a"), (2, "b"), (2, "c"), (3, "x"), (4, "y")]
 
 
+def test_batches_are_dealt_over_as_many_tasks_as_other_jobs(spark, scratch):
+    append(spark, [(i,) for i in range(50)], "n int", f"{scratch}/table")
+    seen = []
+
+    def write(batch, batch_id):
+        plan = batch.distinct()._jdf.queryExecution().executedPlan().toString()
+        seen.append(re.search(r"hashpartitioning\(.*?, (\d+)\)", plan)[1])
+
+    run_stream(spark.readStream.schema("n int").parquet(f"{scratch}/table"), f"{scratch}/ck", write, state_partitions=1)
+    assert seen == [spark.conf.get("spark.sql.shuffle.partitions")] != ["1"]
+
+
 ORDER_SCHEMA = "topic string, log_partition int, log_offset long, record_time timestamp, value string"
 
 
