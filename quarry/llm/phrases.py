@@ -20,7 +20,7 @@ many in a row, which takes a fraction of the space of one row each.  All countin
 
 Null and empty texts have no words, a null language is ``und``.  Repeated rows count again, ids
 and other columns are ignored, and an empty table gives no rows.  A very long text is counted by
-one task, which takes memory for about twenty times its length.
+one task, which takes memory for about forty times its length.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ TOP = 2000
 GROUPS = 64
 # Characters whose stripes are built together.
 SLICE = 8_000_000
+# Entries of stripes that are written as text together.
+ENTRIES = 100_000
 
 # Each line of ``stripes`` is a prefix and, after tabs, the words that follow it with their counts.
 BUNDLES = "lang string, bundle int, stripes string"
@@ -66,14 +68,14 @@ def words_of(texts: list[str]) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     raw = np.frombuffer("\n".join([*texts, ""]).encode(), np.uint8)
     kind = _CLASS[raw]
     inside = kind == 0
-    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0)))
-    starts, ends = edges[::2], edges[1::2]
+    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0))).astype(np.int32)
+    starts, ends = edges[::2].copy(), edges[1::2]
     offsets = np.zeros(len(starts) + 1, np.int32)
     np.cumsum(ends - starts, out=offsets[1:])
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[raw[inside]]))
-    piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
-    bounds = np.cumsum([len(t.encode()) + 1 for t in texts])
-    return words, piece, np.searchsorted(bounds, starts, side="right")
+    piece = np.searchsorted(np.flatnonzero(kind == 2).astype(np.int32), starts).astype(np.int32)
+    bounds = np.cumsum([len(t.encode()) + 1 for t in texts], dtype=np.int32)
+    return words, piece, np.searchsorted(bounds, starts, side="right").astype(np.int32)
 
 
 def _text(value: str) -> pa.Scalar:
@@ -90,43 +92,64 @@ def _groups(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
 
 
-def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: int) -> pa.RecordBatch:
-    """The stripes of some texts, one row for each language and bundle."""
+def build_stripes(langs: list[str], texts: list[str], max_words: int, bundles: int) -> Iterator[pa.RecordBatch]:
+    """The stripes of some texts, one row for each prefix length, language and bundle."""
     words, piece, text = words_of(texts)
     coded = words.dictionary_encode()
     word, spelt = coded.indices.to_numpy(), coded.dictionary.cast(pa.large_string())
     size = max(1, len(spelt))
     word_hash, named = _hashes(coded.dictionary), pa.array(langs).dictionary_encode()
     # Each position starts with the empty prefix of its language.
-    at, prefix = np.arange(len(word)), named.indices.to_numpy()[text].astype(np.int64)
-    lang, prefix_hash = np.arange(len(named.dictionary)), _hashes(named.dictionary)
-    prefix_text, lines, placed = pa.array([""] * len(lang), pa.large_string()), [], []
+    at, prefix = np.arange(len(word), dtype=np.int32), named.indices.to_numpy()[text]
+    lang, prefix_hash = np.arange(len(named.dictionary), dtype=np.int32), _hashes(named.dictionary)
+    prefix_text = pa.array([""] * len(lang), pa.large_string())
+    del words, coded, text
     for length in range(max_words):
         if length:  # the next word has to be in the same piece
-            fits = np.flatnonzero(at + length < len(word))
-            fits = fits[piece[at[fits] + length] == piece[at[fits]]]
+            fits = at + length < len(word)
+            fits[fits] = piece[at[fits] + length] == piece[at[fits]]
             at, prefix = at[fits], prefix[fits]
-        found, extended, times = np.unique(prefix * size + word[at + length], return_inverse=True, return_counts=True)
-        owner, following = found // size, found % size
-        part = word_hash[following] % np.uint64(parts(length))
-        bundle = (mixed(prefix_hash[owner] + part) % np.uint64(bundles)).astype(np.int64) + lang[owner] * bundles
-        order = np.lexsort((part, owner, bundle))
-        stripe = _groups((owner * parts(length) + part.astype(np.int64))[order])
-        entries = pc.binary_join_element_wise(spelt.take(following[order]), pa.array(times[order]).cast(pa.large_string()), _text(" "))
-        heads = order[stripe[:-1]]
-        lines.append(pc.binary_join_element_wise(prefix_text.take(owner[heads]), _joined(entries, stripe, "\t"), _text("\t")))
-        placed.append(bundle[heads])
+        pairs = prefix.astype(np.int64) * size + word[at + length]
+        if length + 1 < max_words:
+            found, prefix, times = np.unique(pairs, return_inverse=True, return_counts=True)
+            prefix = prefix.astype(np.int32)
+        else:
+            found, times = np.unique(pairs, return_counts=True)
+        del pairs
+        owner, following, times = (column.astype(np.int32) for column in (found // size, found % size, times))
+        del found
+        yield from _packed(named.dictionary, lang, prefix_text, prefix_hash, spelt, word_hash, owner, following, times,
+                           parts(length), bundles)
         if length + 1 < max_words:
             next_words = spelt.take(following)
             prefix_text = (pc.binary_join_element_wise(prefix_text.take(owner), next_words, _text(" ")) if length else next_words)
-            lang, prefix, prefix_hash = lang[owner], extended, mixed(prefix_hash[owner] ^ word_hash[following])
-    bundle = np.concatenate(placed)
-    order = np.argsort(bundle, kind="stable")
-    packed = _groups(bundle[order])
-    which = bundle[order[packed[:-1]]]
-    stripes = _joined(pa.chunked_array(lines).combine_chunks().take(order), packed, "\n").cast(pa.string())
-    return pa.RecordBatch.from_arrays(
-        [named.dictionary.take(which // bundles), pa.array(which % bundles, pa.int32()), stripes], ["lang", "bundle", "stripes"])
+            lang, prefix_hash = lang[owner], mixed(prefix_hash[owner] ^ word_hash[following])
+
+
+def _packed(names: pa.StringArray, lang: np.ndarray, prefix_text: pa.Array, prefix_hash: np.ndarray, spelt: pa.Array,
+            word_hash: np.ndarray, owner: np.ndarray, following: np.ndarray, times: np.ndarray, cut: int,
+            bundles: int) -> Iterator[pa.RecordBatch]:
+    """Entries as lines of text: prefix ``owner`` is followed ``times`` times by the word ``following``.
+
+    Only the text of about ``ENTRIES`` entries is in memory at once.
+    """
+    part = (word_hash[following] % np.uint64(cut)).astype(np.int32)
+    bundle = (mixed(prefix_hash[owner] + part.astype(np.uint64)) % np.uint64(bundles)).astype(np.int64) + lang[owner] * np.int64(bundles)
+    order = np.lexsort((part, owner, bundle))
+    rows = _groups(bundle[order])
+    # A block ends at the first row that ends ENTRIES entries or more after the block before.
+    blocks = np.unique(np.append(np.searchsorted(rows, np.arange(0, len(order), ENTRIES)), len(rows) - 1))
+    for first, last in zip(blocks[:-1], blocks[1:]):
+        some = order[rows[first]:rows[last]]
+        stripe = _groups(owner[some] * np.int64(cut) + part[some])
+        heads = some[stripe[:-1]]
+        entries = pc.binary_join_element_wise(spelt.take(following[some]), pa.array(times[some]).cast(pa.large_string()), _text(" "))
+        lines = pc.binary_join_element_wise(prefix_text.take(owner[heads]), _joined(entries, stripe, "\t"), _text("\t"))
+        packed = _groups(bundle[heads])
+        which = bundle[heads[packed[:-1]]]
+        yield pa.RecordBatch.from_arrays(
+            [names.take(which // bundles), pa.array(which % bundles, pa.int32()), _joined(lines, packed, "\n").cast(pa.string())],
+            ["lang", "bundle", "stripes"])
 
 
 def _hashes(strings: pa.StringArray) -> np.ndarray:
@@ -145,10 +168,10 @@ def _stripes(max_words: int, bundles: int):
                 texts.append(text.as_py())
                 chars += len(texts[-1])
                 if chars >= SLICE:
-                    yield build_stripes(langs, texts, max_words, bundles)
+                    yield from build_stripes(langs, texts, max_words, bundles)
                     langs, texts, chars = [], [], 0
         if texts:
-            yield build_stripes(langs, texts, max_words, bundles)
+            yield from build_stripes(langs, texts, max_words, bundles)
 
     return run
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -62,3 +63,15 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
 def test_empty_table(spark):
     assert mined(documents(spark, [])) == []
     assert mined(documents(spark, [None, "", " . "])) == []
+
+
+def test_memory_of_stripes_stays_within_forty_times_the_text():
+    rng = random.Random(5)
+    text = " ".join(str(rng.randrange(50_000)) for _ in range(300_000))
+    tracemalloc.start()
+    try:
+        largest = max(batch.nbytes for batch in phrases.build_stripes(["en"], [text], 3, 8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(text) and largest < 2 * len(text)
