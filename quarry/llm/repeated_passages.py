@@ -12,8 +12,8 @@ Only windows whose chunk has a digest that occurs in another document are compar
 96-bit digests of all their words.  Every shared window is found, and nothing else.
 
 Tasks combine equal digests before they are shuffled, so a passage found in every document
-costs one row per task.  Texts are shuffled once, to meet their shared chunks; a very long
-one takes about fifty times its size in the memory of its task.  Null and empty texts, and
+costs one row per task.  Only texts with shared chunks are shuffled, once, to meet these; a very
+long one takes about fifty times its size in the memory of its task.  Null and empty texts, and
 those under ``MIN_WORDS`` words, have no windows, and an empty table has no passages.  Rows
 with the same id count as one document, rows without an id as another that comes last.
 """
@@ -35,6 +35,8 @@ from quarry.llm.common import ROW, WORD, numbered, stored, text_of
 
 MIN_WORDS = 50
 LAST = (1 << 63) - 1
+# Bits in a bitmap of Spark.
+MAP_BITS = 32768
 
 # A random 16-bit number for every byte.
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2").astype(np.uint16)
@@ -142,6 +144,20 @@ def _shared(rows: DataFrame, *key: str) -> DataFrame:
             .where("first_id < last").select(*key, "first_id"))
 
 
+def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that ``wanted`` holds too, found without a shuffle of ``rows``.
+
+    Every task gets a map of the files with one bit for each row, so a billion rows take 125 MB.
+    """
+    place = lambda: (F.col(f"{ROW}.file").alias("__file"), F.expr(f"{ROW}.at div {MAP_BITS}").alias("__block"))
+    bit = F.col(f"{ROW}.at") % MAP_BITS
+    maps = (wanted.select(*place(), bit.alias("bit")).repartition("__file", "__block")
+            .groupBy("__file", "__block").agg(F.bitmap_construct_agg("bit").alias("__map")))
+    byte = F.conv(F.hex(F.substring("__map", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.select("*", *place()).join(F.broadcast(maps), ["__file", "__block"])
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages that occur in two or more documents: ``__row, doc_id, start, end, first_id``.
 
@@ -156,7 +172,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
               .agg(F.collect_list("chunk").alias("chunks")))
     # Once written, a plain number tells texts apart in fewer bytes than their identity.
     wanted = stored(wanted.withColumn("text_no", F.monotonically_increasing_id()), "chunks")
-    windows = (rows.select(ROW, text_of().alias("text")).join(wanted, ROW)
+    windows = (rows_among(rows.select(ROW, text_of().alias("text")), wanted).join(wanted, ROW)
                .select("text_no", "owner", F.explode(_windows(min_words)("text", "chunks")).alias("w"))
                .select("text_no", "owner", "w.*"))
     # Neighbouring windows with the same origin are one passage.

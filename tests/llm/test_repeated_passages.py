@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import repeated_passages
 from quarry.llm.byte_ranges import Words
+from quarry.llm.common import numbered
 from tests.llm.rows import collected, documents, odd_texts
 
 
@@ -75,6 +76,15 @@ def test_finds_every_passage_of_the_minimum_length(spark):
     assert sorted((r["doc_id"], r["start"], r["end"]) for r in found) == [(i, 9, 59) for i in range(len(texts))]
 
 
+def test_only_wanted_rows_are_left_for_the_shuffle(spark, tmp_path):
+    spark.range(140_000).repartition(2).write.parquet(str(tmp_path / "ids"))
+    rows = numbered(spark.read.parquet(str(tmp_path / "ids")))
+    left = repeated_passages.rows_among(rows, rows.where("id % 13 = 5 or id < 40").drop("id"))
+    assert left.columns == rows.columns
+    assert sorted(r["id"] for r in left.collect()) == [i for i in range(140_000) if i % 13 == 5 or i < 40]
+    assert repeated_passages.rows_among(rows, rows.limit(0)).count() == 0
+
+
 def test_removal_leaves_one_copy_and_loses_no_words(spark):
     texts = corpus()
     docs = documents(spark, texts).withColumn("owner", F.lit("own"))
