@@ -17,14 +17,14 @@ ROW = "__row"
 ROW_TYPE = "struct<file:bigint,at:bigint>"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder on the shared storage and read it back.
 
     Cuts the lineage: later readers do not repeat the work, and the rows survive the loss
-    of any executor.
+    of any executor.  ``compression`` names a codec other than the session's.
     """
     path = f"{run_dir(df.sparkSession, job)}/{job}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

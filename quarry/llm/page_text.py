@@ -5,18 +5,21 @@ url path, each page is paired with the neighbour whose path agrees with its own
 longest, and the text lines of both are aligned by their longest common subsequence.
 Lines in the alignment belong to the site, not to the page, and go.
 
-Differencing alone cannot tell a copied article from a footer, or a unique advert from a
-paragraph, so markup has the first word where it is clear:
+Differencing alone cannot tell a sentence that two articles share from a footer, or a unique
+advert from a paragraph, so markup corrects it where it is clear:
 
 * text in scripts, styles, menus, page headers, footers, sidebars, forms, or in elements
   whose class, id or role names an advert, a notice, comments and the like, is dropped, with
   any articles inside; such a name says nothing if the element is or holds the page's own
   article.  That is one outside such elements, or if there is none, the longest, first of
   those that are not among comments;
-* if a page marks its article (``article`` or ``main``), exactly the text inside stays;
-* otherwise the other lines stay unless they are shared with the neighbour.  A page with
-  mostly the same paragraphs is a copy and says nothing about the site, so the nearest page
-  before or after it that is no copy is the neighbour.
+* if a page marks its article (``article`` or ``main``), exactly the text inside stays, unless
+  differencing shows that the marks are around a part of the site: all lines inside are shared
+  with the neighbour, and a paragraph of the page's own stands outside;
+* otherwise the other lines stay unless they are shared with the neighbour.
+
+A page with mostly the same paragraphs is a copy and says nothing about the site, so the
+nearest page before or after it that is no copy is the neighbour.
 
 White space inside a block becomes one space, character references are decoded, and blocks
 are joined by an empty line.  Null and empty pages, and pages without text, give an empty
@@ -31,10 +34,10 @@ import json
 import math
 import os.path
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -219,24 +222,32 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def _is_paragraph(line: str) -> bool:
+    return len(line.encode()) >= PARAGRAPH
+
+
 def copied(own: list[str], other: list[str]) -> bool:
     """Whether two pages have mostly the same paragraphs, or lines if neither has a paragraph."""
-    a, b = (Counter(line for line in page if len(line.encode()) >= PARAGRAPH) for page in (own, other))
+    a, b = (Counter(filter(_is_paragraph, page)) for page in (own, other))
     if not a and not b:
         a, b = Counter(own), Counter(other)
     return 2 * (a & b).total() > max(a.total(), b.total())
 
 
-def own_text(own: list[str], neighbour: list[str]) -> str:
-    """Text of a page without a marked article, given the lines of the nearest page that is no copy of it."""
+def own_text(own: list[str], article: list[int], neighbour: list[str]) -> str:
+    """Text of a page, given the places of its marked lines and the lines of the nearest page that is no copy of it."""
     shared = common_lines(own, neighbour)
-    return "\n\n".join(t for i, t in enumerate(own) if i not in shared)
+    found = [i for i in range(len(own)) if i not in shared]
+    if article and not (shared.issuperset(article) and any(_is_paragraph(own[i]) for i in found)):
+        found = article
+    return "\n\n".join(own[i] for i in found)
 
 
 class _Page(NamedTuple):
     host: str
     path: str
     lines: list[str]
+    article: list[int]  # places of the lines inside a marked article
 
 
 def _written(page: _Page | None) -> str | None:
@@ -255,7 +266,7 @@ def _turns(page: _Page, other: _Page) -> bool:
 def _text(page: _Page, before: _Page | None, after: _Page | None) -> str:
     near = [p for p in (before, after) if p and p.host == page.host and not copied(page.lines, p.lines)]
     nearest = max(near, key=lambda p: len(os.path.commonprefix([p.path, page.path])), default=None)
-    return own_text(page.lines, nearest.lines if nearest else [])
+    return own_text(page.lines, page.article, nearest.lines if nearest else [])
 
 
 def _frames(rows: Iterator[dict]) -> Iterator[pd.DataFrame]:
@@ -263,25 +274,21 @@ def _frames(rows: Iterator[dict]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(some)
 
 
-def _parse(batches: Iterator[pd.DataFrame], articles: bool) -> Iterator[pd.DataFrame]:
-    """The text of pages that mark their article, or all pages with their lines, one below the other."""
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All pages with their lines, compressed because every text is dealt and then stored."""
 
     def rows() -> Iterator[dict]:
         for batch in batches:
             for row in batch.to_dict("records"):
                 found = lines(row.pop("html") or "")
-                article = [line.text for line in found if line.main]
-                if not articles:
-                    yield {**row, "marked": bool(article), "lines": "\n".join(line.text for line in found)}
-                elif article:
-                    yield {**row, "text": "\n\n".join(article)}
+                parsed = [line.text for line in found], [i for i, line in enumerate(found) if line.main]
+                yield {**row, "lines": zlib.compress(json.dumps(parsed, ensure_ascii=False).encode())}
 
     return _frames(rows())
 
 
 def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts of the pages without a marked article.  Pages of one range arrive in url order, and such a page waits
-    for the next that is no copy.
+    """Texts of the pages.  Those of one range arrive in url order, and each waits for the next that is no copy.
 
     A page whose neighbour before or after lies in another range is left ``open``, with what
     is known of ``[page, before, after]``.  One more row has the range's ``edge``: its first and
@@ -291,13 +298,12 @@ def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     part = TaskContext.get().partitionId()
 
     def pages() -> Iterator[tuple[dict, _Page | None]]:
-        last: list[Line] = []
+        last: list = [[], []]
         for batch in batches:
             for row in batch.to_dict("records"):
-                text = row.pop("lines")
-                own = text.split("\n") if text else []
-                last = last if own == last else own
-                yield row, _Page(row.pop("host"), row.pop("path"), last)
+                parsed = json.loads(zlib.decompress(row.pop("lines")))
+                last = last if parsed == last else parsed
+                yield row, _Page(row.pop("host"), row.pop("path"), *last)
         yield {}, None
 
     def rows() -> Iterator[dict]:
@@ -305,7 +311,6 @@ def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids: dict = {}
         waiting: list[tuple[dict, _Page]] = []
         for rest, page in pages():
-            marked = rest.pop("marked", False)
             if last and (page is None or _turns(last, page)):
                 for own, waits in waiting:
                     known = earlier and page
@@ -315,8 +320,7 @@ def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if page:
                     earlier, later = last, later or page
             if page:
-                if not marked:
-                    waiting.append((rest, page))
+                waiting.append((rest, page))
                 first, last, ids = first or page, page, rest
         if last:
             edge = [_written(p) for p in (first, last, earlier, later)]
@@ -366,14 +370,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     path = F.regexp_extract(url, r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
     kept = f"page_id {dict(pages.dtypes)['page_id']}, url string"
     texts = f"{kept}, text string"
-    # Articles come straight from the pages, so that only lines are dealt and only other texts are stored.
-    articles = pages.select("page_id", "url", "html").mapInPandas(partial(_parse, articles=True), texts)
     keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    parsed = keyed.mapInPandas(partial(_parse, articles=False),
-                               f"{kept}, host string, path string, marked boolean, lines string")
+    parsed = keyed.mapInPandas(_parse, f"{kept}, host string, path string, lines binary")
     order = ["host", "path", "url", "page_id"]
     dealt = parsed.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(dealt.mapInPandas(_difference, f"{texts}, part int, edge array<string>, open array<string>"), "texts")
+    found = stored(dealt.mapInPandas(_difference, f"{texts}, part int, edge array<string>, open array<string>"), "texts",
+                   compression="zstd")
 
     edges = found.where(F.col("edge").isNotNull())
 
@@ -386,4 +388,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     around = beyond("before", F.asc, 0, 1, 2).join(beyond("after", F.desc, 1, 0, 3), "part")
     left = found.where(F.col("open").isNotNull()).select("page_id", "url", "part", "open").join(around, "part")
     others = found.where(F.col("text").isNotNull()).select("page_id", "url", "text")
-    return articles.unionAll(others).unionAll(left.mapInPandas(_close, texts))
+    return others.unionAll(left.mapInPandas(_close, texts))

@@ -54,6 +54,18 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert texts(spark, rows) == want
 
 
+def test_an_article_that_all_pages_share_is_a_part_of_the_site(spark):
+    box = "<article><h2>Our shop</h2><p>Open on weekdays.</p></article>"
+    own = [f"Page {i} has a long paragraph that no other page has, " + f"and it goes on about {i}, " * 3 for i in range(4)]
+    rows = [(i, f"http://a.example/p{i}", page(f"<p>{text}</p>", box)) for i, text in enumerate(own)]
+    # An article stays whole if some of it is the page's own, or if no other paragraph is.
+    rows += [(8, "http://a.example/p8", page("<article><p>Open on weekdays.</p><p>But not today.</p></article>", "<p>News</p>")),
+             (9, "http://a.example/p9", page("<p>Served in 9 ms</p>", box))]
+    want = {i: text.strip() for i, text in enumerate(own)}
+    want |= {8: "Open on weekdays.\n\nBut not today.", 9: "Our shop\n\nOpen on weekdays."}
+    assert texts(spark, rows) == want
+
+
 def test_copied_pages_keep_their_text(spark):
     rows = [(i, f"http://a.example/p{i}", page("<p>Same.</p><p>Text.</p>")) for i in range(2)]
     assert texts(spark, rows) == {0: "Same.\n\nText.", 1: "Same.\n\nText."}
