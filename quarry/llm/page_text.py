@@ -243,6 +243,17 @@ def own_text(own: list[str], article: list[int], neighbour: list[str]) -> str:
     return "\n\n".join(own[i] for i in found)
 
 
+class _Packed(NamedTuple):
+    """A page with its lines compressed, as it is dealt and while it waits."""
+
+    host: str
+    path: str
+    lines: bytes
+
+    def page(self) -> _Page:
+        return _Page(self.host, self.path, *json.loads(zlib.decompress(self.lines)))
+
+
 class _Page(NamedTuple):
     host: str
     path: str
@@ -282,7 +293,7 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for row in batch.to_dict("records"):
                 found = lines(row.pop("html") or "")
                 parsed = [line.text for line in found], [i for i, line in enumerate(found) if line.main]
-                yield {**row, "lines": zlib.compress(json.dumps(parsed, ensure_ascii=False).encode())}
+                yield {**row, "lines": zlib.compress(json.dumps(parsed, ensure_ascii=False).encode(), level=1)}
 
     return _frames(rows())
 
@@ -297,30 +308,31 @@ def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     part = TaskContext.get().partitionId()
 
-    def pages() -> Iterator[tuple[dict, _Page | None]]:
-        last: list = [[], []]
+    def pages() -> Iterator[tuple[dict, _Packed | None]]:
+        last = b""
         for batch in batches:
             for row in batch.to_dict("records"):
-                parsed = json.loads(zlib.decompress(row.pop("lines")))
-                last = last if parsed == last else parsed
-                yield row, _Page(row.pop("host"), row.pop("path"), *last)
+                own = row.pop("lines")
+                last = last if own == last else own
+                yield row, _Packed(row.pop("host"), row.pop("path"), last)
         yield {}, None
 
     def rows() -> Iterator[dict]:
         first = last = earlier = later = None
         ids: dict = {}
-        waiting: list[tuple[dict, _Page]] = []
-        for rest, page in pages():
+        waiting: list[tuple[dict, _Packed]] = []
+        for rest, packed in pages():
+            page = packed and packed.page()
             if last and (page is None or _turns(last, page)):
-                for own, waits in waiting:
-                    known = earlier and page
+                for own, held in waiting:
+                    waits, known = held.page(), earlier and page
                     yield {**own, "part": part, "text": _text(waits, earlier, page) if known else None, "edge": None,
                            "open": None if known else [_written(p) for p in (waits, earlier, page)]}
                 waiting = []
                 if page:
                     earlier, later = last, later or page
             if page:
-                waiting.append((rest, page))
+                waiting.append((rest, packed))
                 first, last, ids = first or page, page, rest
         if last:
             edge = [_written(p) for p in (first, last, earlier, later)]
